@@ -1,7 +1,484 @@
 """Reference SQL for the jobs whose result plain SQL can state (DuckDB dialect).
 
 Each statement reads the raw tables as views named like the tables and
-computes what the job of the same name returns; tests compare the two.
+computes what the job of the same name returns, written independently of
+the Spark code: the tests run both and compare the rows. Times come out as
+naive UTC timestamps.
 """
 
-ORACLE_SQL: dict[str, str] = {}
+from __future__ import annotations
+
+# -- shared pieces ------------------------------------------------------------
+
+VITALS = "(220045, 220050, 220051, 220052, 220277)"
+PRESSURES = "(220050, 220051, 220052)"
+SUBJECT, STAY = 19999001, 39999001
+
+
+def _rescaled_seconds(seconds: str) -> str:
+    scaled = f"(({seconds}) - 4120156800) * 13699"
+    return f"make_timestamp((964483200 + CAST(floor(({scaled}) / 65746.0) AS BIGINT)) * 1000000)"
+
+
+def _rescaled_ts(col: str) -> str:
+    """R(t) of a time-zone-aware timestamp column, as a naive UTC timestamp."""
+    return _rescaled_seconds(f"epoch_us({col}) // 1000000")
+
+
+def _rescaled_date(col: str) -> str:
+    """R(t) of a date column (midnight UTC)."""
+    return _rescaled_seconds(f"epoch_us(CAST({col} AS TIMESTAMP)) // 1000000")
+
+
+def _utc(col: str) -> str:
+    return f"({col} AT TIME ZONE 'UTC')"
+
+
+def _key(ts: str) -> str:
+    return f"CAST(strftime({ts}, '%Y%m%d%H%M') AS BIGINT) * 100000"
+
+
+def _minute(key: str) -> str:
+    return f"strptime(CAST({key} // 100000 AS VARCHAR), '%Y%m%d%H%M')"
+
+
+SILVER_PATIENTS_CTE = f"""
+silver_patients AS (
+  SELECT subject_id, trim(gender, ' ') AS gender, anchor_age, anchor_year,
+         trim(anchor_year_group, ' ') AS anchor_year_group, {_rescaled_date('dod')} AS dod
+  FROM (SELECT DISTINCT * FROM patients)
+  WHERE subject_id IS NOT NULL AND gender IS NOT NULL AND anchor_age IS NOT NULL AND anchor_year IS NOT NULL
+)"""
+
+SILVER_ICUSTAYS_CTE = f"""
+silver_icustays AS (
+  SELECT stay_id, subject_id, hadm_id,
+         trim(coalesce(first_careunit, 'ICU'), ' ') AS first_careunit,
+         trim(coalesce(last_careunit, 'ICU'), ' ') AS last_careunit,
+         {_rescaled_ts('intime')} AS intime, {_rescaled_ts('outtime')} AS outtime, los
+  FROM (SELECT DISTINCT * FROM icustays)
+  WHERE stay_id IS NOT NULL AND subject_id IS NOT NULL AND hadm_id IS NOT NULL
+)"""
+
+D_ITEMS_PATCHED_CTE = """
+d_items_patched AS (
+  SELECT itemid, label, abbreviation, linksto, category, unitname, param_type,
+         CASE itemid WHEN 220045 THEN 60.0 WHEN 220052 THEN 70.0 WHEN 220277 THEN 90.0
+              ELSE lownormalvalue END AS lownormalvalue,
+         CASE itemid WHEN 220045 THEN 100.0 WHEN 220052 THEN 100.0 WHEN 220277 THEN 100.0
+              ELSE highnormalvalue END AS highnormalvalue
+  FROM d_items
+)"""
+
+
+def _silver_d_items_from(source: str) -> str:
+    return f"""
+  SELECT itemid, trim(label, ' ') AS label, trim(coalesce(abbreviation, 'N/A'), ' ') AS abbreviation,
+         trim(linksto, ' ') AS linksto, trim(category, ' ') AS category,
+         trim(coalesce(unitname, 'N/A'), ' ') AS unitname, trim(coalesce(param_type, 'N/A'), ' ') AS param_type,
+         coalesce(lownormalvalue, -1.0) AS lownormalvalue, coalesce(highnormalvalue, -1.0) AS highnormalvalue
+  FROM (SELECT DISTINCT * FROM {source})
+  WHERE itemid IS NOT NULL AND label IS NOT NULL AND linksto IS NOT NULL AND category IS NOT NULL"""
+
+
+SILVER_D_ITEMS_CTE = D_ITEMS_PATCHED_CTE + f""",
+silver_d_items AS ({_silver_d_items_from('d_items_patched')}
+)"""
+
+
+def _silver_chartevents_from(source: str) -> str:
+    return f"""
+  SELECT subject_id, hadm_id, stay_id, caregiver_id,
+         {_rescaled_ts('charttime')} AS charttime, {_rescaled_ts('storetime')} AS storetime,
+         itemid, trim(value, ' ') AS value, valuenum, trim(valueuom, ' ') AS valueuom,
+         coalesce(warning, 0) AS warning
+  FROM {source}
+  WHERE subject_id IS NOT NULL AND stay_id IS NOT NULL AND itemid IS NOT NULL"""
+
+
+SILVER_CHARTEVENTS_CTE = f"""
+silver_chartevents AS ({_silver_chartevents_from('chartevents')}
+)"""
+
+FACT_CTE = f"""
+fact AS (
+  SELECT subject_id, stay_id, itemid, {_key('charttime')} AS timekey,
+         valuenum AS value_of_measurements, valueuom AS unit_of_measurements
+  FROM silver_chartevents WHERE itemid IN {VITALS}
+)"""
+
+DIMS_CTE = f"""
+dim_patient AS (SELECT subject_id, gender, anchor_age AS age FROM silver_patients),
+dim_icu_stay AS (SELECT stay_id, first_careunit AS ICU_room_name, intime, outtime FROM silver_icustays),
+dim_event_type AS (
+  SELECT itemid, label AS vital_sign_type, lownormalvalue, highnormalvalue
+  FROM silver_d_items WHERE itemid IN {VITALS}
+)"""
+
+STAR_CTES = ",".join(
+    [SILVER_PATIENTS_CTE, SILVER_ICUSTAYS_CTE, SILVER_D_ITEMS_CTE, SILVER_CHARTEVENTS_CTE, FACT_CTE, DIMS_CTE]
+)
+
+
+def _with(*ctes: str) -> str:
+    return "WITH " + ",".join(ctes)
+
+
+# -- silver and gold ------------------------------------------------------------
+
+SILVER_PATIENTS_SQL = _with(SILVER_PATIENTS_CTE) + "\nSELECT * FROM silver_patients"
+SILVER_ICUSTAYS_SQL = _with(SILVER_ICUSTAYS_CTE) + "\nSELECT * FROM silver_icustays"
+SILVER_D_ITEMS_SQL = _with(SILVER_D_ITEMS_CTE) + "\nSELECT * FROM silver_d_items"
+SILVER_CHARTEVENTS_SQL = _with(SILVER_CHARTEVENTS_CTE) + "\nSELECT * FROM silver_chartevents"
+DEDUP_CHARTEVENTS_SQL = "SELECT * FROM (" + _silver_chartevents_from("(SELECT DISTINCT * FROM chartevents)") + ")"
+
+DIM_PATIENT_SQL = f"WITH {STAR_CTES}\nSELECT * FROM dim_patient"
+DIM_ICU_STAY_SQL = f"WITH {STAR_CTES}\nSELECT * FROM dim_icu_stay"
+DIM_EVENT_TYPE_SQL = f"WITH {STAR_CTES}\nSELECT * FROM dim_event_type"
+
+DIM_TIME_FACT_RANGE_SQL = f"""WITH {STAR_CTES},
+bounds AS (SELECT epoch({_minute('min(timekey)')}) // 60 AS a, epoch({_minute('max(timekey)')}) // 60 AS b FROM fact),
+minutes AS (SELECT make_timestamp(CAST(m AS BIGINT) * 60000000) AS t FROM bounds, range(CAST(a AS BIGINT), CAST(b AS BIGINT) + 1) r(m))
+SELECT {_key('t')} AS timekey, CAST(year(t) AS INTEGER) AS year, CAST(month(t) AS INTEGER) AS month,
+       CAST(day(t) AS INTEGER) AS day_of_month, CAST(hour(t) AS INTEGER) AS hour, CAST(minute(t) AS INTEGER) AS minute,
+       strftime(t, '%H:%M') AS hour_minute, t AS full_datetime
+FROM minutes"""
+
+# -- reports ---------------------------------------------------------------------
+
+
+def _bp_select(fact: str, key: str) -> str:
+    full = _minute(f"f.{key}")
+    return f"""
+SELECT dp.subject_id, dp.age, dp.gender, {full} AS full_datetime,
+       CAST(day({full}) AS INTEGER) AS day_of_month, strftime({full}, '%H:%M') AS hour_minute,
+       CAST(hour({full}) AS INTEGER) AS hour, CAST(minute({full}) AS INTEGER) AS minute, f.stay_id,
+       CASE f.itemid WHEN 220050 THEN 'systolic' WHEN 220051 THEN 'diastolic' WHEN 220052 THEN 'mean' END AS bp_type,
+       f.value_of_measurements AS bp_value, f.unit_of_measurements AS unit
+FROM {fact} f
+JOIN dim_patient dp ON f.subject_id = dp.subject_id
+JOIN dim_icu_stay di ON f.stay_id = di.stay_id
+JOIN dim_event_type de ON f.itemid = de.itemid
+WHERE f.{key} IS NOT NULL AND f.itemid IN {PRESSURES}"""
+
+
+BLOOD_PRESSURE_REPORT_SQL = (
+    f"WITH {STAR_CTES}"
+    + _bp_select("fact", "timekey")
+    + f" AND f.subject_id = {SUBJECT} AND f.stay_id = {STAY}\nORDER BY full_datetime, f.itemid"
+)
+BLOOD_PRESSURE_ALL_STAYS_SQL = (
+    f"WITH {STAR_CTES}" + _bp_select("fact", "timekey") + "\nORDER BY subject_id, stay_id, full_datetime, f.itemid"
+)
+
+FLAG = """CASE WHEN value IS NULL THEN 'unknown'
+            WHEN low_normal IS NOT NULL AND value < low_normal THEN 'low'
+            WHEN high_normal IS NOT NULL AND value > high_normal THEN 'high'
+            WHEN low_normal IS NOT NULL AND high_normal IS NOT NULL THEN 'normal'
+            ELSE 'unknown' END"""
+
+VITAL_SIGN_REPORT_SQL = f"""WITH {STAR_CTES},
+rows AS (
+  SELECT f.subject_id, f.stay_id, {_minute('f.timekey')} AS full_datetime, f.itemid, de.vital_sign_type,
+         f.value_of_measurements AS value, f.unit_of_measurements AS unit,
+         nullif(de.lownormalvalue, -1.0) AS low_normal, nullif(de.highnormalvalue, -1.0) AS high_normal
+  FROM fact f
+  JOIN dim_patient dp ON f.subject_id = dp.subject_id
+  JOIN dim_icu_stay di ON f.stay_id = di.stay_id
+  JOIN dim_event_type de ON f.itemid = de.itemid
+  WHERE f.timekey IS NOT NULL AND f.subject_id = {SUBJECT} AND f.stay_id = {STAY}
+)
+SELECT *, {FLAG} AS flag FROM rows ORDER BY full_datetime, itemid"""
+
+ABNORMAL_READINGS_PER_STAY_SQL = f"""WITH {STAR_CTES},
+bounds AS (
+  SELECT itemid,
+         CASE WHEN count(DISTINCT (lownormalvalue, highnormalvalue)) = 1 THEN nullif(min(lownormalvalue), -1.0) END AS low_normal,
+         CASE WHEN count(DISTINCT (lownormalvalue, highnormalvalue)) = 1 THEN nullif(min(highnormalvalue), -1.0) END AS high_normal
+  FROM dim_event_type GROUP BY itemid
+),
+flagged AS (
+  SELECT f.stay_id, f.itemid, f.value_of_measurements AS value, b.low_normal, b.high_normal
+  FROM fact f LEFT JOIN bounds b ON f.itemid = b.itemid WHERE f.stay_id IS NOT NULL
+),
+judged AS (SELECT stay_id, itemid, {FLAG} AS flag FROM flagged)
+SELECT stay_id, itemid, count(*) AS readings,
+       count(*) FILTER (WHERE flag = 'low') AS low, count(*) FILTER (WHERE flag = 'normal') AS normal,
+       count(*) FILTER (WHERE flag = 'high') AS high, count(*) FILTER (WHERE flag = 'unknown') AS unknown
+FROM judged GROUP BY stay_id, itemid"""
+
+DUPLICATE_MINUTE_KEYS_SQL = f"""WITH {STAR_CTES}
+SELECT stay_id, itemid, timekey, count(*) AS readings FROM fact
+WHERE stay_id IS NOT NULL AND timekey IS NOT NULL
+GROUP BY stay_id, itemid, timekey HAVING count(*) >= 2"""
+
+READINGS_PER_ITEM_SQL = _with(SILVER_CHARTEVENTS_CTE, SILVER_D_ITEMS_CTE) + """
+SELECT c.itemid, l.label, c.readings, c.subjects
+FROM (SELECT itemid, count(*) AS readings, count(DISTINCT subject_id) AS subjects FROM silver_chartevents GROUP BY itemid) c
+LEFT JOIN (SELECT itemid, min(label) AS label FROM silver_d_items GROUP BY itemid) l ON c.itemid = l.itemid"""
+
+STAY_TRIPLETS_CTE = f"""
+triplet_rows AS (
+  SELECT *, row_number() OVER (PARTITION BY stay_id ORDER BY timekey, itemid,
+             value_of_measurements NULLS LAST, unit_of_measurements NULLS LAST) AS rn
+  FROM fact WHERE itemid IN {PRESSURES} AND timekey IS NOT NULL
+),
+grouped AS (SELECT *, (rn - 1) // 3 AS grp, epoch({_minute('timekey')}) // 60 AS minute_no FROM triplet_rows),
+groups AS (
+  SELECT stay_id, grp,
+         count(*) = 3 AND count(DISTINCT itemid) = 3 AND max(minute_no) - min(minute_no) <= 1 AS aligned,
+         max(CASE WHEN rn - grp * 3 = 2 THEN timekey END) AS second_key
+  FROM grouped GROUP BY stay_id, grp
+),
+aligned_rows AS (
+  SELECT g.subject_id, g.stay_id, g.itemid, g.timekey, g.value_of_measurements, g.unit_of_measurements,
+         CASE WHEN s.aligned THEN s.second_key ELSE g.timekey END AS time_group, s.aligned
+  FROM grouped g JOIN groups s ON g.stay_id = s.stay_id AND g.grp = s.grp
+)"""
+
+ALIGN_PRESSURE_TRIPLETS_SQL = f"""WITH {STAR_CTES},{STAY_TRIPLETS_CTE}
+SELECT subject_id, stay_id, itemid, timekey, value_of_measurements, time_group, aligned FROM aligned_rows"""
+
+BLOOD_PRESSURE_REPORT_ALIGNED_SQL = (
+    f"WITH {STAR_CTES},{STAY_TRIPLETS_CTE}"
+    + _bp_select("aligned_rows", "time_group")
+    + f" AND f.subject_id = {SUBJECT} AND f.stay_id = {STAY}\nORDER BY full_datetime, f.itemid"
+)
+
+# -- quality and profiling ---------------------------------------------------------
+
+CHARTEVENTS_COLUMNS = [
+    "subject_id",
+    "hadm_id",
+    "stay_id",
+    "caregiver_id",
+    "charttime",
+    "storetime",
+    "itemid",
+    "value",
+    "valuenum",
+    "valueuom",
+    "warning",
+]
+
+COLUMN_NULL_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count(*) AS total, count({c}) AS non_null, count(*) - count({c}) AS nulls FROM chartevents"
+    for c in CHARTEVENTS_COLUMNS
+)
+
+LAYER_ROW_RECONCILIATION_SQL = _with(
+    SILVER_PATIENTS_CTE, SILVER_ICUSTAYS_CTE, SILVER_D_ITEMS_CTE, SILVER_CHARTEVENTS_CTE
+) + """,
+counts AS (
+  SELECT 'patients' AS table_name, (SELECT count(*) FROM patients) AS raw_rows,
+         (SELECT count(*) FROM (SELECT DISTINCT * FROM patients)) AS distinct_rows,
+         (SELECT count(*) FROM silver_patients) AS silver_rows
+  UNION ALL
+  SELECT 'icustays', (SELECT count(*) FROM icustays), (SELECT count(*) FROM (SELECT DISTINCT * FROM icustays)),
+         (SELECT count(*) FROM silver_icustays)
+  UNION ALL
+  SELECT 'd_items', (SELECT count(*) FROM d_items), (SELECT count(*) FROM (SELECT DISTINCT * FROM d_items_patched)),
+         (SELECT count(*) FROM silver_d_items)
+  UNION ALL
+  SELECT 'chartevents', (SELECT count(*) FROM chartevents), (SELECT count(*) FROM chartevents),
+         (SELECT count(*) FROM silver_chartevents)
+)
+SELECT table_name, raw_rows, raw_rows - distinct_rows AS repeat_rows, distinct_rows - silver_rows AS null_key_rows,
+       silver_rows
+FROM counts"""
+
+PREVIEW_ROWS_SQL = (
+    "SELECT subject_id, hadm_id, stay_id, caregiver_id, "
+    + f"{_utc('charttime')} AS charttime, {_utc('storetime')} AS storetime, "
+    + "itemid, value, valuenum, valueuom, warning FROM chartevents ORDER BY "
+    + ", ".join(f"{c} NULLS LAST" for c in ["charttime"] + [c for c in CHARTEVENTS_COLUMNS if c != "charttime"])
+    + " LIMIT 100"
+)
+
+JOIN_DIAGNOSTICS_SQL = f"""WITH {STAR_CTES},
+l AS (SELECT stay_id FROM silver_chartevents WHERE itemid IN {VITALS})
+SELECT (SELECT count(*) FROM l) AS total,
+       (SELECT count(stay_id) FROM l) AS non_null_keys,
+       (SELECT count(*) - count(stay_id) FROM l) AS null_keys,
+       'bigint' AS left_type, 'bigint' AS right_type,
+       (SELECT count(*) FROM l JOIN dim_icu_stay d ON l.stay_id = d.stay_id) AS joined_rows,
+       (SELECT count(*) FROM (SELECT DISTINCT stay_id FROM l INTERSECT SELECT DISTINCT stay_id FROM dim_icu_stay)) AS shared_keys"""
+
+
+def _integrity(name: str, key: str, dim: str) -> str:
+    return f"""
+  SELECT '{name}' AS dimension, '{key}' AS key_column,
+         (SELECT count(*) FROM {dim}) AS dim_rows,
+         (SELECT count(*) FROM (SELECT {key} FROM {dim} GROUP BY {key} HAVING count(*) > 1)) AS duplicate_keys,
+         (SELECT count(*) - count(DISTINCT {key}) FROM {dim}) AS extra_rows,
+         (SELECT count(*) FROM fact f WHERE f.{key} IS NOT NULL
+             AND NOT EXISTS (SELECT 1 FROM {dim} d WHERE d.{key} = f.{key})) AS orphan_facts,
+         (SELECT count(*) FROM fact WHERE {key} IS NULL) AS null_key_facts"""
+
+
+STAR_INTEGRITY_SQL = f"""WITH {STAR_CTES},
+dim_time AS (
+  SELECT {_key('make_timestamp(CAST(m AS BIGINT) * 60000000)')} AS timekey
+  FROM (SELECT epoch({_minute('min(timekey)')}) // 60 AS a, epoch({_minute('max(timekey)')}) // 60 AS b FROM fact),
+       range(CAST(a AS BIGINT), CAST(b AS BIGINT) + 1) r(m)
+)
+""" + "\nUNION ALL".join(
+    [
+        _integrity("dim_patient", "subject_id", "dim_patient"),
+        _integrity("dim_icu_stay", "stay_id", "dim_icu_stay"),
+        _integrity("dim_event_type", "itemid", "dim_event_type"),
+        _integrity("dim_time", "timekey", "dim_time"),
+    ]
+)
+
+SPLIT_COLUMN_PROFILE_SQL = """WITH v AS (SELECT epoch_us(charttime) AS v FROM chartevents),
+s AS (SELECT min(v) AS lo, max(v) AS hi, count(*) - count(v) AS nulls, count(DISTINCT v) AS distinct_count FROM v),
+b AS (
+  SELECT least((200 * (v - lo)) // greatest(hi - lo, 1) + 1, 200) AS bucket, count(*) AS n
+  FROM v, s WHERE v IS NOT NULL GROUP BY 1
+),
+buckets AS (SELECT CAST(g AS INTEGER) AS bucket FROM range(1, 201) t(g))
+SELECT k.bucket, make_timestamp(lo + ((k.bucket - 1) * (hi - lo)) // 200) AS range_start,
+       make_timestamp(lo + (k.bucket * (hi - lo)) // 200) AS range_end, coalesce(b.n, 0) AS row_count,
+       make_timestamp(lo) AS column_min, make_timestamp(hi) AS column_max, nulls AS null_count, distinct_count
+FROM buckets k CROSS JOIN s LEFT JOIN b ON b.bucket = k.bucket
+UNION ALL
+SELECT NULL, NULL, NULL, nulls, make_timestamp(lo), make_timestamp(hi), nulls, distinct_count FROM s"""
+
+# -- change messages -------------------------------------------------------------------
+
+MESSAGES_CTE = """
+m AS (
+  SELECT topic, "partition", "offset", value,
+         CASE WHEN value IS NOT NULL AND json_valid(value)
+              THEN coalesce(json_type(value, '$.payload') = 'OBJECT', false) ELSE false END AS readable
+  FROM cdc_messages
+),
+p AS (
+  SELECT topic, "partition", "offset", readable,
+         CASE WHEN readable THEN json_extract_string(value, '$.payload.op') END AS op,
+         CASE WHEN readable THEN TRY_CAST(json_extract_string(value, '$.payload.ts_ms') AS BIGINT) END AS ts_ms,
+         CASE WHEN readable THEN TRY_CAST(json_extract_string(value, '$.payload.source.lsn') AS BIGINT) END AS lsn,
+         CASE WHEN readable THEN json_extract_string(value, '$.payload.source.schema') END AS source_schema,
+         CASE WHEN readable THEN json_extract_string(value, '$.payload.source.table') END AS source_table,
+         CASE WHEN readable AND json_type(value, '$.payload.after') NOT IN ('NULL') THEN json_extract(value, '$.payload.after') END AS after,
+         CASE WHEN readable AND json_type(value, '$.payload.before') NOT IN ('NULL') THEN json_extract(value, '$.payload.before') END AS before
+  FROM m
+)"""
+
+
+def _d_items_image(j: str) -> str:
+    return f"""TRY_CAST(json_extract_string({j}, '$.itemid') AS BIGINT) AS itemid,
+       json_extract_string({j}, '$.label') AS label, json_extract_string({j}, '$.abbreviation') AS abbreviation,
+       json_extract_string({j}, '$.linksto') AS linksto, json_extract_string({j}, '$.category') AS category,
+       json_extract_string({j}, '$.unitname') AS unitname, json_extract_string({j}, '$.param_type') AS param_type,
+       TRY_CAST(json_extract_string({j}, '$.lownormalvalue') AS DOUBLE) AS lownormalvalue,
+       TRY_CAST(json_extract_string({j}, '$.highnormalvalue') AS DOUBLE) AS highnormalvalue"""
+
+
+_NON_EMPTY = "after IS NOT NULL AND CAST(after AS VARCHAR) <> '{}'"
+
+CDC_OPERATION_COUNTS_SQL = f"""WITH {MESSAGES_CTE}
+SELECT topic, count(*) AS messages, count(*) FILTER (WHERE NOT readable) AS unreadable,
+       count(*) FILTER (WHERE readable AND op IS NOT DISTINCT FROM 'd') AS deletes,
+       count(*) FILTER (WHERE readable AND op IS DISTINCT FROM 'd') AS changes
+FROM p GROUP BY topic"""
+
+CDC_FLATTEN_STREAM_SQL = f"""WITH {MESSAGES_CTE}
+SELECT {_d_items_image('after')}, coalesce(op, 'c') AS operation, coalesce(ts_ms, 0) AS ts_ms, lsn,
+       source_table AS table_name
+FROM p WHERE topic = 'clinicaldb.public.d_items' AND readable AND {_NON_EMPTY}"""
+
+CDC_AFTER_IMAGE_STREAM_SQL = f"""WITH {MESSAGES_CTE}
+SELECT {_d_items_image('after')}
+FROM p WHERE topic = 'clinicaldb.public.d_items' AND readable AND after IS NOT NULL"""
+
+CDC_DECODE_TYPES_SQL = f"""WITH {MESSAGES_CTE}
+SELECT TRY_CAST(json_extract_string(after, '$.id') AS BIGINT) AS id, json_extract_string(after, '$.name') AS name,
+       json_extract_string(after, '$.email') AS email,
+       make_timestamp(TRY_CAST(json_extract_string(after, '$.created_at') AS BIGINT)) AS created_at,
+       make_timestamp(ts_ms * 1000) AS change_time, coalesce(op, 'c') AS operation, lsn
+FROM p WHERE topic = 'clinicaldb.public.contacts' AND readable AND {_NON_EMPTY}"""
+
+CDC_ROUTE_TABLES_SQL = f"""WITH {MESSAGES_CTE}
+SELECT source_table AS table_name, coalesce(op, 'c') AS operation, coalesce(ts_ms, 0) AS ts_ms, lsn, topic,
+       "partition", "offset", CAST(after AS VARCHAR) AS after
+FROM p WHERE readable AND source_schema || '.' || source_table IN ('public.d_items', 'public.contacts')"""
+
+
+def _current_state(topic: str, key: str, image: str, at_ms: int | None = None) -> str:
+    as_of = f" AND coalesce(ts_ms, 0) <= {at_ms}" if at_ms is not None else ""
+    return f"""WITH {MESSAGES_CTE},
+keyed AS (
+  SELECT *, coalesce(TRY_CAST(json_extract_string(after, '$.{key}') AS BIGINT),
+                     TRY_CAST(json_extract_string(before, '$.{key}') AS BIGINT)) AS k
+  FROM p
+  WHERE topic = '{topic}' AND readable AND (after IS NULL OR CAST(after AS VARCHAR) <> '{{}}'){as_of}
+),
+last AS (
+  SELECT *, row_number() OVER (PARTITION BY k ORDER BY lsn IS NOT NULL DESC, lsn DESC, "offset" DESC) AS rn
+  FROM keyed WHERE k IS NOT NULL
+)
+SELECT {image} FROM last WHERE rn = 1 AND op IS DISTINCT FROM 'd' AND after IS NOT NULL"""
+
+
+CDC_CURRENT_STATE_SQL = _current_state("clinicaldb.public.d_items", "itemid", _d_items_image("after") + ", ts_ms")
+CDC_STATE_AS_OF_SQL = _current_state(
+    "clinicaldb.public.d_items", "itemid", _d_items_image("after") + ", ts_ms", 1773532800000
+)
+CDC_CONTACTS_CURRENT_STATE_SQL = _current_state(
+    "clinicaldb.public.contacts",
+    "id",
+    "TRY_CAST(json_extract_string(after, '$.id') AS BIGINT) AS id, json_extract_string(after, '$.name') AS name, "
+    "json_extract_string(after, '$.email') AS email, "
+    "make_timestamp(TRY_CAST(json_extract_string(after, '$.created_at') AS BIGINT)) AS created_at",
+)
+
+CDC_SILVER_D_ITEMS_SQL = (
+    "WITH current_items AS ("
+    + _current_state("clinicaldb.public.d_items", "itemid", _d_items_image("after"))
+    + "),\npatched AS (SELECT itemid, label, abbreviation, linksto, category, unitname, param_type, "
+    + "CASE itemid WHEN 220045 THEN 60.0 WHEN 220052 THEN 70.0 WHEN 220277 THEN 90.0 ELSE lownormalvalue END AS lownormalvalue, "
+    + "CASE itemid WHEN 220045 THEN 100.0 WHEN 220052 THEN 100.0 WHEN 220277 THEN 100.0 ELSE highnormalvalue END AS highnormalvalue "
+    + "FROM current_items)\n"
+    + _silver_d_items_from("patched")
+)
+
+
+
+ORACLE_SQL: dict[str, str] = {
+    "silver_patients": SILVER_PATIENTS_SQL,
+    "silver_icustays": SILVER_ICUSTAYS_SQL,
+    "silver_d_items": SILVER_D_ITEMS_SQL,
+    "silver_chartevents": SILVER_CHARTEVENTS_SQL,
+    "dedup_chartevents": DEDUP_CHARTEVENTS_SQL,
+    "dim_patient": DIM_PATIENT_SQL,
+    "dim_icu_stay": DIM_ICU_STAY_SQL,
+    "dim_event_type": DIM_EVENT_TYPE_SQL,
+    "dim_time_fact_range": DIM_TIME_FACT_RANGE_SQL,
+    "blood_pressure_report": BLOOD_PRESSURE_REPORT_SQL,
+    "report_csv_export": BLOOD_PRESSURE_REPORT_SQL,
+    "blood_pressure_all_stays": BLOOD_PRESSURE_ALL_STAYS_SQL,
+    "vital_sign_report": VITAL_SIGN_REPORT_SQL,
+    "abnormal_readings_per_stay": ABNORMAL_READINGS_PER_STAY_SQL,
+    "duplicate_minute_keys": DUPLICATE_MINUTE_KEYS_SQL,
+    "readings_per_item": READINGS_PER_ITEM_SQL,
+    "align_pressure_triplets": ALIGN_PRESSURE_TRIPLETS_SQL,
+    "blood_pressure_report_aligned": BLOOD_PRESSURE_REPORT_ALIGNED_SQL,
+    "column_null_profile": COLUMN_NULL_PROFILE_SQL,
+    "layer_row_reconciliation": LAYER_ROW_RECONCILIATION_SQL,
+    "preview_rows": PREVIEW_ROWS_SQL,
+    "join_diagnostics": JOIN_DIAGNOSTICS_SQL,
+    "star_integrity": STAR_INTEGRITY_SQL,
+    "split_column_profile": SPLIT_COLUMN_PROFILE_SQL,
+    "cdc_operation_counts": CDC_OPERATION_COUNTS_SQL,
+    "cdc_flatten_stream": CDC_FLATTEN_STREAM_SQL,
+    "cdc_after_image_stream": CDC_AFTER_IMAGE_STREAM_SQL,
+    "cdc_decode_types": CDC_DECODE_TYPES_SQL,
+    "cdc_route_tables": CDC_ROUTE_TABLES_SQL,
+    "cdc_current_state": CDC_CURRENT_STATE_SQL,
+    "cdc_current_state_stream": CDC_CURRENT_STATE_SQL,
+    "cdc_state_as_of": CDC_STATE_AS_OF_SQL,
+    "cdc_contacts_current_state": CDC_CONTACTS_CURRENT_STATE_SQL,
+    "cdc_silver_d_items": CDC_SILVER_D_ITEMS_SQL,
+}
