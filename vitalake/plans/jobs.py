@@ -62,6 +62,14 @@ class Workspace:
         self.root = root or new_run_folder(spark)
         self.lake = Lake(spark, self.root)
         self.started = run_started_at()
+        self._database: str | None = None
+
+    def table_name(self, name: str) -> str:
+        """``name`` inside this run's own catalog namespace (made on first use)."""
+        if self._database is None:
+            self._database = "lake_" + self.root.rstrip("/").rsplit("-", 1)[-1]
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self._database} LOCATION '{self.root}/catalog'")
+        return f"{self._database}.{name}"
 
     def silver(self, table: str, source: DataFrame | None = None) -> DataFrame:
         return SILVER_RULES[table].apply(source if source is not None else self.raw.table(table))
@@ -445,7 +453,7 @@ def cdc_flatten_stream_job(spark: SparkSession, source_folder: str) -> DataFrame
 def cdc_after_image_stream_job(spark: SparkSession, source_folder: str) -> DataFrame:
     """Stream dictionary after images into a declared bronze table; returns the table."""
     ws = Workspace(spark, source_folder)
-    table = "bronze_d_items_cdc"
+    table = ws.table_name("bronze_d_items_cdc")
     query = stream_jobs.after_image_to_table(
         spark,
         ws.message_stream(),
@@ -455,7 +463,7 @@ def cdc_after_image_stream_job(spark: SparkSession, source_folder: str) -> DataF
         trigger=stream_jobs.Trigger(available_now=True),
     )
     query.awaitTermination()
-    return spark.read.parquet(f"{ws.root}/bronze/d_items_cdc")
+    return spark.table(table)
 
 
 def cdc_operation_counts_job(spark: SparkSession, source_folder: str) -> DataFrame:
