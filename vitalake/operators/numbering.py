@@ -47,13 +47,19 @@ def dense_ids_by_key(df: DataFrame, key: str, id_col: str = "ID", salts: int = 6
     columns = df.columns
     salted = df.withColumn(_BUCKET, F.pmod(F.xxhash64(*columns), F.lit(salts)))
     counts = salted.groupBy(key, _BUCKET).agg(F.count(F.lit(1)).alias(_COUNT))
-    per_key = counts.groupBy(key).agg(F.sum(_COUNT).alias(_COUNT))
-    key_offsets = per_key.select(F.col(key), _preceding_sum(_COUNT, [key]).alias(_KEY_OFFSET))
-    bucket_offsets = counts.select(
-        F.col(key), F.col(_BUCKET), _preceding_sum(_COUNT, [_BUCKET], [key]).alias(_BUCKET_OFFSET)
+    in_key = Window.partitionBy(key)
+    per_bucket = counts.select(
+        key,
+        _BUCKET,
+        _preceding_sum(_COUNT, [_BUCKET], [key]).alias(_BUCKET_OFFSET),
+        F.sum(_COUNT).over(in_key).alias("_nb_key_rows"),
+        F.min(_BUCKET).over(in_key).alias("_nb_first_bucket"),
     )
-    offsets = bucket_offsets.alias("b").join(
-        key_offsets.alias("k"), F.col(f"b.{key}").eqNullSafe(F.col(f"k.{key}"))
+    per_key = per_bucket.where(F.col(_BUCKET) == F.col("_nb_first_bucket")).select(
+        key, _preceding_sum("_nb_key_rows", [key]).alias(_KEY_OFFSET)
+    )
+    offsets = per_bucket.alias("b").join(
+        per_key.alias("k"), F.col(f"b.{key}").eqNullSafe(F.col(f"k.{key}"))
     ).select(F.col(f"b.{key}").alias(key), F.col(_BUCKET), (F.col(_KEY_OFFSET) + F.col(_BUCKET_OFFSET)).alias(_KEY_OFFSET))
 
     numbered = salted.alias("r").join(
