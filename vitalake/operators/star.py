@@ -35,7 +35,7 @@ FACT_COLUMNS = [
 ]
 
 # Rows per generated partition of the time dimension.
-MINUTES_PER_PARTITION = 1 << 20
+MINUTES_PER_PARTITION = 1 << 19
 
 
 def dim_patient(silver_patients: DataFrame) -> DataFrame:

@@ -161,7 +161,8 @@ def dim_event_type_job(spark: SparkSession, source_folder: str) -> DataFrame:
 def write_dim_time(ws: Workspace, fact: DataFrame) -> DataFrame:
     """Write the minute dimension over the fact's key range, by year and month."""
     dim = star_ops.dim_time_for_fact(ws.spark, fact)
-    ws.lake.overwrite(dim, "gold", "dim_time", partition_by=["year", "month"], sort_within=["timekey"])
+    # generated in time order, so each task covers a run of whole months: no shuffle needed
+    ws.lake.overwrite(dim, "gold", "dim_time", partition_by=["year", "month"], sort_within=["timekey"], clustered=True)
     return ws.lake.read("gold", "dim_time").select(*star_ops.DIM_TIME_COLUMNS)
 
 

@@ -47,13 +47,20 @@ class Lake:
         name: str,
         partition_by: list[str] | None = None,
         sort_within: list[str] | None = None,
+        clustered: bool = False,
     ) -> str:
-        """Replace a table in full. With ``partition_by``, rows are clustered by
-        those columns first so each partition folder gets few, large files."""
+        """Replace a table in full.
+
+        With ``partition_by``, rows are first clustered by those columns so
+        each partition folder gets few, large files - unless ``clustered``
+        says the input already arrives grouped that way (for example a
+        generated time range), which saves the shuffle.
+        """
         path = self.path(layer, name)
         writer_df = df
         if partition_by:
-            writer_df = df.repartition(*partition_by)
+            if not clustered:
+                writer_df = df.repartition(*partition_by)
             if sort_within:
                 writer_df = writer_df.sortWithinPartitions(*partition_by, *sort_within)
         writer = writer_df.write.format(self.format).mode("overwrite")
