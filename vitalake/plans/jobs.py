@@ -544,6 +544,7 @@ def bronze_ingest_jdbc(
     split=None,
     root: str | None = None,
     system: str = DEFAULT_SOURCE_SYSTEM,
+    custom_schema: str | None = None,
 ) -> DataFrame:
     """Ingest a database table into bronze, optionally read in parallel ranges.
 
@@ -554,6 +555,6 @@ def bronze_ingest_jdbc(
 
     use_utc(spark)
     lake = Lake(spark, root or new_run_folder(spark))
-    source = jdbc_scan(spark, conn, db_table, split=split)
+    source = jdbc_scan(spark, conn, db_table, split=split, custom_schema=custom_schema)
     bronze_ingest(lake, source, table, run_started_at(), system)
     return lake.read("bronze", table)
