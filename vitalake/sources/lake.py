@@ -51,18 +51,22 @@ class Lake:
     ) -> str:
         """Replace a table in full.
 
-        With ``partition_by``, rows are first clustered by those columns so
-        each partition folder gets few, large files - unless ``clustered``
-        says the input already arrives grouped that way (for example a
-        generated time range), which saves the shuffle.
+        With ``partition_by`` the layout depends on what is known about the rows:
+
+        * ``clustered``: the input already arrives grouped by the partition
+          columns (a generated time range), so it is written as it is;
+        * ``sort_within``: rows are range-partitioned on the partition columns
+          *and* the sort columns, so a very large partition value is split
+          across tasks instead of landing in one, and every file is sorted;
+        * otherwise each task writes its own rows per partition value, with no
+          shuffle (right for few distinct values, such as a table name).
         """
         path = self.path(layer, name)
         writer_df = df
-        if partition_by:
-            if not clustered:
-                writer_df = df.repartition(*partition_by)
-            if sort_within:
-                writer_df = writer_df.sortWithinPartitions(*partition_by, *sort_within)
+        if partition_by and not clustered and sort_within:
+            writer_df = df.repartitionByRange(*partition_by, *sort_within)
+        if partition_by and sort_within:
+            writer_df = writer_df.sortWithinPartitions(*partition_by, *sort_within)
         writer = writer_df.write.format(self.format).mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)

@@ -12,6 +12,7 @@ rows; the default triggers match the periods the jobs were designed for.
 from __future__ import annotations
 
 import logging
+import uuid
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -156,38 +157,57 @@ def after_image_to_table(
 
 
 class StateStore:
-    """Versioned state of a keyed table: one Parquet folder per micro-batch.
-
-    Batch ``b`` reads version ``b - 1``, merges its changes and writes version
-    ``b``. A retried batch finds its version already written and changes
-    nothing. Removed keys stay in the state as markers, so an older change
-    arriving later cannot bring them back.
+    """Versioned state of a keyed table: one version per micro-batch.
+
+    Batch ``b`` reads version ``b - 1``, merges its changes into a new data
+    folder (unique per attempt) and then commits by writing a one-row marker
+    ``commits/v<b>`` naming that folder. A retried batch finds its marker and
+    changes nothing; an attempt that died before committing leaves only an
+    unreferenced folder, which readers never see. Removed keys stay in the
+    state as markers, so an older change arriving later cannot revive them.
+    Nothing is ever deleted.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder.rstrip("/")
 
-    def version_path(self, batch_id: int) -> str:
-        return f"{self.folder}/v{batch_id:012d}"
+    def _marker(self, batch_id: int) -> str:
+        return f"{self.folder}/commits/v{batch_id:012d}"
 
-    def read(self, batch_id: int) -> DataFrame | None:
+    def committed_path(self, batch_id: int) -> str | None:
+        """The data folder of a committed version, or None."""
         if batch_id < 0:
             return None
         try:
-            df = self.spark.read.parquet(self.version_path(batch_id))
-            df.schema  # resolves the listing; raises if the version is absent
-            return df
+            row = self.spark.read.parquet(self._marker(batch_id)).first()
         except AnalysisException:
             return None
+        return row["path"] if row else None
+
+    def read(self, batch_id: int) -> DataFrame | None:
+        path = self.committed_path(batch_id)
+        return self.spark.read.parquet(path) if path else None
 
     def apply(self, batch: DataFrame, batch_id: int, key: str, fields) -> None:
-        if self.read(batch_id) is not None:
-            log.info("state version %d exists; retried batch skipped", batch_id)
+        if self.committed_path(batch_id) is not None:
+            log.info("state version %d is committed; retried batch skipped", batch_id)
             return
         previous = self.read(batch_id - 1)
         merged = merge_state(previous, keyed_changes(batch, key, fields))
-        merged.write.parquet(self.version_path(batch_id))
+        data = f"{self.folder}/data/v{batch_id:012d}-{uuid.uuid4().hex[:12]}"
+        merged.write.parquet(data)
+        marker = self.spark.createDataFrame([(batch_id, data)], "batch_id long, path string")
+        marker.coalesce(1).write.mode("append").parquet(self._marker(batch_id))
+
+    def latest_version(self) -> int:
+        """The newest committed version (-1 if none), from the marker listing."""
+        try:
+            files = self.spark.read.parquet(f"{self.folder}/commits/v*").inputFiles()
+        except AnalysisException:
+            return -1
+        versions = [int(p[1:]) for f in files for p in f.split("/") if p.startswith("v") and p[1:].isdigit()]
+        return max(versions) if versions else -1
 
 
 def current_state_stream(
@@ -221,16 +241,8 @@ def latest_state(spark: SparkSession, state_folder: str, last_batch: int, fields
 
 
 def latest_version(spark: SparkSession, state_folder: str) -> int:
-    """The newest state version written under ``state_folder`` (-1 if none).
-
-    Found from the file listing of the version folders; no data is read.
-    """
-    try:
-        files = spark.read.parquet(f"{state_folder.rstrip('/')}/v*").inputFiles()
-    except AnalysisException:
-        return -1
-    versions = [int(part[1:]) for f in files for part in f.split("/") if part.startswith("v") and part[1:].isdigit()]
-    return max(versions) if versions else -1
+    """The newest committed state version under ``state_folder`` (-1 if none)."""
+    return StateStore(spark, state_folder).latest_version()
 
 
 __all__ = [
