@@ -249,11 +249,19 @@ def gold_table_registration_job(spark: SparkSession, source_folder: str) -> Data
     """Serve the five gold folders under their names and count rows through them."""
     ws = Workspace(spark, source_folder)
     write_gold(ws, {t: ws.silver(t) for t in MODELLED_TABLES})
-    for name in GOLD_TABLES:
-        ws.lake.register(name, "gold")
+    register_gold(ws)
     return _row_counts([(name, spark.table(name)) for name in GOLD_TABLES])
 
 
+def register_gold(ws: Workspace) -> None:
+    """Register the five gold folders as tables of the run's namespace, and
+    serve each under its plain name in this session (a view, shadowing no data)."""
+    for name in GOLD_TABLES:
+        qualified = ws.table_name(name)
+        ws.lake.register(qualified, "gold", name)
+        ws.spark.table(qualified).createOrReplaceTempView(name)
+
+
 # -- reports -----------------------------------------------------------------
 
 
@@ -417,8 +425,7 @@ def lakehouse_batch_refresh(ws: Workspace) -> DataFrame:
         bronze = ws.lake.read("bronze", table).drop(*LINEAGE_COLUMNS)
         ws.lake.overwrite(ws.silver(table, bronze), "silver", table)
     gold = write_gold(ws, {t: ws.lake.read("silver", t) for t in MODELLED_TABLES})
-    for name in GOLD_TABLES:
-        ws.lake.register(name, "gold")
+    register_gold(ws)
     star = Star(
         ws.spark.table("fact_icu_vital_sign_event"),
         ws.spark.table("dim_patient"),

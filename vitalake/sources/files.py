@@ -63,8 +63,9 @@ def csv_count_by_column(spark: SparkSession, folder: str, column: str) -> DataFr
 
 
 def declare_table(spark: SparkSession, name: str, schema: T.StructType, location: str, file_format: str = "parquet") -> None:
-    """Declare an empty table with a fixed schema at ``location``."""
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    """Declare an empty table with a fixed schema at ``location``; the name must be new."""
+    if spark.catalog.tableExists(name):
+        raise ValueError(f"table {name} already exists")
     spark.catalog.createTable(name, path=location, source=file_format, schema=schema)
 
 

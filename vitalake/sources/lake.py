@@ -86,17 +86,19 @@ class Lake:
     def read(self, layer: str, name: str) -> DataFrame:
         return self.spark.read.format(self.format).load(self.path(layer, name))
 
-    def register(self, name: str, layer: str, table: str | None = None) -> None:
-        """Serve an existing table folder under ``name``, without copying data.
+    def register(self, qualified_name: str, layer: str, table: str) -> None:
+        """Serve an existing table folder under ``qualified_name``, without copying data.
 
-        Partitioned folders are discovered: every partition folder is visible
-        through the name.
+        The name must live in a namespace this lake owns (it is replaced if it
+        exists there). Partitioned folders are discovered: every partition
+        folder is visible through the name.
         """
-        path = self.path(layer, table or name)
-        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
-        self.spark.catalog.createTable(name, path=path, source=self.format)
-        if self.spark.catalog.getTable(name) and _is_partitioned(self.spark, name):
-            self.spark.catalog.recoverPartitions(name)
+        path = self.path(layer, table)
+        if self.spark.catalog.tableExists(qualified_name):
+            self.spark.sql(f"DROP TABLE {qualified_name}")  # metadata only: the table is external
+        self.spark.catalog.createTable(qualified_name, path=path, source=self.format)
+        if _is_partitioned(self.spark, qualified_name):
+            self.spark.catalog.recoverPartitions(qualified_name)
 
 
 def _is_partitioned(spark: SparkSession, name: str) -> bool:
