@@ -29,6 +29,7 @@ JOBS = {
     "abnormal_readings_per_stay": jobs.abnormal_readings_per_stay_job,
     "duplicate_minute_keys": jobs.duplicate_minute_keys_job,
     "readings_per_item": jobs.readings_per_item_job,
+    "vital_signs_hourly": jobs.vital_signs_hourly_job,
     "align_pressure_triplets": jobs.align_pressure_triplets_job,
     "blood_pressure_report_aligned": jobs.blood_pressure_report_aligned_job,
     "column_null_profile": jobs.column_null_profile_job,

@@ -338,6 +338,12 @@ def duplicate_minute_keys_job(spark: SparkSession, source_folder: str) -> DataFr
     return reports.duplicate_minute_keys(ws.readings())
 
 
+def vital_signs_hourly_job(spark: SparkSession, source_folder: str) -> DataFrame:
+    """Hourly reading counts and value ranges of every vital per stay, for dashboards."""
+    ws = Workspace(spark, source_folder)
+    return reports.vital_signs_hourly(ws.readings())
+
+
 def distinct_subjects_per_item_approx_job(spark: SparkSession, source_folder: str) -> DataFrame:
     """Estimated distinct patients per charted item."""
     ws = Workspace(spark, source_folder)

@@ -278,6 +278,24 @@ def duplicate_minute_keys(fact: DataFrame) -> DataFrame:
     return counted.where(F.col("readings") >= 2)
 
 
+def vital_signs_hourly(fact: DataFrame) -> DataFrame:
+    """Per stay, item and hour of the compressed axis: reading counts and value range.
+
+    ``readings`` counts all rows (repeats included), ``valued`` those with a
+    value; least, greatest and mean ignore missing values. A partial hash
+    aggregate: long stays and frequent items are combined map-side.
+    """
+    rows = fact.where(F.col("stay_id").isNotNull() & F.col("timekey").isNotNull())
+    hour_key = floor_div(F.col("timekey"), 10_000_000) * F.lit(10_000_000)
+    return rows.groupBy("stay_id", "itemid", key_to_minute_start(hour_key).alias("hour_start")).agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.count("value_of_measurements").alias("valued"),
+        F.min("value_of_measurements").alias("min_value"),
+        F.max("value_of_measurements").alias("max_value"),
+        F.avg("value_of_measurements").alias("mean_value"),
+    )
+
+
 __all__ = [
     "BP_COLUMNS",
     "DIM_TIME_COLUMNS",
@@ -294,4 +312,5 @@ __all__ = [
     "stay_readings",
     "vital_flag",
     "vital_sign_report",
+    "vital_signs_hourly",
 ]
