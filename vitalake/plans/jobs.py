@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from vitalake.operators import cleaning, quality, star as star_ops
 from vitalake.operators.cleaning import SILVER_RULES
-from vitalake.operators.loads import incremental_diff, schema_evolving_union
 from vitalake.operators.profiling import (
     distinct_subjects_per_item_approx,
     readings_per_item,
