@@ -265,11 +265,12 @@ def register_gold(ws: Workspace) -> None:
 
 
 def blood_pressure_report_job(spark: SparkSession, source_folder: str) -> DataFrame:
-    """The flagship stay report, also exported as a CSV file with a header."""
-    ws = Workspace(spark, source_folder)
-    report = reports.blood_pressure_report(ws.star())
-    export_csv(report, f"{ws.root}/exports/blood_pressure")
-    return report
+    """The flagship stay report, exported as a CSV file with a header.
+
+    Returns the exported file read back in line order with the report's
+    types, so the report is computed once.
+    """
+    return report_csv_export_job(spark, source_folder)
 
 
 def blood_pressure_all_stays_job(spark: SparkSession, source_folder: str) -> DataFrame:
@@ -290,7 +291,11 @@ def report_csv_export_job(spark: SparkSession, source_folder: str) -> DataFrame:
     ws = Workspace(spark, source_folder)
     report = reports.blood_pressure_report(ws.star())
     path = export_csv(report, f"{ws.root}/exports/blood_pressure")
-    schema = report.schema
+    return read_csv_export(spark, path, report.schema)
+
+
+def read_csv_export(spark: SparkSession, path: str, schema) -> DataFrame:
+    """A CSV export read back exactly: header skipped, text unpadded as written, typed by ``schema``."""
     return (
         spark.read.schema(schema)
         .options(header="true", timestampFormat="yyyy-MM-dd HH:mm:ss")
