@@ -28,14 +28,24 @@ def shared_folder(spark: SparkSession) -> str:
     made and set as the checkpoint folder.
     """
     folder = spark.conf.get(CHECKPOINT_CONF, None)
-    if not folder:
-        folder = spark.sparkContext.getCheckpointDir()
+    context = _context(spark)
+    if not folder and context is not None:
+        folder = context.getCheckpointDir()
     if not folder:
         folder = tempfile.mkdtemp(prefix="vitalake-")
-        spark.sparkContext.setCheckpointDir(folder)
+        if context is not None:
+            context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 
+def _context(spark: SparkSession):
+    """The SparkContext of a classic session; None for a Spark Connect session."""
+    try:
+        return spark.sparkContext
+    except Exception:  # Spark Connect sessions have no SparkContext
+        return None
+
+
 def new_run_folder(spark: SparkSession, label: str = "run") -> str:
     """A folder no earlier run used, under the shared folder.
 
