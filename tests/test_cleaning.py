@@ -1,4 +1,7 @@
-"""Silver rules on small hand-made rows, including the odd cases."""
+"""Silver rules on small hand-made rows, including the odd cases.
+
+All patients, stays, items and readings here are made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Dense numbering that splits hot keys across tasks."""
+"""Dense numbering that splits hot keys across tasks (on generated rows)."""
 
 from __future__ import annotations
 
