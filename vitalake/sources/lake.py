@@ -105,18 +105,22 @@ def _is_partitioned(spark: SparkSession, name: str) -> bool:
     return any(column.isPartition for column in spark.catalog.listColumns(name))
 
 
-def export_csv(df: DataFrame, path: str) -> str:
-    """Write an ordered result as one CSV file with a header line.
-
-    The rows keep ``df``'s order: a sorted result is brought into one
-    partition with ``coalesce(1)`` (no reshuffle, so the order survives) and
-    written as a single file. Nulls are empty fields, text holding commas or
-    quotes is quoted, times are ``yyyy-MM-dd HH:mm:ss``. Meant for reports
-    sized for a person or a dashboard, not for full tables.
+def export_csv(df: DataFrame, path: str, single_file: bool = True) -> str:
+    """Write an ordered result as CSV with a header line.
+
+    Nulls are empty fields, text holding commas or quotes is quoted, times
+    are ``yyyy-MM-dd HH:mm:ss``. The rows keep ``df``'s order:
+
+    * ``single_file`` (the default, for reports sized for a person or a
+      dashboard): the sorted partitions are concatenated in order by
+      ``coalesce(1)`` (no reshuffle) into one file, written by one task;
+    * otherwise every sorted range partition is written by its own task,
+      and the part files in name order hold the rows in order - the choice
+      for exports too large for one task.
     """
+    out = df.coalesce(1) if single_file else df
     (
-        df.coalesce(1)
-        .write.mode("overwrite")
+        out.write.mode("overwrite")
         .option("header", True)
         .option("timestampFormat", "yyyy-MM-dd HH:mm:ss")
         .option("ignoreLeadingWhiteSpace", False)
