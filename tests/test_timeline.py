@@ -68,3 +68,12 @@ def test_dim_time_covers_range_inclusive(spark):
 @pytest.mark.parametrize("bounds", [(None, None)])
 def test_dim_time_empty(spark, bounds):
     assert dim_time(spark, *bounds).count() == 0
+
+
+def test_custom_windows_with_a_large_ratio_stay_exact(spark):
+    # one-second-finer target window: the reduced ratio is too large for long products
+    old = ("2000-01-01 00:00:00", "2000-01-01 00:00:07")
+    new = ("2000-01-01 00:00:00", "2100-01-01 00:00:01")
+    df = spark.createDataFrame([(datetime(2000, 1, 1, 0, 0, 7),), (datetime(2000, 1, 1, 0, 0, 0),)], "t timestamp")
+    got = [r.r for r in df.select(rescale_time("t", old, new).alias("r")).collect()]
+    assert got == [datetime(2100, 1, 1, 0, 0, 1), datetime(2000, 1, 1, 0, 0, 0)]

@@ -20,6 +20,9 @@ from pyspark.sql import functions as F
 AXIS_FROM = ("2100-07-25 00:00:00", "2220-07-26 16:00:00")
 AXIS_TO = ("2000-07-25 00:00:00", "2025-07-26 16:00:00")
 
+# Largest distance in seconds between two representable timestamps (years 1 to 9999), rounded up.
+MAX_OFFSET_SECONDS = 320_000_000_000
+
 # A minute key is yyyyMMddHHmm followed by five zeros.
 KEY_SCALE = 100_000
 
@@ -51,8 +54,10 @@ def rescale_time(c: Column | str, old: tuple[str, str] = AXIS_FROM, new: tuple[s
     There is no clamping, so values outside ``old`` land outside ``new``; null
     stays null; the result never decreases as the input grows.
 
-    The product stays below 2**53 for every representable timestamp, so the
-    floored quotient (an exact multiple divided by the denominator) is exact.
+    With the default windows the ratio reduces to 13699 / 65746 and the
+    product stays below 2**53 for every representable timestamp, so long
+    arithmetic with a floored quotient is exact. Windows whose reduced ratio
+    could overflow that bound are computed in exact decimals instead.
     """
     old_start, old_end = (_epoch_seconds(t) for t in old)
     new_start, new_end = (_epoch_seconds(t) for t in new)
@@ -60,8 +65,13 @@ def rescale_time(c: Column | str, old: tuple[str, str] = AXIS_FROM, new: tuple[s
     num = (new_end - new_start) // common
     den = (old_end - old_start) // common
     seconds = F.unix_seconds(_col(c).cast("timestamp"))
-    scaled = (seconds - F.lit(old_start)) * F.lit(num)
-    return F.timestamp_seconds(F.lit(new_start) + floor_div(scaled, den))
+    offset = seconds - F.lit(old_start)
+    if num * MAX_OFFSET_SECONDS < 2**53:
+        shifted = floor_div(offset * F.lit(num), den)
+    else:
+        exact = offset.cast("decimal(38,0)") * F.lit(num).cast("decimal(38,0)") / F.lit(den).cast("decimal(38,0)")
+        shifted = F.floor(exact).cast("long")
+    return F.timestamp_seconds(F.lit(new_start) + shifted)
 
 
 def time_key(c: Column | str) -> Column:
