@@ -1,8 +1,8 @@
 """Runnable jobs: each takes a session and the folder of raw source tables.
 
 A job reads the raw tables it needs (``<folder>/<table>.parquet``), writes
-what it must write into the layered lake of a fresh run folder (see
-:func:`vitalake.session.new_run_folder`) and returns its result as a
+what it must write into the layered lake of the run (see
+:func:`vitalake.session.lake_root`) and returns its result as a
 DataFrame, usually read back from what it wrote.
 """
 
@@ -24,7 +24,7 @@ from vitalake.operators.profiling import (
 )
 from vitalake.plans import reports
 from vitalake.plans.reports import Star
-from vitalake.session import new_run_folder, run_started_at, use_utc
+from vitalake.session import lake_root, run_started_at, use_utc
 from vitalake.sources.ingest import (
     DEFAULT_SOURCE_SYSTEM,
     LINEAGE_COLUMNS,
@@ -58,7 +58,7 @@ class Workspace:
         use_utc(spark)
         self.spark = spark
         self.raw = RawTables(spark, source_folder)
-        self.root = root or new_run_folder(spark)
+        self.root = root or lake_root(spark)
         self.lake = Lake(spark, self.root)
         self.started = run_started_at()
         self._database: str | None = None
@@ -66,7 +66,8 @@ class Workspace:
     def table_name(self, name: str) -> str:
         """``name`` inside this run's own catalog namespace (made on first use)."""
         if self._database is None:
-            self._database = "lake_" + self.root.rstrip("/").rsplit("-", 1)[-1]
+            suffix = "".join(ch if ch.isalnum() else "_" for ch in self.root.rstrip("/").rsplit("-", 1)[-1])
+            self._database = f"lake_{suffix}"
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self._database} LOCATION '{self.root}/catalog'")
         return f"{self._database}.{name}"
 
@@ -571,7 +572,7 @@ def bronze_ingest_jdbc(
     from vitalake.sources.jdbc import jdbc_scan
 
     use_utc(spark)
-    lake = Lake(spark, root or new_run_folder(spark))
+    lake = Lake(spark, root or lake_root(spark))
     source = jdbc_scan(spark, conn, db_table, split=split, custom_schema=custom_schema)
     bronze_ingest(lake, source, table, run_started_at(), system)
     return lake.read("bronze", table)

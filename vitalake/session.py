@@ -9,6 +9,8 @@ from datetime import datetime, timezone
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+# Session setting naming a fixed lake location; when unset every run gets its own folder.
+LAKE_ROOT_CONF = "vitalake.lake.root"
 
 
 def use_utc(spark: SparkSession) -> None:
@@ -56,6 +58,14 @@ def new_run_folder(spark: SparkSession, label: str = "run") -> str:
     return f"{shared_folder(spark)}/vitalake/{label}-{stamp}-{uuid.uuid4().hex[:8]}"
 
 
+def lake_root(spark: SparkSession) -> str:
+    """Where a job run keeps its lake: the ``vitalake.lake.root`` setting if the
+    session has one (tables there are replaced in place by each run), else a
+    new run folder under the shared checkpoint folder."""
+    fixed = spark.conf.get(LAKE_ROOT_CONF, None)
+    return fixed.rstrip("/") if fixed else new_run_folder(spark)
+
+
 def run_started_at() -> datetime:
     """The ingestion time of a run: now, as an aware UTC datetime.
 
