@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _BUCKET = "_nb_bucket"
+_HASH = "_nb_hash"
 _COUNT = "_nb_count"
 _KEY_OFFSET = "_nb_key_offset"
 _BUCKET_OFFSET = "_nb_bucket_offset"
@@ -36,7 +37,7 @@ def dense_ids_by_key(df: DataFrame, key: str, id_col: str = "ID", salts: int = 6
     """Number all rows 1..N so that a row with a smaller ``key`` gets a smaller ID.
 
     Rows of one key get a contiguous block of IDs in a repeatable order
-    (a hash bucket of the whole row, then all columns ascending). Each key is
+    (a hash bucket of the whole row, then the row hash, then all columns). Each key is
     split into at most ``salts`` buckets by that row hash, so a key holding a
     third of the table is numbered by up to ``salts`` tasks.
 
@@ -45,7 +46,8 @@ def dense_ids_by_key(df: DataFrame, key: str, id_col: str = "ID", salts: int = 6
     not the number of rows. A null key sorts first.
     """
     columns = df.columns
-    salted = df.withColumn(_BUCKET, F.pmod(F.xxhash64(*columns), F.lit(salts)))
+    hashed = df.withColumn(_HASH, F.xxhash64(*columns))
+    salted = hashed.withColumn(_BUCKET, F.pmod(F.col(_HASH), F.lit(salts)))
     counts = salted.groupBy(key, _BUCKET).agg(F.count(F.lit(1)).alias(_COUNT))
     in_key = Window.partitionBy(key)
     per_bucket = counts.select(
@@ -66,8 +68,9 @@ def dense_ids_by_key(df: DataFrame, key: str, id_col: str = "ID", salts: int = 6
         offsets.alias("o"),
         F.col(f"r.{key}").eqNullSafe(F.col(f"o.{key}")) & (F.col(f"r.{_BUCKET}") == F.col(f"o.{_BUCKET}")),
     )
+    # the row hash orders almost every pair by itself; the columns only break hash ties
     within = Window.partitionBy(F.col(f"r.{key}"), F.col(f"r.{_BUCKET}")).orderBy(
-        *[F.col(f"r.{c}").asc_nulls_last() for c in columns]
+        F.col(f"r.{_HASH}"), *[F.col(f"r.{c}").asc_nulls_last() for c in columns]
     )
     return numbered.select(
         (F.col(f"o.{_KEY_OFFSET}") + F.row_number().over(within)).cast("long").alias(id_col),
