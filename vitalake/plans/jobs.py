@@ -99,8 +99,9 @@ class Workspace:
         return stream_jobs.message_stream(self.spark, f"{self.raw.path('cdc_messages')}*", max_files_per_trigger)
 
 
-def _write_read(ws: Workspace, df: DataFrame, layer: str, name: str, **kw) -> DataFrame:
-    ws.lake.overwrite(df, layer, name, **kw)
+def _write_read(ws: Workspace, df: DataFrame, layer: str, name: str, **layout) -> DataFrame:
+    """Replace a lake table (logging its row count and time) and read it back."""
+    ws.lake.overwrite_counted(df, layer, name, **layout)
     return ws.lake.read(layer, name)
 
 

@@ -73,11 +73,14 @@ class Lake:
         writer.save(path)
         return path
 
-    def overwrite_counted(self, df: DataFrame, layer: str, name: str) -> WriteResult:
-        """Replace a table and count its rows in the same pass as the write."""
+    def overwrite_counted(self, df: DataFrame, layer: str, name: str, **layout) -> WriteResult:
+        """Replace a table and count its rows in the same pass as the write.
+
+        ``layout`` takes the partitioning arguments of :meth:`overwrite`.
+        """
         started = time.monotonic()
         observation = Observation(f"rows_{layer}_{name}")
-        path = self.overwrite(df.observe(observation, F.count(F.lit(1)).alias("rows")), layer, name)
+        path = self.overwrite(df.observe(observation, F.count(F.lit(1)).alias("rows")), layer, name, **layout)
         records = int(observation.get.get("rows", 0))
         seconds = time.monotonic() - started
         log.info("wrote %s rows to %s in %.2f s", f"{records:,}", path, seconds)
