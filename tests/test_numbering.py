@@ -41,3 +41,10 @@ def test_rank_within_groups_follows_order_across_buckets(spark):
     for group in ("a", "b"):
         ordered = sorted((r.t, r.rank) for r in ranked if r.g == group)
         assert [rank for _, rank in ordered] == list(range(1, len(ordered) + 1))
+
+
+def test_rank_keeps_rows_with_null_groups(spark):
+    rows = [(None, 3, 0), (None, 1, 0), ("a", 2, 0)]
+    df = spark.createDataFrame(rows, "g string, t long, h long")
+    ranked = rank_within_groups(df, ["g"], F.col("h"), [F.col("t")], "rank").collect()
+    assert sorted((r.g or "", r.t, r.rank) for r in ranked) == [("", 1, 1), ("", 3, 2), ("a", 2, 1)]

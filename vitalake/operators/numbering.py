@@ -24,6 +24,8 @@ _HASH = "_nb_hash"
 _COUNT = "_nb_count"
 _KEY_OFFSET = "_nb_key_offset"
 _BUCKET_OFFSET = "_nb_bucket_offset"
+_KEY_ROWS = "_nb_key_rows"
+_FIRST_BUCKET = "_nb_first_bucket"
 
 
 def _preceding_sum(count: str, order: list[str], partition: list[str] | None = None) -> Column:
@@ -36,10 +38,10 @@ def _preceding_sum(count: str, order: list[str], partition: list[str] | None = N
 def dense_ids_by_key(df: DataFrame, key: str, id_col: str = "ID", salts: int = 64) -> DataFrame:
     """Number all rows 1..N so that a row with a smaller ``key`` gets a smaller ID.
 
-    Rows of one key get a contiguous block of IDs in a repeatable order
-    (a hash bucket of the whole row, then the row hash, then all columns). Each key is
-    split into at most ``salts`` buckets by that row hash, so a key holding a
-    third of the table is numbered by up to ``salts`` tasks.
+    Rows of one key get a contiguous block of IDs in a repeatable order (a
+    hash bucket of the whole row, then the row hash, then all columns). Each
+    key is split into at most ``salts`` buckets by that row hash, so a key
+    holding a third of the table is numbered by up to ``salts`` tasks.
 
     The key offsets come from a running sum over one row per distinct key -
     the only single-task step, and its input is the number of distinct keys,
@@ -54,11 +56,11 @@ def dense_ids_by_key(df: DataFrame, key: str, id_col: str = "ID", salts: int = 6
         key,
         _BUCKET,
         _preceding_sum(_COUNT, [_BUCKET], [key]).alias(_BUCKET_OFFSET),
-        F.sum(_COUNT).over(in_key).alias("_nb_key_rows"),
-        F.min(_BUCKET).over(in_key).alias("_nb_first_bucket"),
+        F.sum(_COUNT).over(in_key).alias(_KEY_ROWS),
+        F.min(_BUCKET).over(in_key).alias(_FIRST_BUCKET),
     )
-    per_key = per_bucket.where(F.col(_BUCKET) == F.col("_nb_first_bucket")).select(
-        key, _preceding_sum("_nb_key_rows", [key]).alias(_KEY_OFFSET)
+    per_key = per_bucket.where(F.col(_BUCKET) == F.col(_FIRST_BUCKET)).select(
+        key, _preceding_sum(_KEY_ROWS, [key]).alias(_KEY_OFFSET)
     )
     offsets = per_bucket.alias("b").join(
         per_key.alias("k"), F.col(f"b.{key}").eqNullSafe(F.col(f"k.{key}"))
@@ -90,14 +92,18 @@ def rank_within_groups(
     ``bucket`` must not decrease along ``order`` within a group (for example
     the hour of a time that leads the order). Each group is split into its
     buckets, so a very long group is ranked by many tasks; bucket offsets come
-    from a running sum over the small (group, bucket) count table. Group
-    columns must not be null.
+    from a running sum over the small (group, bucket) count table. A null
+    group value forms a group of its own, and a null bucket sorts first.
     """
     columns = df.columns
     with_bucket = df.withColumn(_BUCKET, bucket)
     counts = with_bucket.groupBy(*groups, _BUCKET).agg(F.count(F.lit(1)).alias(_COUNT))
     offsets = counts.select(*groups, _BUCKET, _preceding_sum(_COUNT, [_BUCKET], groups).alias(_BUCKET_OFFSET))
-    joined = with_bucket.join(offsets, [*groups, _BUCKET])
+    r, o = with_bucket.alias("r"), offsets.alias("o")
+    same = F.lit(True)
+    for name in [*groups, _BUCKET]:
+        same = same & F.col(f"r.{name}").eqNullSafe(F.col(f"o.{name}"))
+    joined = r.join(o, same).select(*[F.col(f"r.{c}") for c in [*columns, _BUCKET]], F.col(f"o.{_BUCKET_OFFSET}"))
     within = Window.partitionBy(*groups, _BUCKET).orderBy(*order)
     return joined.select(
         *columns, (F.col(_BUCKET_OFFSET) + F.row_number().over(within)).cast("long").alias(rank_col)
