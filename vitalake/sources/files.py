@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -42,11 +43,14 @@ def csv_folder_to_parquet(spark: SparkSession, folder: str, schema: T.StructType
     """Convert every conforming CSV file of ``folder`` into one Parquet folder.
 
     Files whose header names differ from the schema are rejected and not read;
-    the rejected paths are returned. The target folder is replaced.
+    the rejected paths are returned. The target folder is replaced. Header
+    checks read one line per file and run as concurrent small Spark jobs.
     """
     files = csv_files(spark, folder)
-    accepted = [f for f in files if csv_header_matches(spark, f, schema)]
-    rejected = [f for f in files if f not in accepted]
+    with ThreadPoolExecutor(max_workers=max(1, min(16, len(files)))) as pool:
+        matches = list(pool.map(lambda f: csv_header_matches(spark, f, schema), files))
+    accepted = [f for f, ok in zip(files, matches) if ok]
+    rejected = [f for f, ok in zip(files, matches) if not ok]
     for path in rejected:
         log.warning("rejected %s: header does not match the schema", path)
     if accepted:
