@@ -72,3 +72,16 @@ def test_scans_read_only_needed_columns(ws):
     chart = scan_details(plan_text(reports.duplicate_minute_keys(ws.readings())))[0]
     schema = re.search(r"ReadSchema: struct<([^>]*)>", chart).group(1)
     assert "caregiver_id" not in schema and "storetime" not in schema
+
+
+def test_month_partitions_are_pruned(spark, scratch_dir):
+    from vitalake.operators.star import dim_time
+    from vitalake.sources.lake import Lake
+
+    lake = Lake(spark, scratch_dir)
+    dim = dim_time(spark, 20151030000000000, 20151202000000000)
+    lake.overwrite(dim, "gold", "dim_time", partition_by=["year", "month"], sort_within=["timekey"], clustered=True)
+    november = lake.read("gold", "dim_time").where("year = 2015 AND month = 11")
+    scan = scan_details(plan_text(november))[0]
+    assert "PartitionFilters: [isnotnull(year" in scan and "(month#" in scan
+    assert november.count() == 30 * 24 * 60
