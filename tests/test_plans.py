@@ -85,3 +85,19 @@ def test_month_partitions_are_pruned(spark, scratch_dir):
     scan = scan_details(plan_text(november))[0]
     assert "PartitionFilters: [isnotnull(year" in scan and "(month#" in scan
     assert november.count() == 30 * 24 * 60
+
+
+def test_report_prunes_stored_time_months(spark, scratch_dir):
+    from vitalake.plans import jobs
+
+    ws = jobs.Workspace(spark, str(data_dir() / "sf0.001"), scratch_dir)
+    gold = jobs.write_gold(ws, {t: ws.silver(t) for t in jobs.MODELLED_TABLES})
+    star = reports.Star(gold["fact_icu_vital_sign_event"], gold["dim_patient"], gold["dim_icu_stay"],
+                        gold["dim_event_type"], gold["dim_time"])
+    report = reports.blood_pressure_report(star)
+    derived = reports.blood_pressure_report(ws.star())
+    assert sorted(map(tuple, report.collect())) == sorted(map(tuple, derived.collect()))
+    # the month filter is planned on the time scan; it takes effect when the planner can broadcast the
+    # filtered fact statically (table statistics) or may compute pruning values apart
+    time_scans = [s for s in scan_details(plan_text(report)) if "full_datetime" in s]
+    assert any("dynamicpruningexpression(year" in s for s in time_scans)

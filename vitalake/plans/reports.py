@@ -70,9 +70,25 @@ def case_label(column: Column | str, labels: dict[object, str]) -> Column:
 
 
 def with_time(rows: DataFrame, dim_time: DataFrame | None, key: str = "timekey") -> DataFrame:
-    """Add the time dimension's columns for ``rows[key]`` (inner semantics)."""
+    """Add the time dimension's columns for ``rows[key]`` (inner semantics).
+
+    A stored dimension is joined on the key and also on the year and month
+    the key names: both are partition columns of the stored dimension, so
+    dynamic partition pruning can read only the months the filtered rows
+    touch (Spark applies it when the filtered side is broadcast by the static
+    plan, i.e. with table statistics, or when it may compute pruning values
+    separately).
+    """
     if dim_time is not None:
-        return rows.join(dim_time.withColumnRenamed("timekey", key), key)
+        year = floor_div(F.col(key), 10_000_000_000_000).cast("int")
+        month = F.pmod(floor_div(F.col(key), 100_000_000_000), F.lit(100)).cast("int")
+        keyed = rows.withColumns({"_time_year": year, "_time_month": month})
+        dims = dim_time.withColumnRenamed("timekey", key)
+        joined = keyed.join(
+            dims,
+            (keyed[key] == dims[key]) & (keyed["_time_year"] == dims["year"]) & (keyed["_time_month"] == dims["month"]),
+        )
+        return joined.drop(dims[key]).drop("_time_year", "_time_month")
     calendar = {name: col for name, col in calendar_columns(key_to_minute_start(key)).items()}
     return rows.where(F.col(key).isNotNull()).withColumns(calendar)
 
