@@ -165,3 +165,18 @@ def test_report_order(spark):
     rows = jobs.blood_pressure_all_stays_job(spark, str(data_dir() / "odd")).collect()
     keys = [(r.subject_id, r.stay_id, r.full_datetime, ["systolic", "diastolic", "mean"].index(r.bp_type)) for r in rows]
     assert keys == sorted(keys)
+
+
+def test_dim_time_equals_sql(spark, scratch_dir):
+    """All 13 million minutes, compared inside DuckDB (EXCEPT ALL both ways)."""
+    source = data_dir() / "sf0.001"
+    jobs.dim_time_job(spark, str(source)).write.parquet(f"{scratch_dir}/dim_time")
+    con = duck(source)
+    con.execute(f"CREATE TABLE want AS {oracles.DIM_TIME_FACT_RANGE_SQL}")
+    con.execute(
+        "CREATE VIEW got AS SELECT timekey, year, month, day_of_month, hour, minute, hour_minute, "
+        f"full_datetime AT TIME ZONE 'UTC' AS full_datetime FROM read_parquet('{scratch_dir}/dim_time/*.parquet')"
+    )
+    assert con.execute("SELECT count(*) FROM (SELECT * FROM want EXCEPT ALL SELECT * FROM got)").fetchone()[0] == 0
+    assert con.execute("SELECT count(*) FROM (SELECT * FROM got EXCEPT ALL SELECT * FROM want)").fetchone()[0] == 0
+    assert con.execute("SELECT count(*) FROM got").fetchone()[0] > 0
