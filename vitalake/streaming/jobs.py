@@ -194,19 +194,28 @@ class StateStore:
             log.info("state version %d is committed; retried batch skipped", batch_id)
             return
         previous = self.read(batch_id - 1)
+        if previous is None and batch_id > 0:
+            # normally the previous batch committed b - 1; otherwise take the newest version before b
+            earlier = self.latest_version(below=batch_id)
+            previous = self.read(earlier) if earlier >= 0 else None
         merged = merge_state(previous, keyed_changes(batch, key, fields))
         data = f"{self.folder}/data/v{batch_id:012d}-{uuid.uuid4().hex[:12]}"
         merged.write.parquet(data)
         marker = self.spark.createDataFrame([(batch_id, data)], "batch_id long, path string")
         marker.coalesce(1).write.mode("append").parquet(self._marker(batch_id))
 
-    def latest_version(self) -> int:
-        """The newest committed version (-1 if none), from the marker listing."""
+    def latest_version(self, below: int | None = None) -> int:
+        """The newest committed version (-1 if none), optionally only versions below ``below``.
+
+        Found from the listing of the commit markers; no data is read.
+        """
         try:
             files = self.spark.read.parquet(f"{self.folder}/commits/v*").inputFiles()
         except AnalysisException:
             return -1
         versions = [int(p[1:]) for f in files for p in f.split("/") if p.startswith("v") and p[1:].isdigit()]
+        if below is not None:
+            versions = [v for v in versions if v < below]
         return max(versions) if versions else -1
 
 
