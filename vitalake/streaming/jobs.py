@@ -51,7 +51,8 @@ def message_stream(spark: SparkSession, path: str, max_files_per_trigger: int |
     """Delivered messages from a folder (or glob) of Parquet files, oldest first.
 
     On first start every file present is read; later files are picked up as
-    they arrive.
+    they arrive. ``max_files_per_trigger`` spreads a large backlog over
+    several micro-batches.
     """
     reader = spark.readStream.schema(MESSAGE_SCHEMA).format("parquet")
     if max_files_per_trigger:
@@ -59,18 +60,24 @@ def message_stream(spark: SparkSession, path: str, max_files_per_trigger: int |
     return reader.load(path)
 
 
-def kafka_stream(spark: SparkSession, servers: str, topic: str) -> DataFrame:
+def kafka_stream(
+    spark: SparkSession, servers: str, topic: str, max_offsets_per_trigger: int | None = None
+) -> DataFrame:
     """Messages of a Kafka topic from the earliest offset, with value as text.
 
-    Needs the Kafka connector on the classpath.
+    ``max_offsets_per_trigger`` spreads a large backlog over several
+    micro-batches (every message is still read). Needs the Kafka connector
+    on the classpath.
     """
-    raw = (
+    reader = (
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", servers)
         .option("subscribe", topic)
         .option("startingOffsets", "earliest")
-        .load()
     )
+    if max_offsets_per_trigger:
+        reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
+    raw = reader.load()
     return raw.select(
         "topic",
         "partition",
