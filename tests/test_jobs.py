@@ -106,19 +106,6 @@ def test_batch_refresh_counts_and_rerun(spark):
     assert csv.count() == sum(sql_rows(con, oracles.BLOOD_PRESSURE_REPORT_SQL).values())
 
 
-def test_dim_time_spans_fact_keys(spark):
-    source = data_dir() / "sf0.001"
-    dim = jobs.dim_time_job(spark, str(source))
-    stats = dim.agg(F.count("*").alias("n"), F.min("timekey").alias("lo"), F.max("timekey").alias("hi"),
-                    F.count_distinct("timekey").alias("keys")).first()
-    con = duck(source)
-    lo, hi = con.execute(f"WITH {oracles.STAR_CTES} SELECT min(timekey), max(timekey) FROM fact").fetchone()
-    assert (stats.lo, stats.hi) == (lo, hi) and stats.n == stats.keys
-    sample = dim.where(F.col("timekey") == lo).first()
-    assert sample.full_datetime.strftime("%Y%m%d%H%M") == str(lo // 100000)
-    assert sample.hour_minute == sample.full_datetime.strftime("%H:%M")
-
-
 def test_quantiles_within_rank_error(spark):
     source = data_dir() / "odd"
     bounds = [r.bound for r in jobs.split_column_quantiles_job(spark, str(source)).orderBy("k").collect()]
@@ -168,10 +155,16 @@ def test_report_order(spark):
 
 
 def test_dim_time_equals_sql(spark, scratch_dir):
-    """All 13 million minutes, compared inside DuckDB (EXCEPT ALL both ways)."""
+    """All 13 million minutes, compared inside DuckDB (EXCEPT ALL both ways), spanning the fact's keys."""
     source = data_dir() / "sf0.001"
-    jobs.dim_time_job(spark, str(source)).write.parquet(f"{scratch_dir}/dim_time")
+    dim = jobs.dim_time_job(spark, str(source))
+    dim.write.parquet(f"{scratch_dir}/dim_time")
     con = duck(source)
+    lo, hi = con.execute(f"WITH {oracles.STAR_CTES} SELECT min(timekey), max(timekey) FROM fact").fetchone()
+    stats = spark.read.parquet(f"{scratch_dir}/dim_time").agg(
+        F.count("*").alias("n"), F.min("timekey").alias("lo"), F.max("timekey").alias("hi"),
+        F.count_distinct("timekey").alias("keys")).first()
+    assert (stats.lo, stats.hi) == (lo, hi) and stats.n == stats.keys
     con.execute(f"CREATE TABLE want AS {oracles.DIM_TIME_FACT_RANGE_SQL}")
     con.execute(
         "CREATE VIEW got AS SELECT timekey, year, month, day_of_month, hour, minute, hour_minute, "

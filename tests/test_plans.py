@@ -88,15 +88,28 @@ def test_month_partitions_are_pruned(spark, scratch_dir):
 
 
 def test_report_prunes_stored_time_months(spark, scratch_dir):
-    from vitalake.plans import jobs
-
-    ws = jobs.Workspace(spark, str(data_dir() / "sf0.001"), scratch_dir)
-    gold = jobs.write_gold(ws, {t: ws.silver(t) for t in jobs.MODELLED_TABLES})
-    star = reports.Star(gold["fact_icu_vital_sign_event"], gold["dim_patient"], gold["dim_icu_stay"],
-                        gold["dim_event_type"], gold["dim_time"])
-    report = reports.blood_pressure_report(star)
-    derived = reports.blood_pressure_report(ws.star())
-    assert sorted(map(tuple, report.collect())) == sorted(map(tuple, derived.collect()))
+    from vitalake.operators.star import dim_time
+    from vitalake.sources.lake import Lake
+
+    # a made-up star with a stored, month-partitioned time dimension
+    lake = Lake(spark, scratch_dir)
+    lake.overwrite(dim_time(spark, 20150901000000000, 20151231235900000), "gold", "dim_time",
+                   partition_by=["year", "month"], sort_within=["timekey"], clustered=True)
+    fact = spark.createDataFrame(
+        [(1, 10, 220050, 20151113090500000, 110.0, "mmHg"), (1, 10, 220051, 20151113090500000, 60.0, "mmHg"),
+         (1, 10, 220052, None, 80.0, "mmHg"), (2, 20, 220050, 20151001000000000, 120.0, "mmHg")],
+        "subject_id long, stay_id long, itemid long, timekey long, value_of_measurements double, "
+        "unit_of_measurements string")
+    patients = spark.createDataFrame([(1, "F", 70), (2, "M", 60)], "subject_id long, gender string, age int")
+    stays = spark.createDataFrame([(10, "MICU", None, None), (20, "SICU", None, None)],
+                                  "stay_id long, ICU_room_name string, intime timestamp, outtime timestamp")
+    events = spark.createDataFrame([(220050, "systolic", -1.0, -1.0), (220051, "diastolic", -1.0, -1.0)],
+                                   "itemid long, vital_sign_type string, lownormalvalue double, highnormalvalue double")
+    stored = reports.Star(fact, patients, stays, events, lake.read("gold", "dim_time"))
+    derived = reports.Star(fact, patients, stays, events)
+    report = reports.blood_pressure_report(stored, subject=1, stay=10)
+    assert report.collect() == reports.blood_pressure_report(derived, subject=1, stay=10).collect()
+    assert [r.bp_type for r in report.collect()] == ["systolic", "diastolic"]
     # the month filter is planned on the time scan; it takes effect when the planner can broadcast the
     # filtered fact statically (table statistics) or may compute pruning values apart
     time_scans = [s for s in scan_details(plan_text(report)) if "full_datetime" in s]
