@@ -110,7 +110,7 @@ def test_report_prunes_stored_time_months(spark, scratch_dir):
     report = reports.blood_pressure_report(stored, subject=1, stay=10)
     assert report.collect() == reports.blood_pressure_report(derived, subject=1, stay=10).collect()
     assert [r.bp_type for r in report.collect()] == ["systolic", "diastolic"]
-    # the month filter is planned on the time scan; it takes effect when the planner can broadcast the
-    # filtered fact statically (table statistics) or may compute pruning values apart
+    # the month filter is planned on the time scan; Spark keeps it when the static plan broadcasts the
+    # filtered fact or when it may compute pruning values apart
     time_scans = [s for s in scan_details(plan_text(report)) if "full_datetime" in s]
     assert any("dynamicpruningexpression(year" in s for s in time_scans)

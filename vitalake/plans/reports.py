@@ -75,9 +75,8 @@ def with_time(rows: DataFrame, dim_time: DataFrame | None, key: str = "timekey")
     A stored dimension is joined on the key and also on the year and month
     the key names: both are partition columns of the stored dimension, so
     dynamic partition pruning can read only the months the filtered rows
-    touch (Spark applies it when the filtered side is broadcast by the static
-    plan, i.e. with table statistics, or when it may compute pruning values
-    separately).
+    touch (Spark keeps it when the static plan broadcasts the filtered side,
+    or when it may compute pruning values separately).
     """
     if dim_time is not None:
         year = floor_div(F.col(key), 10_000_000_000_000).cast("int")
