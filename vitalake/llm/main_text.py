@@ -90,7 +90,9 @@ def page_lines(html: str) -> list[str]:
                 skipping = ""
             if skipping or closing:
                 continue
-        if name not in _INLINE:
+        if name == "br":
+            parts.append(" ")
+        elif name not in _INLINE:
             end_line()
         if not closing and name not in _VOID and not match[3].endswith("/") and _never_main(name, match[3], in_main):
             end_line()

@@ -24,6 +24,8 @@ from vitalake.llm.staging import stage
 GROUP_PIECES = 100_000
 #: Other sequences that the local search tries for each one that it empties.
 NEIGHBOURS = 40
+#: Times that the local search goes through all sequences with room, at most.
+PASSES = 3
 _PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
@@ -106,8 +108,8 @@ def improve_bins(contents: list[list[int]], lengths: list[int], capacity: int) -
     """Empty the least filled bins into others, in place, while the sum of squared fills rises."""
     fill = {b: sum(lengths[i] for i in items) for b, items in enumerate(contents)}
     order = sorted((b for b, total in fill.items() if total < capacity), key=fill.get)
-    for source in order:
-        improved = True
+    for source in (source for _ in range(PASSES) for source in order):
+        improved = fill[source] < capacity
         while contents[source] and improved:
             improved = False
             others = [b for b in order if b != source and fill[source] <= fill[b] < capacity][:NEIGHBOURS]

@@ -121,5 +121,7 @@ def calibrated_threshold(scored: DataFrame) -> float | None:
     kept = 1 - F.coalesce(F.sum("good").over(below), F.lit(0)) / F.sum("good").over(everything)
     stopped = F.coalesce(F.sum("bad").over(below), F.lit(0)) / F.sum("bad").over(everything)
     both = (F.sum("good").over(everything) > 0) & (F.sum("bad").over(everything) > 0)
-    best = steps.select("at", F.when(both, F.try_add(kept, stopped)).alias("worth")).filter("worth IS NOT NULL").orderBy(F.desc("worth"), "at").first()
-    return None if best is None else float(best["at"]) - 0.005
+    # Halfway between the scores on both sides of the best cut.
+    cut = (F.col("at") + F.coalesce(F.lag("at").over(Window.orderBy("at")), "at")) / 2
+    best = steps.select(cut.alias("at"), F.when(both, F.try_add(kept, stopped)).alias("worth")).filter("worth IS NOT NULL").orderBy(F.desc("worth"), "at").first()
+    return None if best is None else float(best["at"])
