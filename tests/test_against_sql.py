@@ -14,6 +14,7 @@ from vitalake.plans import jobs
 from vitalake.plans.oracles import ORACLE_SQL
 
 JOBS = {
+    "lab_abnormal_flags": jobs.lab_abnormal_flags_job,
     "silver_patients": jobs.silver_patients_job,
     "silver_icustays": jobs.silver_icustays_job,
     "silver_d_items": jobs.silver_d_items_job,
@@ -22,16 +23,12 @@ JOBS = {
     "dim_patient": jobs.dim_patient_job,
     "dim_icu_stay": jobs.dim_icu_stay_job,
     "dim_event_type": jobs.dim_event_type_job,
-    "blood_pressure_report": jobs.blood_pressure_report_job,
-    "report_csv_export": jobs.report_csv_export_job,
-    "blood_pressure_all_stays": jobs.blood_pressure_all_stays_job,
     "vital_sign_report": jobs.vital_sign_report_job,
     "abnormal_readings_per_stay": jobs.abnormal_readings_per_stay_job,
     "duplicate_minute_keys": jobs.duplicate_minute_keys_job,
     "readings_per_item": jobs.readings_per_item_job,
     "vital_signs_hourly": jobs.vital_signs_hourly_job,
     "align_pressure_triplets": jobs.align_pressure_triplets_job,
-    "blood_pressure_report_aligned": jobs.blood_pressure_report_aligned_job,
     "column_null_profile": jobs.column_null_profile_job,
     "layer_row_reconciliation": jobs.layer_row_reconciliation_job,
     "preview_rows": jobs.preview_rows_job,

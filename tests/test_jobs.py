@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from tests.compare import duck, rows_of, spark_rows, sql_rows
 from tests.conftest import data_dir
-from vitalake.plans import jobs, oracles
+from vitalake.plans import jobs, oracles, reports
+from vitalake.sources.lake import read_csv_export
 from vitalake.sources.ingest import LINEAGE_COLUMNS
 
 FOLDERS = ["sf0.001", "odd"]
@@ -102,8 +103,9 @@ def test_batch_refresh_counts_and_rerun(spark):
         assert first[f"bronze.{table}"] == raw
     assert first["silver.chartevents"] == sum(sql_rows(con, oracles.SILVER_CHARTEVENTS_SQL).values())
     assert first["gold.dim_patient"] == sum(sql_rows(con, oracles.DIM_PATIENT_SQL).values())
-    csv = spark.read.option("header", True).csv(f"{ws.root}/exports/blood_pressure")
-    assert csv.count() == sum(sql_rows(con, oracles.BLOOD_PRESSURE_REPORT_SQL).values())
+    report = reports.blood_pressure_report(ws.star())
+    exported = read_csv_export(spark, f"{ws.root}/exports/blood_pressure", report.schema)
+    assert [tuple(r) for r in exported.collect()] == [tuple(r) for r in report.collect()]
 
 
 def test_quantiles_within_rank_error(spark):

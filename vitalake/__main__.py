@@ -1,6 +1,6 @@
 """Run one job from the command line.
 
-    python -m vitalake <job> <source_folder> [--output PATH] [--format parquet|csv] [--show N]
+    python -m vitalake <job> <source_folder> [--subject ID --stay ID] [--output PATH] [--format parquet|csv] [--show N]
     spark-submit vitalake/__main__.py <job> <source_folder> ...
 
 ``<job>`` is a job of :mod:`vitalake.plans.jobs` without its ``_job`` suffix,
@@ -26,6 +26,8 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="vitalake", description="Run one lakehouse job.")
     parser.add_argument("job", nargs="?", help="job name, e.g. blood_pressure_report")
     parser.add_argument("source", nargs="?", help="folder holding <table>.parquet raw tables")
+    parser.add_argument("--subject", type=int, help="patient of a one-stay report")
+    parser.add_argument("--stay", type=int, help="ICU stay of a one-stay report")
     parser.add_argument("--output", help="write the result here instead of printing it")
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv"])
     parser.add_argument("--show", type=int, default=20, help="rows to print when no output is given")
@@ -44,7 +46,8 @@ def main(argv: list[str] | None = None) -> int:
     from vitalake.plans import jobs
 
     spark = SparkSession.builder.appName(f"vitalake-{args.job}").getOrCreate()
-    result = getattr(jobs, f"{args.job}_job")(spark, args.source)
+    chosen = {name: value for name, value in (("subject", args.subject), ("stay", args.stay)) if value is not None}
+    result = getattr(jobs, f"{args.job}_job")(spark, args.source, **chosen)
     if args.output:
         writer = result.write.mode("overwrite")
         if args.format == "csv":

@@ -20,8 +20,6 @@ from pyspark.sql import functions as F
 AXIS_FROM = ("2100-07-25 00:00:00", "2220-07-26 16:00:00")
 AXIS_TO = ("2000-07-25 00:00:00", "2025-07-26 16:00:00")
 
-# Largest distance in seconds between two representable timestamps (years 1 to 9999), rounded up.
-MAX_OFFSET_SECONDS = 320_000_000_000
 
 # A minute key is yyyyMMddHHmm followed by five zeros.
 KEY_SCALE = 100_000
@@ -37,13 +35,8 @@ def _col(c: Column | str) -> Column:
 
 
 def floor_div(a: Column, b: int) -> Column:
-    """Integer floor of ``a / b`` for a long ``a`` and a positive constant ``b``.
-
-    ``a - pmod(a, b)`` is an exact multiple of ``b``; the quotient is rounded
-    rather than truncated so that a double just below the integer cannot lose one.
-    """
-    whole = a - F.pmod(a, F.lit(b))
-    return F.round(whole / F.lit(b)).cast("long")
+    """Integer floor of ``a / b`` for a whole-number column ``a`` and a positive constant ``b``, exact for any size."""
+    return F.call_function("div", a - F.pmod(a, F.lit(b)), F.lit(b))
 
 
 def rescale_time(c: Column | str, old: tuple[str, str] = AXIS_FROM, new: tuple[str, str] = AXIS_TO) -> Column:
@@ -54,10 +47,9 @@ def rescale_time(c: Column | str, old: tuple[str, str] = AXIS_FROM, new: tuple[s
     There is no clamping, so values outside ``old`` land outside ``new``; null
     stays null; the result never decreases as the input grows.
 
-    With the default windows the ratio reduces to 13699 / 65746 and the
-    product stays below 2**53 for every representable timestamp, so long
-    arithmetic with a floored quotient is exact. Windows whose reduced ratio
-    could overflow that bound are computed in exact decimals instead.
+    Everything is whole-number arithmetic: the distance from ``old_start`` is
+    split into full multiples of the reduced ratio's denominator and a rest,
+    and only the rest is multiplied before dividing.
     """
     old_start, old_end = (_epoch_seconds(t) for t in old)
     new_start, new_end = (_epoch_seconds(t) for t in new)
@@ -66,11 +58,10 @@ def rescale_time(c: Column | str, old: tuple[str, str] = AXIS_FROM, new: tuple[s
     den = (old_end - old_start) // common
     seconds = F.unix_seconds(_col(c).cast("timestamp"))
     offset = seconds - F.lit(old_start)
-    if num * MAX_OFFSET_SECONDS < 2**53:
-        shifted = floor_div(offset * F.lit(num), den)
-    else:
-        exact = offset.cast("decimal(38,0)") * F.lit(num).cast("decimal(38,0)") / F.lit(den).cast("decimal(38,0)")
-        shifted = F.floor(exact).cast("long")
+    rest = F.pmod(offset, F.lit(den))
+    if num * den >= 2**63:  # the product may not fit a long
+        rest = rest.cast("decimal(38,0)")
+    shifted = floor_div(offset, den) * F.lit(num) + floor_div(rest * F.lit(num), den)
     return F.timestamp_seconds(F.lit(new_start) + shifted)
 
 

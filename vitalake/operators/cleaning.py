@@ -97,7 +97,8 @@ class SilverRule:
         if not self.rescale_first:
             df = self._rescale(df)
         if self.defaults:
-            df = df.fillna(self.defaults)
+            kinds = dict(df.dtypes)
+            df = df.withColumns({name: F.coalesce(name, F.lit(value).cast(kinds[name])) for name, value in self.defaults.items()})
         if self.trimmed:
             df = trim_columns(df, list(self.trimmed))
         return df
@@ -152,7 +153,16 @@ CHARTEVENTS = SilverRule(
     rescaled=("charttime", "storetime"),
 )
 
-SILVER_RULES = {rule.table: rule for rule in (PATIENTS, ICUSTAYS, D_ITEMS, CHARTEVENTS)}
+# Outpatient results have no hadm_id, so it is not required.
+LABEVENTS = SilverRule(
+    table="labevents",
+    required=("subject_id", "itemid"),
+    dedup=True,
+    trimmed=("value", "valueuom"),
+    rescaled=("charttime", "storetime"),
+)
+
+SILVER_RULES = {rule.table: rule for rule in (PATIENTS, ICUSTAYS, D_ITEMS, CHARTEVENTS, LABEVENTS)}
 
 
 def silver_patients(patients: DataFrame) -> DataFrame:

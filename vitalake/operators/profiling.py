@@ -42,7 +42,7 @@ def split_column_profile(spark: SparkSession, df: DataFrame, column: str, n: int
     else:
         span = max(hi - lo, 1)
         offset = (F.col("v") - F.lit(lo)).cast("decimal(38,0)")
-        bucket = F.least(F.floor(offset * F.lit(n) / F.lit(span)).cast("int") + 1, F.lit(n))
+        bucket = F.least(F.call_function("div", offset * F.lit(n), F.lit(span)).cast("int") + 1, F.lit(n))
         counted = present.groupBy(bucket.alias("bucket")).agg(F.count(F.lit(1)).alias("row_count"))
     filled = every.join(counted, "bucket", "left").select(
         "bucket", F.coalesce("row_count", F.lit(0)).cast("long").alias("row_count")
@@ -56,7 +56,7 @@ def split_column_profile(spark: SparkSession, df: DataFrame, column: str, n: int
     def edge(steps):
         if lo is None:
             return F.lit(None).cast(out_type)
-        start = F.lit(lo) + F.floor(steps.cast("decimal(38,0)") * F.lit(hi - lo) / F.lit(n)).cast("long")
+        start = F.lit(lo) + F.call_function("div", steps.cast("decimal(38,0)") * F.lit(hi - lo), F.lit(n))
         return F.when(F.col("bucket").isNotNull(), to_value(start))
 
     def bound(v):

@@ -33,7 +33,7 @@ from vitalake.sources.ingest import (
     bronze_ingest,
     bronze_ingest_many,
 )
-from vitalake.sources.lake import Lake, export_csv
+from vitalake.sources.lake import Lake, export_csv, read_csv_export
 from vitalake.sources.raw import RawTables
 from vitalake.streaming import cdc
 from vitalake.streaming import jobs as stream_jobs
@@ -132,6 +132,17 @@ def silver_chartevents_job(spark: SparkSession, source_folder: str) -> DataFrame
     return _write_read(ws, ws.silver("chartevents"), "silver", "chartevents")
 
 
+def silver_labevents_job(spark: SparkSession, source_folder: str) -> DataFrame:
+    """Clean raw lab results into the silver labevents table."""
+    ws = Workspace(spark, source_folder)
+    return _write_read(ws, ws.silver("labevents"), "silver", "labevents")
+
+
+def lab_abnormal_flags_job(spark: SparkSession, source_folder: str) -> DataFrame:
+    """Per patient and lab item, results below, within and above their own reference range."""
+    return reports.lab_abnormal_flags(Workspace(spark, source_folder).silver("labevents"))
+
+
 def dedup_chartevents_job(spark: SparkSession, source_folder: str) -> DataFrame:
     """Silver chart events with exact raw repeats removed, at full size."""
     ws = Workspace(spark, source_folder)
@@ -266,13 +277,21 @@ def register_gold(ws: Workspace) -> None:
 # -- reports -----------------------------------------------------------------
 
 
-def blood_pressure_report_job(spark: SparkSession, source_folder: str) -> DataFrame:
+def _pressure_order(*columns: str) -> list:
+    """By the given columns, then systolic, diastolic and mean."""
+    kind = F.when(F.col("bp_type") == "systolic", 0).when(F.col("bp_type") == "diastolic", 1).otherwise(2)
+    return [*columns, kind]
+
+
+def blood_pressure_report_job(
+    spark: SparkSession, source_folder: str, subject: int = reports.REPORT_SUBJECT, stay: int = reports.REPORT_STAY
+) -> DataFrame:
     """The flagship stay report, exported as a CSV file with a header.
 
     Returns the exported file read back in line order with the report's
     types, so the report is computed once.
     """
-    return report_csv_export_job(spark, source_folder)
+    return report_csv_export_job(spark, source_folder, subject, stay)
 
 
 def blood_pressure_all_stays_job(spark: SparkSession, source_folder: str) -> DataFrame:
@@ -283,40 +302,34 @@ def blood_pressure_all_stays_job(spark: SparkSession, source_folder: str) -> Dat
     ws.lake.overwrite(ranged, "gold", "blood_pressure_all_stays", partition_by=["subject_range"],
                       sort_within=["stay_id", "full_datetime"])
     stored = ws.lake.read("gold", "blood_pressure_all_stays")
-    ordered = stored.orderBy("subject_id", "stay_id", "full_datetime", F.when(F.col("bp_type") == "systolic", 0)
-                             .when(F.col("bp_type") == "diastolic", 1).otherwise(2))
+    ordered = stored.orderBy(*_pressure_order("subject_id", "stay_id", "full_datetime"))
     return ordered.select(*reports.BP_COLUMNS)
 
 
-def report_csv_export_job(spark: SparkSession, source_folder: str) -> DataFrame:
+def report_csv_export_job(
+    spark: SparkSession, source_folder: str, subject: int = reports.REPORT_SUBJECT, stay: int = reports.REPORT_STAY
+) -> DataFrame:
     """Export the flagship report as CSV and read it back in line order."""
     ws = Workspace(spark, source_folder)
-    report = reports.blood_pressure_report(ws.star())
-    path = export_csv(report, f"{ws.root}/exports/blood_pressure")
+    report = reports.blood_pressure_report(ws.star(), subject=subject, stay=stay)
+    path = export_csv(report, f"{ws.root}/exports/blood_pressure", _pressure_order("full_datetime"))
     return read_csv_export(spark, path, report.schema)
 
 
-def read_csv_export(spark: SparkSession, path: str, schema) -> DataFrame:
-    """A CSV export read back exactly: header skipped, text unpadded as written, typed by ``schema``."""
-    return (
-        spark.read.schema(schema)
-        .options(header="true", timestampFormat="yyyy-MM-dd HH:mm:ss")
-        .option("ignoreLeadingWhiteSpace", "false")
-        .option("ignoreTrailingWhiteSpace", "false")
-        .csv(path)
-    )
-
-
-def stay_readings_job(spark: SparkSession, source_folder: str) -> DataFrame:
+def stay_readings_job(
+    spark: SparkSession, source_folder: str, subject: int = reports.REPORT_SUBJECT, stay: int = reports.REPORT_STAY
+) -> DataFrame:
     """One stay's pressure readings from the fact with each item's name."""
     ws = Workspace(spark, source_folder)
-    return reports.stay_readings(ws.fact(), ws.dims()[2])
+    return reports.stay_readings(ws.fact(), ws.dims()[2], subject=subject, stay=stay)
 
 
-def vital_sign_report_job(spark: SparkSession, source_folder: str) -> DataFrame:
+def vital_sign_report_job(
+    spark: SparkSession, source_folder: str, subject: int = reports.REPORT_SUBJECT, stay: int = reports.REPORT_STAY
+) -> DataFrame:
     """All five vital signs of the report stay with ranges and flags."""
     ws = Workspace(spark, source_folder)
-    return reports.vital_sign_report(ws.star())
+    return reports.vital_sign_report(ws.star(), subject=subject, stay=stay)
 
 
 def align_pressure_triplets_job(spark: SparkSession, source_folder: str) -> DataFrame:
@@ -326,10 +339,12 @@ def align_pressure_triplets_job(spark: SparkSession, source_folder: str) -> Data
     return aligned.select("subject_id", "stay_id", "itemid", "timekey", "value_of_measurements", "time_group", "aligned")
 
 
-def blood_pressure_report_aligned_job(spark: SparkSession, source_folder: str) -> DataFrame:
+def blood_pressure_report_aligned_job(
+    spark: SparkSession, source_folder: str, subject: int = reports.REPORT_SUBJECT, stay: int = reports.REPORT_STAY
+) -> DataFrame:
     """The flagship report with readings moved to their triplet's minute."""
     ws = Workspace(spark, source_folder)
-    return reports.blood_pressure_report_aligned(ws.star())
+    return reports.blood_pressure_report_aligned(ws.star(), subject=subject, stay=stay)
 
 
 def abnormal_readings_per_stay_job(spark: SparkSession, source_folder: str) -> DataFrame:
@@ -445,7 +460,7 @@ def lakehouse_batch_refresh(ws: Workspace) -> DataFrame:
         ws.spark.table("dim_event_type"),
         ws.spark.table("dim_time"),
     )
-    export_csv(reports.blood_pressure_report(star), f"{ws.root}/exports/blood_pressure")
+    export_csv(reports.blood_pressure_report(star), f"{ws.root}/exports/blood_pressure", _pressure_order("full_datetime"))
     written = [(f"bronze.{t}", ws.lake.read("bronze", t)) for t in MODELLED_TABLES]
     written += [(f"silver.{t}", ws.lake.read("silver", t)) for t in MODELLED_TABLES]
     written += [(f"gold.{t}", gold[t]) for t in GOLD_TABLES]
@@ -466,8 +481,8 @@ def cdc_flatten_stream_job(spark: SparkSession, source_folder: str) -> DataFrame
     sink, checkpoint = f"{ws.root}/bronze/d_items_changes", f"{ws.root}/checkpoints/d_items_changes"
     query = stream_jobs.flatten_to_bronze(ws.message_stream(), sink, checkpoint, trigger=stream_jobs.Trigger(available_now=True))
     query.awaitTermination()
-    log.info("delete messages counted apart: %d", stream_jobs.deletes_seen(query))
-    return spark.read.parquet(sink)
+    log.info("delete messages counted apart: %d", stream_jobs.deletes_seen(spark, sink))
+    return stream_jobs.flat_changes(spark, sink)
 
 
 def cdc_after_image_stream_job(spark: SparkSession, source_folder: str) -> DataFrame:

@@ -146,31 +146,6 @@ FROM minutes"""
 
 # -- reports ---------------------------------------------------------------------
 
-
-def _bp_select(fact: str, key: str) -> str:
-    full = _minute(f"f.{key}")
-    return f"""
-SELECT dp.subject_id, dp.age, dp.gender, {full} AS full_datetime,
-       CAST(day({full}) AS INTEGER) AS day_of_month, strftime({full}, '%H:%M') AS hour_minute,
-       CAST(hour({full}) AS INTEGER) AS hour, CAST(minute({full}) AS INTEGER) AS minute, f.stay_id,
-       CASE f.itemid WHEN 220050 THEN 'systolic' WHEN 220051 THEN 'diastolic' WHEN 220052 THEN 'mean' END AS bp_type,
-       f.value_of_measurements AS bp_value, f.unit_of_measurements AS unit
-FROM {fact} f
-JOIN dim_patient dp ON f.subject_id = dp.subject_id
-JOIN dim_icu_stay di ON f.stay_id = di.stay_id
-JOIN dim_event_type de ON f.itemid = de.itemid
-WHERE f.{key} IS NOT NULL AND f.itemid IN {PRESSURES}"""
-
-
-BLOOD_PRESSURE_REPORT_SQL = (
-    f"WITH {STAR_CTES}"
-    + _bp_select("fact", "timekey")
-    + f" AND f.subject_id = {SUBJECT} AND f.stay_id = {STAY}\nORDER BY full_datetime, f.itemid"
-)
-BLOOD_PRESSURE_ALL_STAYS_SQL = (
-    f"WITH {STAR_CTES}" + _bp_select("fact", "timekey") + "\nORDER BY subject_id, stay_id, full_datetime, f.itemid"
-)
-
 FLAG = """CASE WHEN value IS NULL THEN 'unknown'
             WHEN low_normal IS NOT NULL AND value < low_normal THEN 'low'
             WHEN high_normal IS NOT NULL AND value > high_normal THEN 'high'
@@ -239,11 +214,15 @@ aligned_rows AS (
 ALIGN_PRESSURE_TRIPLETS_SQL = f"""WITH {STAR_CTES},{STAY_TRIPLETS_CTE}
 SELECT subject_id, stay_id, itemid, timekey, value_of_measurements, time_group, aligned FROM aligned_rows"""
 
-BLOOD_PRESSURE_REPORT_ALIGNED_SQL = (
-    f"WITH {STAR_CTES},{STAY_TRIPLETS_CTE}"
-    + _bp_select("aligned_rows", "time_group")
-    + f" AND f.subject_id = {SUBJECT} AND f.stay_id = {STAY}\nORDER BY full_datetime, f.itemid"
-)
+# Judges each lab result by its own row's range, on whole rows kept once.
+LAB_ABNORMAL_FLAGS_SQL = """
+SELECT subject_id, itemid, count(*) AS readings,
+       count(*) FILTER (valuenum < ref_range_lower) AS low,
+       count(*) FILTER (valuenum BETWEEN ref_range_lower AND ref_range_upper) AS normal,
+       count(*) FILTER (valuenum > ref_range_upper AND NOT coalesce(valuenum < ref_range_lower, false)) AS high,
+       readings - low - normal - high AS unknown
+FROM (SELECT DISTINCT * FROM labevents) WHERE subject_id IS NOT NULL AND itemid IS NOT NULL
+GROUP BY subject_id, itemid"""
 
 VITAL_SIGNS_HOURLY_SQL = f"""WITH {STAR_CTES}
 SELECT stay_id, itemid, date_trunc('hour', {_minute('timekey')}) AS hour_start, count(*) AS readings,
@@ -454,6 +433,7 @@ CDC_SILVER_D_ITEMS_SQL = (
 
 
 ORACLE_SQL: dict[str, str] = {
+    "lab_abnormal_flags": LAB_ABNORMAL_FLAGS_SQL,
     "silver_patients": SILVER_PATIENTS_SQL,
     "silver_icustays": SILVER_ICUSTAYS_SQL,
     "silver_d_items": SILVER_D_ITEMS_SQL,
@@ -463,16 +443,12 @@ ORACLE_SQL: dict[str, str] = {
     "dim_icu_stay": DIM_ICU_STAY_SQL,
     "dim_event_type": DIM_EVENT_TYPE_SQL,
     "dim_time_fact_range": DIM_TIME_FACT_RANGE_SQL,
-    "blood_pressure_report": BLOOD_PRESSURE_REPORT_SQL,
-    "report_csv_export": BLOOD_PRESSURE_REPORT_SQL,
-    "blood_pressure_all_stays": BLOOD_PRESSURE_ALL_STAYS_SQL,
     "vital_sign_report": VITAL_SIGN_REPORT_SQL,
     "abnormal_readings_per_stay": ABNORMAL_READINGS_PER_STAY_SQL,
     "duplicate_minute_keys": DUPLICATE_MINUTE_KEYS_SQL,
     "readings_per_item": READINGS_PER_ITEM_SQL,
     "vital_signs_hourly": VITAL_SIGNS_HOURLY_SQL,
     "align_pressure_triplets": ALIGN_PRESSURE_TRIPLETS_SQL,
-    "blood_pressure_report_aligned": BLOOD_PRESSURE_REPORT_ALIGNED_SQL,
     "column_null_profile": COLUMN_NULL_PROFILE_SQL,
     "layer_row_reconciliation": LAYER_ROW_RECONCILIATION_SQL,
     "preview_rows": PREVIEW_ROWS_SQL,

@@ -329,3 +329,21 @@ __all__ = [
     "vital_sign_report",
     "vital_signs_hourly",
 ]
+
+
+def lab_abnormal_flags(labevents: DataFrame) -> DataFrame:
+    """Count silver lab results per patient and item, judged by the range of their own row.
+
+    A value beyond a known bound is low or high, one within two known bounds is
+    normal, anything else is unknown. A value equal to a bound is within it.
+    """
+    value, lower, upper = F.col("valuenum"), F.col("ref_range_lower"), F.col("ref_range_upper")
+    verdict = (
+        F.when(value.isNull(), "unknown")
+        .when(value < lower, "low")
+        .when(value > upper, "high")
+        .when(lower.isNotNull() & upper.isNotNull(), "normal")
+        .otherwise("unknown")
+    )
+    counts = [F.count_if(F.col("verdict") == name).alias(name) for name in ("low", "normal", "high", "unknown")]
+    return labevents.withColumn("verdict", verdict).groupBy("subject_id", "itemid").agg(F.count("*").alias("readings"), *counts)

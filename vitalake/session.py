@@ -26,14 +26,18 @@ def shared_folder(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
     Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
-    Only when neither is set, as in a local test session, a fresh folder is
-    made and set as the checkpoint folder.
+    Only when neither is set and the session is local, a fresh folder is made
+    and set as the checkpoint folder; on a cluster that is an error, as each
+    executor would write to its own disk.
     """
     folder = spark.conf.get(CHECKPOINT_CONF, None)
     context = _context(spark)
     if not folder and context is not None:
         folder = context.getCheckpointDir()
     if not folder:
+        master = spark.conf.get("spark.master", "local")
+        if not master.startswith("local") or master.startswith("local-cluster"):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="vitalake-")
         if context is not None:
             context.setCheckpointDir(folder)

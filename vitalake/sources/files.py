@@ -10,8 +10,8 @@ from pyspark.sql import types as T
 
 log = logging.getLogger(__name__)
 
-# CSV text is read exactly: no trimming, empty unquoted fields are null.
-_EXACT_TEXT = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+# CSV text is read exactly: no trimming, a quote inside quoted text is doubled, empty unquoted fields are null.
+_EXACT_TEXT = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "escape": '"'}
 
 
 def csv_files(spark: SparkSession, folder: str) -> list[str]:

@@ -1,23 +1,37 @@
 """The layered lake: bronze, silver and gold tables as Parquet folders.
 
-A :class:`Lake` is rooted in one folder; each table lives at
-``<root>/<layer>/<name>``. Writes replace a table in full (a rerun never adds
-rows). Tables can also be registered in the session catalog under a name so
+A :class:`Lake` is rooted in one folder; the versions of a table lie below
+``<root>/<layer>/<name>``. A write replaces a table in full (a rerun never adds
+rows): it makes a new version, which readers see only once it is complete, so a
+failed write leaves the earlier rows as they were. Earlier versions are kept;
+removing them is left to whoever looks after the storage. Tables can also be registered in the session catalog under a name so
 that SQL and reports read them by name without copying data.
 """
 
 from __future__ import annotations
 
+import json
 import logging
 import time
+import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 log = logging.getLogger(__name__)
 
 LAYERS = ("bronze", "silver", "gold")
+_VERSION = "written_ns long, path string, schema string"
+# Standard CSV quoting; text may hold line breaks. The null marker cannot occur in text, so an empty field stays null and "" stays empty.
+CSV_OPTIONS = {
+    "header": "true",
+    "escape": '"',
+    "timestampFormat": "yyyy-MM-dd HH:mm:ss",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 
 
 @dataclass
@@ -30,7 +44,7 @@ class WriteResult:
 
 
 class Lake:
-    """Parquet tables under ``root/<layer>/<name>``."""
+    """Versioned Parquet tables under ``root/<layer>/<name>``."""
 
     def __init__(self, spark: SparkSession, root: str, file_format: str = "parquet"):
         self.spark = spark
@@ -38,7 +52,15 @@ class Lake:
         self.format = file_format
 
     def path(self, layer: str, name: str) -> str:
-        return f"{self.root}/{layer}/{name}"
+        """The data folder of the table's newest complete version."""
+        return self._newest(layer, name)["path"]
+
+    def _versions(self, layer: str, name: str) -> str:
+        return f"{self.root}/{layer}/{name}/versions"
+
+    def _newest(self, layer: str, name: str) -> Row:
+        versions = self.spark.read.schema(_VERSION).parquet(self._versions(layer, name))
+        return versions.orderBy(F.desc("written_ns")).first()
 
     def overwrite(
         self,
@@ -61,16 +83,18 @@ class Lake:
         * otherwise each task writes its own rows per partition value, with no
           shuffle (right for few distinct values, such as a table name).
         """
-        path = self.path(layer, name)
+        path = f"{self.root}/{layer}/{name}/data-{uuid.uuid4().hex}"
         writer_df = df
         if partition_by and not clustered and sort_within:
             writer_df = df.repartitionByRange(*partition_by, *sort_within)
         if partition_by and sort_within:
             writer_df = writer_df.sortWithinPartitions(*partition_by, *sort_within)
-        writer = writer_df.write.format(self.format).mode("overwrite")
+        writer = writer_df.write.format(self.format)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.save(path)
+        version = self.spark.createDataFrame([(time.time_ns(), path, df.schema.json())], _VERSION)
+        version.coalesce(1).write.mode("append").parquet(self._versions(layer, name))
         return path
 
     def overwrite_counted(self, df: DataFrame, layer: str, name: str, **layout) -> WriteResult:
@@ -87,7 +111,10 @@ class Lake:
         return WriteResult(path, records, seconds)
 
     def read(self, layer: str, name: str) -> DataFrame:
-        return self.spark.read.format(self.format).load(self.path(layer, name))
+        """The newest complete version, with the columns it was written with even if it has no rows."""
+        newest = self._newest(layer, name)
+        schema = T.StructType.fromJson(json.loads(newest["schema"]))
+        return self.spark.read.format(self.format).schema(schema).load(newest["path"]).select(*schema.names)
 
     def register(self, qualified_name: str, layer: str, table: str) -> None:
         """Serve an existing table folder under ``qualified_name``, without copying data.
@@ -108,26 +135,23 @@ def _is_partitioned(spark: SparkSession, name: str) -> bool:
     return any(column.isPartition for column in spark.catalog.listColumns(name))
 
 
-def export_csv(df: DataFrame, path: str, single_file: bool = True) -> str:
-    """Write an ordered result as CSV with a header line.
+def export_csv(df: DataFrame, path: str, order: list[Column | str], single_file: bool = True) -> str:
+    """Write a result as CSV with a header line, its rows in ``order``.
 
-    Nulls are empty fields, text holding commas or quotes is quoted, times
-    are ``yyyy-MM-dd HH:mm:ss``. The rows keep ``df``'s order:
-
-    * ``single_file`` (the default, for reports sized for a person or a
-      dashboard): the sorted partitions are concatenated in order by
-      ``coalesce(1)`` (no reshuffle) into one file, written by one task;
-    * otherwise every sorted range partition is written by its own task,
-      and the part files in name order hold the rows in order - the choice
-      for exports too large for one task.
+    Nulls are empty fields and empty text is ``""``; text with commas, quotes
+    or line breaks is quoted and quotes in it are doubled; times are
+    ``yyyy-MM-dd HH:mm:ss``. With ``single_file`` (for reports sized for a
+    person or a dashboard) one task writes and sorts everything. Otherwise the
+    part files, in order of their names, hold the rows in order.
     """
-    out = df.coalesce(1) if single_file else df
-    (
-        out.write.mode("overwrite")
-        .option("header", True)
-        .option("timestampFormat", "yyyy-MM-dd HH:mm:ss")
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .csv(path)
-    )
+    placed = df.repartition(1) if single_file else df.repartitionByRange(*order)
+    placed.sortWithinPartitions(*order).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
     return path
+
+
+def read_csv_export(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The rows of :func:`export_csv` as they were written, typed by ``schema``.
+
+    Line breaks inside text need each file to be read by one task.
+    """
+    return spark.read.schema(schema).options(**CSV_OPTIONS, multiLine="true", nullValue="\u0001").csv(path)

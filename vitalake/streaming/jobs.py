@@ -11,12 +11,12 @@ rows; the default triggers match the periods the jobs were designed for.
 
 from __future__ import annotations
 
-import logging
 import uuid
 from dataclasses import dataclass
+from zlib import crc32
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -33,8 +33,6 @@ from vitalake.streaming.cdc import (
     visible_state,
 )
 
-log = logging.getLogger(__name__)
-
 MESSAGE_SCHEMA = T.StructType(
     [
         T.StructField("topic", T.StringType()),
@@ -101,9 +99,6 @@ class Trigger:
         return writer.trigger(processingTime=f"{self.seconds} seconds")
 
 
-DELETES_METRIC = "cdc_deletes"
-
-
 def flatten_to_bronze(
     messages: DataFrame,
     sink: str,
@@ -114,32 +109,35 @@ def flatten_to_bronze(
 ) -> StreamingQuery:
     """Append flat typed change rows of one topic to a Parquet folder.
 
-    Deletes are counted (the ``cdc_deletes`` observed metric of each
-    micro-batch) and written nowhere; every other change with an after image
-    becomes one row. Files hold at most ``max_rows_per_file`` rows.
+    Deletes are counted and written nowhere; every other change with an after
+    image becomes one row. Each micro-batch has a folder of its own for its
+    rows and one for its number of deletes, named for the checkpoint and the
+    batch: a retried batch replaces its own, and nothing else.
     """
-    parsed = parse_envelopes(messages.where(F.col("topic") == topic))
-    observed = parsed.observe(DELETES_METRIC, F.count_if(is_delete()).alias("deletes"))
-    rows = flatten_parsed(observed)
-    writer = (
-        rows.writeStream.format("parquet")
-        .option("path", sink)
-        .option("checkpointLocation", checkpoint)
-        .option("maxRecordsPerFile", str(max_rows_per_file))
-        .outputMode("append")
-    )
+    source = f"{crc32(checkpoint.encode()):08x}"
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        counted = Observation()
+        parsed = parse_envelopes(batch).observe(counted, F.count_if(is_delete()).alias("deletes"))
+        folder = f"batch={source}-{batch_id:012d}"
+        rows = flatten_parsed(parsed).write.option("maxRecordsPerFile", str(max_rows_per_file))
+        rows.mode("overwrite").parquet(f"{sink}/rows/{folder}")
+        deletes = batch.sparkSession.createDataFrame([(int(counted.get["deletes"]),)], "deletes long")
+        deletes.coalesce(1).write.mode("overwrite").parquet(f"{sink}/deletes/{folder}")
+
+    selected = messages.where(F.col("topic") == topic)
+    writer = selected.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write_batch)
     return trigger.apply(writer).start()
 
 
-def deletes_seen(query: StreamingQuery) -> int:
-    """Delete messages counted across the query's recent micro-batches."""
-    total = 0
-    for progress in query.recentProgress:
-        metrics = (progress.get("observedMetrics") or {}) if isinstance(progress, dict) else {}
-        row = metrics.get(DELETES_METRIC)
-        if row is not None:
-            total += int(row["deletes"] if not isinstance(row, dict) else row.get("deletes", 0))
-    return total
+def flat_changes(spark: SparkSession, sink: str) -> DataFrame:
+    """All rows that :func:`flatten_to_bronze` wrote."""
+    return spark.read.parquet(f"{sink}/rows").drop("batch")
+
+
+def deletes_seen(spark: SparkSession, sink: str) -> int:
+    """Delete messages of all micro-batches so far, restarts included."""
+    return spark.read.parquet(f"{sink}/deletes").agg(F.sum("deletes")).first()[0]
 
 
 def after_image_to_table(
@@ -164,66 +162,46 @@ def after_image_to_table(
 
 
 class StateStore:
-    """Versioned state of a keyed table: one version per micro-batch.
-
-    Batch ``b`` reads version ``b - 1``, merges its changes into a new data
-    folder (unique per attempt) and then commits by writing a one-row marker
-    ``commits/v<b>`` naming that folder. A retried batch finds its marker and
-    changes nothing; an attempt that died before committing leaves only an
-    unreferenced folder, which readers never see. Removed keys stay in the
-    state as markers, so an older change arriving later cannot revive them.
-    Nothing is ever deleted.
+    """Versioned state of a keyed table.
+
+    Every batch is merged into the newest version and makes the next one: a new
+    data folder (unique per attempt), then a one-row marker ``commits/v<n>``
+    naming it. Merging is repeatable: the latest change of a key wins whatever
+    the order, so a retried batch, or a whole log read again under a new
+    checkpoint, ends in the same state. An attempt that died before its marker
+    leaves a folder that readers never see. Removed keys stay in the state as
+    markers, so an older change arriving later cannot revive them.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder.rstrip("/")
 
-    def _marker(self, batch_id: int) -> str:
-        return f"{self.folder}/commits/v{batch_id:012d}"
-
-    def committed_path(self, batch_id: int) -> str | None:
-        """The data folder of a committed version, or None."""
-        if batch_id < 0:
-            return None
-        try:
-            row = self.spark.read.parquet(self._marker(batch_id)).first()
-        except AnalysisException:
+    def read(self, version: int) -> DataFrame | None:
+        """The state of a committed version; None if there is none."""
+        if version < 0:
             return None
-        return row["path"] if row else None
-
-    def read(self, batch_id: int) -> DataFrame | None:
-        path = self.committed_path(batch_id)
-        return self.spark.read.parquet(path) if path else None
-
-    def apply(self, batch: DataFrame, batch_id: int, key: str, fields) -> None:
-        if self.committed_path(batch_id) is not None:
-            log.info("state version %d is committed; retried batch skipped", batch_id)
-            return
-        previous = self.read(batch_id - 1)
-        if previous is None and batch_id > 0:
-            # normally the previous batch committed b - 1; otherwise take the newest version before b
-            earlier = self.latest_version(below=batch_id)
-            previous = self.read(earlier) if earlier >= 0 else None
-        merged = merge_state(previous, keyed_changes(batch, key, fields))
-        data = f"{self.folder}/data/v{batch_id:012d}-{uuid.uuid4().hex[:12]}"
-        merged.write.parquet(data)
-        marker = self.spark.createDataFrame([(batch_id, data)], "batch_id long, path string")
-        marker.coalesce(1).write.mode("append").parquet(self._marker(batch_id))
+        marker = self.spark.read.parquet(self._marker(version)).first()
+        return self.spark.read.parquet(marker["path"])
 
-    def latest_version(self, below: int | None = None) -> int:
-        """The newest committed version (-1 if none), optionally only versions below ``below``.
+    def _marker(self, version: int) -> str:
+        return f"{self.folder}/commits/v{version:012d}"
+
+    def apply(self, batch: DataFrame, key: str, fields) -> None:
+        newest = self.latest_version()
+        merged = merge_state(self.read(newest), keyed_changes(batch, key, fields))
+        data = f"{self.folder}/data/v{newest + 1:012d}-{uuid.uuid4().hex[:12]}"
+        merged.write.parquet(data)
+        marker = self.spark.createDataFrame([(data,)], "path string")
+        marker.coalesce(1).write.parquet(self._marker(newest + 1))
 
-        Found from the listing of the commit markers; no data is read.
-        """
+    def latest_version(self) -> int:
+        """The newest committed version (-1 if none), from the listing of the markers; no data is read."""
         try:
             files = self.spark.read.parquet(f"{self.folder}/commits/v*").inputFiles()
         except AnalysisException:
             return -1
-        versions = [int(p[1:]) for f in files for p in f.split("/") if p.startswith("v") and p[1:].isdigit()]
-        if below is not None:
-            versions = [v for v in versions if v < below]
-        return max(versions) if versions else -1
+        return max((int(p[1:]) for f in files for p in f.split("/") if p.startswith("v") and p[1:].isdigit()), default=-1)
 
 
 def current_state_stream(
@@ -240,16 +218,16 @@ def current_state_stream(
     store = StateStore(spark, state_folder)
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        store.apply(batch, batch_id, key, fields)
+        store.apply(batch, key, fields)
 
     selected = messages.where(F.col("topic") == topic)
     writer = selected.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge_batch)
     return trigger.apply(writer).start()
 
 
-def latest_state(spark: SparkSession, state_folder: str, last_batch: int, fields=D_ITEMS_FIELDS) -> DataFrame:
-    """The visible rows of the state after batch ``last_batch``."""
-    state = StateStore(spark, state_folder).read(last_batch)
+def latest_state(spark: SparkSession, state_folder: str, version: int, fields=D_ITEMS_FIELDS) -> DataFrame:
+    """The visible rows of the state in version ``version``."""
+    state = StateStore(spark, state_folder).read(version)
     if state is None:
         schema = ", ".join(f"{name} {kind}" for name, kind in fields) + ", ts_ms bigint"
         return spark.createDataFrame([], schema)
@@ -268,6 +246,7 @@ __all__ = [
     "after_image_to_table",
     "current_state_stream",
     "deletes_seen",
+    "flat_changes",
     "flatten_to_bronze",
     "is_delete",
     "kafka_stream",
