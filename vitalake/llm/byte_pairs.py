@@ -3,22 +3,19 @@
 from __future__ import annotations
 
 import os
-import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from vitalake.llm.words import text_slices
+from vitalake.llm.words import text_slices, word_codes
 
-#: A space that touches other white space; only a space between two other characters surely starts a token.
-_TOUCHING = re.compile(r" \s|\s ")
-_LONE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 #: How a byte-level vocabulary writes a space.
 _SPACE = "Ġ"
 #: Words whose ids a worker remembers; a full memory starts anew.
-_REMEMBERED = 700_000
+_REMEMBERED = 1_000_000
 
 
 def default_tokenizer_file() -> str:
@@ -30,9 +27,9 @@ class ByteLevelEncoder:
     """Encodes texts with a byte-level BPE file, looking up words that it has met before.
 
     A byte-level tokenizer always cuts before a space that stands between two
-    other characters, so each part of a text between such spaces has the same
-    ids wherever it stands. Special tokens written out in a text are ordinary
-    text.
+    other characters, so a word has the same ids after any space. Texts where a
+    space touches other white space are encoded whole. Special tokens written
+    out in a text are ordinary text.
     """
 
     def __init__(self, path: str):
@@ -46,35 +43,49 @@ class ByteLevelEncoder:
         self._after_space = np.zeros(max(vocabulary.values()) + 1, bool)
         self._after_space[[i for token, i in vocabulary.items() if token[0] == _SPACE]] = True
 
-    def encode(self, texts: Iterable[str]) -> list[bytes]:
-        """The ids of each text as little-endian unsigned 32-bit integers."""
-        parts = [_LONE_SPACE.split(text) if _TOUCHING.search(text) else text.split(" ") for text in texts]
-        heads = self._ids([words[0] for words in parts])
-        for words in parts:
-            words[0] = ""
-        distinct = set().union(*parts)
-        missing = distinct.difference(self._known)
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """The ids of each text (none of them null) as little-endian unsigned 32-bit integers."""
+        lists = pc.split_pattern(texts, " ")
+        counts = pc.list_value_length(lists).to_numpy(zero_copy_only=False)
+        starts = np.cumsum(counts) - counts
+        codes, distinct = word_codes(lists.flatten())
+        codes = codes.copy()
+        trimmed = pc.utf8_trim_whitespace(distinct)
+        odd = pc.or_(pc.not_equal(trimmed, distinct), pc.equal(distinct, "")).to_numpy(zero_copy_only=False)
+        whole = np.logical_or.reduceat(odd[codes], starts) if len(codes) else np.zeros(0, bool)
+        words = self._after_spaces(["" if skip else word for word, skip in zip(distinct.to_pylist(), odd, strict=True)])
+        # A text's first word follows no space and has ids of its own.
+        heads, codes[starts] = np.unique(codes[starts], return_inverse=True)
+        codes[starts] += len(words)
+        words += [ids.tobytes() for ids in self._ids(distinct.take(pa.array(heads)).to_pylist())]
+
+        lengths = np.fromiter(map(len, words), np.int64, len(words)) // 4
+        offsets, ids = np.cumsum(lengths) - lengths, np.frombuffer(b"".join(words), "<u4")
+        runs = lengths[codes]
+        ends = np.cumsum(runs)
+        data = ids[np.repeat(offsets[codes] - ends + runs, runs) + np.arange(runs.sum())].tobytes()
+        edges = [0, *(4 * ends[starts + counts - 1]).tolist()]
+        encoded = [data[begin:end] for begin, end in zip(edges, edges[1:], strict=False)]
+        for i in np.flatnonzero(whole).tolist():
+            encoded[i] = self._ids([texts[i].as_py()])[0].tobytes()
+        return encoded
+
+    def _after_spaces(self, words: list[str]) -> list[bytes]:
+        """Ids of words that follow a space; none for an empty word."""
+        missing = [word for word in words if word not in self._known]
         if len(self._known) + len(missing) > _REMEMBERED:
             self._known.clear()
-            missing = distinct
-        self._known.update(self._encode_words(missing))
-        known = self._known.__getitem__
-        return [head.tobytes() + b"".join(map(known, words[1:])) for head, words in zip(heads, parts, strict=True)]
-
-    def _encode_words(self, words: set[str]) -> Iterator[tuple[str, bytes]]:
-        """Ids of words that follow a space, many words at a time: only the first token of each begins with a space."""
-        joined, alone = [], []
-        for word in words:
-            (alone if not word or " " in word or word[0].isspace() or word[-1].isspace() else joined).append(word)
-        for word, ids in zip(alone, self._ids([f" {word}" for word in alone]), strict=True):
-            yield word, ids.tobytes()
-        for start in range(0, len(joined), 500):
-            part = joined[start : start + 500]
+            missing = words
+        missing = [word for word in missing if word]
+        for start in range(0, len(missing), 500):
+            part = missing[start : start + 500]
             (ids,) = self._ids([f" {' '.join(part)}"])
+            # Only the first token of each word begins with a space.
             edges = [*(4 * np.flatnonzero(self._after_space[ids])).tolist(), 4 * len(ids)]
             data = ids.tobytes()
-            for word, begin, end in zip(part, edges[:-1], edges[1:], strict=True):
-                yield word, data[begin:end]
+            self._known.update(zip(part, (data[begin:end] for begin, end in zip(edges, edges[1:], strict=False)), strict=True))
+        self._known[""] = b""
+        return list(map(self._known.__getitem__, words))
 
     def _ids(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(found.ids, "<u4") for found in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -90,5 +101,5 @@ def encoded_documents(texts: pa.Array, path: str, end_id: int) -> Iterator[bytes
     """Ids of each text with ``end_id`` appended; a null text has the end id alone."""
     end = np.array([end_id], "<u4").tobytes()
     for _, _, part in text_slices(texts, 4 << 20):
-        for ids in encoder(path).encode(text or "" for text in part.to_pylist()):
+        for ids in encoder(path).encode(pc.fill_null(part, "")):
             yield ids + end
