@@ -15,7 +15,7 @@ from vitalake.llm.words import text_slices, word_codes
 #: How a byte-level vocabulary writes a space.
 _SPACE = "Ġ"
 #: Words whose ids a worker remembers; a full memory starts anew.
-_REMEMBERED = 1_000_000
+_REMEMBERED = 600_000
 
 
 def default_tokenizer_file() -> str:
@@ -100,6 +100,6 @@ def encoder(path: str) -> ByteLevelEncoder:
 def encoded_documents(texts: pa.Array, path: str, end_id: int) -> Iterator[bytes]:
     """Ids of each text with ``end_id`` appended; a null text has the end id alone."""
     end = np.array([end_id], "<u4").tobytes()
-    for _, _, part in text_slices(texts, 4 << 20):
+    for _, _, part in text_slices(texts):
         for ids in encoder(path).encode(pc.fill_null(part, "")):
             yield ids + end

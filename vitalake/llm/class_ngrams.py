@@ -33,6 +33,8 @@ ENDING_KEYS = 512
 KEYS = OWN_KEYS + ENDING_KEYS
 CLASSES = 48
 ROUNDS = 5
+#: Text of one block; larger blocks repeat fewer words, smaller ones take less memory.
+BLOCK_BYTES = 16 << 20
 #: Added to each count: of words (and one unknown word), and of class pairs.
 WORD_SMOOTHING, CLASS_SMOOTHING = 0.1, 0.5
 #: The token after a text's last word; no word is empty.
@@ -45,7 +47,7 @@ def encode_blocks(docs: DataFrame, held_out: Column) -> DataFrame:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start, stop, texts in text_slices(batch.column("text")):
+            for start, stop, texts in text_slices(batch.column("text"), BLOCK_BYTES):
                 counts, words = split_words(pc.ascii_lower(pc.fill_null(texts, "")))
                 codes, distinct = word_codes(words)
                 codes = np.insert(codes, np.cumsum(counts), len(distinct)).astype("<i4")

@@ -148,7 +148,7 @@ def quality_score(model: FactorisationMachine, text: str = "text", n_chars: str
 
     @F.arrow_udf("double")
     def score(texts: pa.Array, declared: pa.Array) -> pa.Array:
-        parts = [model.probability(*sparse_features(part, declared.slice(start, stop - start)), len(part)) for start, stop, part in text_slices(texts, 4 << 20)]
+        parts = [model.probability(*sparse_features(part, declared.slice(start, stop - start)), len(part)) for start, stop, part in text_slices(texts)]
         return pa.array(np.concatenate(parts).astype(np.float64) if parts else np.zeros(0))
 
     return score(F.col(text).cast("string"), F.col(n_chars).cast("long"))

@@ -13,7 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 #: Texts are handled in slices of about this many bytes, which bounds a task's memory.
-SLICE_BYTES = 16 << 20
+SLICE_BYTES = 4 << 20
 
 
 def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES):
