@@ -123,9 +123,12 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20, tables: i
     near_type = "array<struct<score: double, ids: array<long>>>"
     near = points.groupBy(*keys).cogroup(queries.groupBy(*[f"q_{name}" for name in keys])).applyInPandas(rank, f"class_id long, near {near_type}")
     # A query has at most tables * probes lists of k + 1 classes here.
-    best = near.groupBy("class_id").agg(F.array_distinct(F.flatten(F.collect_list("near"))).alias("near"))
+    best = near.groupBy("class_id").agg(F.flatten(F.collect_list("near")).alias("near"))
     pairs = F.flatten(F.transform("near", lambda c: F.transform(c["ids"], lambda i: F.struct((-c["score"]).alias("order"), i.alias("vec_id")))))
-    best = best.select("class_id", F.slice(F.array_sort(F.array_distinct(pairs)), 1, k + 1).alias("near"))
+    # Several tables find the same vector; once sorted, its copies stand next to each other.
+    best = best.select("class_id", F.sort_array(pairs).alias("near"))
+    new = F.filter("near", lambda found, i: (i == 0) | (found != F.get("near", i - 1)))
+    best = best.select("class_id", F.slice(new, 1, k + 1).alias("near"))
     named = classes.filter("asked").select(F.col("embedding"), F.col("ids")[0].alias("class_id")).join(best, "class_id")
     answers = clean.filter("asks").select(F.col("vec_id").alias("query_id"), "embedding").join(named, "embedding")
     others = F.slice(F.filter("near", lambda n: n["vec_id"] != F.col("query_id")), 1, k)
