@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from vitalake.llm import factorisation, quality_rules
-from vitalake.llm.text_stats import text_statistics
+from vitalake.llm.text_stats import labelled_sample, text_statistics
 
 SCHEMA = "doc_id long, text string, n_chars long, n_words string"
 
@@ -70,3 +70,11 @@ def test_the_classifier_tells_held_out_documents_apart(corpus):
     unlabelled = factorisation.fit_quality_model(docs, labels.limit(0))
     assert docs.select(factorisation.quality_score(unlabelled).alias("s")).agg(F.min("s"), F.max("s")).first() == (0.5, 0.5)
     assert factorisation.keep_likely_good(docs.limit(0), model, 0.7).count() == 0
+
+
+def test_a_labelled_sample_takes_one_row_of_each_document(spark):
+    docs = spark.createDataFrame([(1, "a")] * 50 + [(1, "b"), (2, None), (3, "c"), (None, "d")], "doc_id long, text string")
+    labels = spark.createDataFrame([(1, 1), (1, 0), (2, 1), (3, None), (None, 1), (4, 1)], "doc_id long, quality int")
+    rows = labelled_sample(docs, labels, "quality", 10).collect()
+    assert sorted((r.labelled_id, r.label_value) for r in rows) == [(1, 0), (2, 1)]
+    assert rows == labelled_sample(docs.repartition(7), labels, "quality", 10).collect()

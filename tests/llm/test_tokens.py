@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 import zlib
 
 import numpy as np
@@ -80,3 +81,10 @@ def test_local_search_empties_a_bin_that_best_fit_leaves():
     many = sorted(rng.integers(1, 1025, 5000).tolist(), reverse=True)
     fills = np.bincount(pack_lengths(many, 1024), weights=many)
     assert fills.max() <= 1024 and (fills > 0).sum() <= 1.01 * sum(many) / 1024 + 1
+
+
+def test_many_half_empty_bins_that_nothing_fits_end_soon():
+    began = time.monotonic()
+    bins = pack_lengths([600] * 100_000, 1024)
+    assert len(set(bins.tolist())) == 100_000
+    assert time.monotonic() - began < 60

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
-from itertools import combinations
+from itertools import combinations, islice
 
 import numpy as np
 import pandas as pd
@@ -59,13 +59,13 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to pieces with a ``length`` of at most ``capacity``.
 
     Offsets of a sequence start at 0 and leave no gap. Pieces are dealt evenly
-    into groups by a hash, repeated rows apart from each other only by chance,
-    and each group is packed by itself; each wastes about one sequence at most.
-    An empty table stays empty.
+    into groups by their place in the written table, so repeated rows and null
+    keys spread like any others, and each group is packed by itself; each wastes
+    about one sequence at most. An empty table stays empty.
     """
     pieces = stage(pieces, "pieces")
     groups = max(1, -(-pieces.count() // GROUP_PIECES))
-    keyed = pieces.withColumn("sequence_id", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups)))
+    keyed = pieces.withColumn("sequence_id", F.monotonically_increasing_id() % groups)
 
     def pack(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values(["length", "doc_id", "piece"], ascending=False, ignore_index=True)
@@ -105,26 +105,43 @@ def pack_lengths(lengths: list[int], capacity: int) -> np.ndarray:
 
 
 def improve_bins(contents: list[list[int]], lengths: list[int], capacity: int) -> None:
-    """Empty the least filled bins into others, in place, while the sum of squared fills rises."""
-    fill = {b: sum(lengths[i] for i in items) for b, items in enumerate(contents)}
-    order = sorted((b for b, total in fill.items() if total < capacity), key=fill.get)
-    for source in (source for _ in range(PASSES) for source in order):
-        improved = fill[source] < capacity
-        while contents[source] and improved:
-            improved = False
-            others = [b for b in order if b != source and fill[source] <= fill[b] < capacity][:NEIGHBOURS]
-            for target in others:
-                best = _best_exchange(contents[source], contents[target], lengths, capacity - fill[target])
-                if best is None:
-                    continue
-                gain, give, take = best
-                contents[source] = [i for i in contents[source] if i not in give] + list(take)
-                contents[target] = [i for i in contents[target] if i not in take] + list(give)
-                fill[source] -= gain
-                fill[target] += gain
-                improved = True
-                if not contents[source]:
-                    break
+    """Empty the least filled bins into others, in place, while the sum of squared fills rises.
+
+    Ends when a pass changes nothing or no packing could use fewer bins.
+    """
+    fill = [sum(lengths[i] for i in items) for items in contents]
+    used, fewest = len(contents), -(-sum(fill) // capacity)
+    for _ in range(PASSES):
+        order = sorted((b for b, total in enumerate(fill) if 0 < total < capacity), key=fill.__getitem__)
+        changed = False
+        for place, source in enumerate(order):
+            improved = True
+            while contents[source] and improved:
+                if used <= fewest:
+                    return
+                improved = False
+                hopeless = set()  # lengths of sequences that take nothing from this one
+                fuller = (order[i] for i in range(place + 1, len(order)) if fill[source] <= fill[order[i]] < capacity)
+                for target in islice(fuller, NEIGHBOURS):
+                    held = tuple([lengths[i] for i in contents[target]])
+                    if held in hopeless:
+                        continue
+                    best = _best_exchange(contents[source], contents[target], lengths, capacity - fill[target])
+                    if best is None:
+                        hopeless.add(held)
+                        continue
+                    hopeless.clear()
+                    gain, give, take = best
+                    contents[source] = [i for i in contents[source] if i not in give] + list(take)
+                    contents[target] = [i for i in contents[target] if i not in take] + list(give)
+                    fill[source] -= gain
+                    fill[target] += gain
+                    improved = changed = True
+                    if not contents[source]:
+                        used -= 1
+                        break
+        if not changed:
+            return
 
 
 def _best_exchange(source: list[int], target: list[int], lengths: list[int], room: int):

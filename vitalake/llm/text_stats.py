@@ -81,7 +81,13 @@ def _repeated_words(word_text: np.ndarray, codes: np.ndarray, n_codes: int) -> t
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int) -> DataFrame:
-    """At most ``rows`` documents with a 0/1 ``label``, chosen by a hash of ``doc_id``; the sample repeats from run to run."""
-    chosen = labels.filter(F.col(label).isin(0, 1)).select(F.col("doc_id").alias("labelled_id"), F.col(label).cast("int").alias("label_value"))
-    chosen = chosen.dropDuplicates(["labelled_id"]).orderBy(F.xxhash64("labelled_id"), "labelled_id").limit(rows)
-    return docs.join(F.broadcast(chosen), F.col("doc_id") == F.col("labelled_id"))
+    """At most ``rows`` documents with a 0/1 ``label``, chosen by a hash of ``doc_id``; the sample repeats from run to run.
+
+    ``labelled_id`` and ``label_value`` stand beside the columns of ``docs``. Of
+    rows that share a ``doc_id`` one is taken, and of labels that share one the smallest.
+    """
+    known = labels.filter(F.col(label).isin(0, 1)).groupBy(F.col("doc_id").alias("labelled_id")).agg(F.min(label).cast("int").alias("label_value"))
+    chosen = known.filter("labelled_id IS NOT NULL").orderBy(F.xxhash64("labelled_id"), "labelled_id").limit(rows)
+    found = docs.join(F.broadcast(chosen), F.col("doc_id") == F.col("labelled_id"))
+    one = F.min_by(F.struct(*docs.columns), F.xxhash64(*docs.columns)).alias("document")
+    return found.groupBy("labelled_id", "label_value").agg(one).select("labelled_id", "label_value", "document.*")
