@@ -9,7 +9,7 @@ import re
 import pytest
 
 from tests.conftest import data_dir
-from vitalake.plans import reports
+from vitalake.plans import jobs, reports
 from vitalake.plans.jobs import Workspace
 from vitalake.streaming import cdc
 
@@ -107,10 +107,41 @@ def test_report_prunes_stored_time_months(spark, scratch_dir):
                                    "itemid long, vital_sign_type string, lownormalvalue double, highnormalvalue double")
     stored = reports.Star(fact, patients, stays, events, lake.read("gold", "dim_time"))
     derived = reports.Star(fact, patients, stays, events)
-    report = reports.blood_pressure_report(stored, subject=1, stay=10)
+    for name, table in (("dim_patient", patients), ("dim_icu_stay", stays), ("dim_event_type", events), ("fact_icu_vital_sign_event", fact)):
+        lake.overwrite(table, "gold", name)
+    report = jobs.stored_blood_pressure_report_job(spark, scratch_dir, subject=1, stay=10)
+    assert report.collect() == reports.blood_pressure_report(stored, subject=1, stay=10).collect()
     assert report.collect() == reports.blood_pressure_report(derived, subject=1, stay=10).collect()
     assert [r.bp_type for r in report.collect()] == ["systolic", "diastolic"]
-    # the month filter is planned on the time scan; Spark keeps it when the static plan broadcasts the
-    # filtered fact or when it may compute pruning values apart
     time_scans = [s for s in scan_details(plan_text(report)) if "full_datetime" in s]
-    assert any("dynamicpruningexpression(year" in s for s in time_scans)
+    assert any("* 100) + month" in s and "201511" in s.split("PartitionFilters")[1] for s in time_scans)
+    assert jobs.stored_blood_pressure_report_job(spark, scratch_dir, subject=3, stay=10).collect() == []
+
+
+def test_numbering_shuffles_the_rows_once_without_broadcasts(spark):
+    from vitalake.operators.numbering import dense_ids_by_key
+
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows = spark.range(1000).selectExpr("IF(id % 5 = 0, NULL, id % 5) AS k", "id AS reading")
+        numbered = dense_ids_by_key(rows, "k")
+        blocks = [b for b in plan_text(numbered).split("\n\n") if ") Exchange" in b]
+        assert sum("reading#" in b for b in blocks) == 1
+        assert sorted(r.ID for r in numbered.collect()) == list(range(1, 1001))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_star_integrity_reads_the_fact_once(spark, scratch_dir):
+    from vitalake.operators.quality import star_integrity
+
+    spark.createDataFrame([(1, 10), (1, None), (3, 20), (None, 20)], "p long, s long").write.parquet(f"{scratch_dir}/fact")
+    fact = spark.read.parquet(f"{scratch_dir}/fact")
+    patients = spark.createDataFrame([(1,), (1,), (2,), (None,)], "p long")
+    none = spark.createDataFrame([], "s long")
+    found = star_integrity(fact, [("patient", "p", patients), ("stay", "s", none)])
+    assert sorted(map(tuple, found.collect())) == [("patient", "p", 4, 1, 1, 1, 1), ("stay", "s", 0, 0, 0, 3, 1)]
+    assert len(scan_details(plan_text(found))) == 1
+    empty = star_integrity(fact.limit(0), [("stay", "s", none)]).collect()
+    assert [tuple(r) for r in empty] == [("stay", "s", 0, 0, 0, 0, 0)]

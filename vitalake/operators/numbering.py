@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _BUCKET = "_nb_bucket"
+_GROUP = "_nb_group"
 _HASH = "_nb_hash"
 _COUNT = "_nb_count"
 _KEY_OFFSET = "_nb_key_offset"
@@ -64,14 +65,15 @@ def dense_ids_by_key(df: DataFrame, key: str, id_col: str = "ID", salts: int = 6
     )
     offsets = per_bucket.alias("b").join(
         per_key.alias("k"), F.col(f"b.{key}").eqNullSafe(F.col(f"k.{key}"))
-    ).select(F.col(f"b.{key}").alias(key), F.col(_BUCKET), (F.col(_KEY_OFFSET) + F.col(_BUCKET_OFFSET)).alias(_KEY_OFFSET))
+    ).select(F.struct(F.col(f"b.{key}").alias("key")).alias(_GROUP), F.col(_BUCKET), (F.col(_KEY_OFFSET) + F.col(_BUCKET_OFFSET)).alias(_KEY_OFFSET))
 
-    numbered = salted.alias("r").join(
+    # Structs holding null are equal, so the join and the window after it group rows alike and share one shuffle.
+    numbered = salted.withColumn(_GROUP, F.struct(F.col(key).alias("key"))).alias("r").join(
         offsets.alias("o"),
-        F.col(f"r.{key}").eqNullSafe(F.col(f"o.{key}")) & (F.col(f"r.{_BUCKET}") == F.col(f"o.{_BUCKET}")),
+        (F.col(f"r.{_GROUP}") == F.col(f"o.{_GROUP}")) & (F.col(f"r.{_BUCKET}") == F.col(f"o.{_BUCKET}")),
     )
     # the row hash orders almost every pair by itself; the columns only break hash ties
-    within = Window.partitionBy(F.col(f"r.{key}"), F.col(f"r.{_BUCKET}")).orderBy(
+    within = Window.partitionBy(F.col(f"r.{_GROUP}"), F.col(f"r.{_BUCKET}")).orderBy(
         F.col(f"r.{_HASH}"), *[F.col(f"r.{c}").asc_nulls_last() for c in columns]
     )
     return numbered.select(

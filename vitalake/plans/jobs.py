@@ -294,6 +294,16 @@ def blood_pressure_report_job(
     return report_csv_export_job(spark, source_folder, subject, stay)
 
 
+def stored_blood_pressure_report_job(
+    spark: SparkSession, lake_folder: str, subject: int = reports.REPORT_SUBJECT, stay: int = reports.REPORT_STAY
+) -> DataFrame:
+    """The flagship report from the gold tables that an earlier run left in ``lake_folder``."""
+    use_utc(spark)
+    lake = Lake(spark, lake_folder)
+    patients, stays, events, times, fact = (lake.read("gold", name) for name in GOLD_TABLES)
+    return reports.blood_pressure_report(Star(fact, patients, stays, events, times), subject=subject, stay=stay)
+
+
 def blood_pressure_all_stays_job(spark: SparkSession, source_folder: str) -> DataFrame:
     """The pressure report for every stay, written in subject ranges."""
     ws = Workspace(spark, source_folder)

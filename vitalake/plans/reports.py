@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from vitalake.functions.timeline import calendar_columns, floor_div, key_to_epoch_minute, key_to_minute_start
 from vitalake.operators.cleaning import UNKNOWN_BOUND, VITAL_ITEMS
 from vitalake.operators.numbering import rank_within_groups
-from vitalake.operators.star import DIM_TIME_COLUMNS
+from vitalake.operators.star import DIM_TIME_COLUMNS, minute_key_bounds
 
 # Arterial blood pressure items and their line names in the report.
 PRESSURE_TYPES = {220050: "systolic", 220051: "diastolic", 220052: "mean"}
@@ -99,7 +99,18 @@ def star_rows(star: Star, fact: DataFrame, time_key_col: str = "timekey") -> Dat
         .join(star.dim_icu_stay.select("stay_id"), "stay_id")
         .join(star.dim_event_type.select("itemid", "vital_sign_type", "lownormalvalue", "highnormalvalue"), "itemid")
     )
-    return with_time(joined, star.dim_time, time_key_col)
+    times = star.dim_time
+    if times is not None:
+        times = months_between(times, *minute_key_bounds(fact.select(F.col(time_key_col).alias("timekey"))))
+    return with_time(joined, times, time_key_col)
+
+
+def months_between(dim_time: DataFrame, first_key: int | None, last_key: int | None) -> DataFrame:
+    """The stored minutes of the months from one minute key to another; other months' files are not read."""
+    if first_key is None or last_key is None:
+        return dim_time.where(F.lit(False))
+    month = F.col("year") * 100 + F.col("month")
+    return dim_time.where(month.between(first_key // 100_000_000_000, last_key // 100_000_000_000))
 
 
 def _bp_select(rows: DataFrame) -> DataFrame:
