@@ -76,29 +76,41 @@ def join_diagnostics(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     )
 
 
-def dimension_integrity(fact: DataFrame, dim: DataFrame, name: str, key: str) -> DataFrame:
-    """One row: duplicate natural keys in a dimension and fact rows it cannot serve."""
-    keys = _compare_keys(dim, fact, key, key).select(
-        "k", F.col("ln").alias("dn"), F.col("rn").alias("fn")
-    )
-    zero = F.lit(0).cast("long")
-    return keys.agg(
-        F.lit(name).alias("dimension"),
-        F.lit(key).alias("key_column"),
-        F.coalesce(F.sum("dn"), zero).cast("long").alias("dim_rows"),
-        F.count_if(F.col("dn") > 1).cast("long").alias("duplicate_keys"),
-        (F.coalesce(F.sum("dn"), zero) - F.count("dn")).cast("long").alias("extra_rows"),
-        F.coalesce(F.sum(F.when(F.col("k").isNotNull() & F.col("dn").isNull(), F.col("fn"))), zero)
-        .cast("long")
-        .alias("orphan_facts"),
-        F.coalesce(F.sum(F.when(F.col("k").isNull(), F.col("fn"))), zero).cast("long").alias("null_key_facts"),
-    )
+def star_integrity(fact: DataFrame, dims: list[tuple[str, str, DataFrame]]) -> DataFrame:
+    """Duplicate natural keys and fact rows without a dimension row, one row per ``(name, key, dimension)``.
 
+    Keys are whole numbers. The fact is read once: its keys become rows, which
+    are counted per dimension and key together with the dimensions' own rows.
+    """
 
-def star_integrity(fact: DataFrame, dims: list[tuple[str, str, DataFrame]]) -> DataFrame:
-    """Integrity rows for ``(name, key, dimension)`` entries, one per dimension."""
-    rows = [dimension_integrity(fact, dim, name, key) for name, key, dim in dims]
-    return reduce(DataFrame.unionByName, rows)
+    def counted(place: int, value, fact_rows: int, dim_rows: int):
+        return F.struct(
+            F.lit(place).alias("place"),
+            value.cast("long").alias("k"),
+            F.lit(fact_rows).cast("long").alias("fn"),
+            F.lit(dim_rows).cast("long").alias("dn"),
+        )
+
+    fact_keys = fact.select(F.inline(F.array(*[counted(i, F.col(key), 1, 0) for i, (_, key, _) in enumerate(dims)])))
+    dim_keys = [dim.select(counted(i, F.col(key), 0, 1).alias("c")).select("c.*") for i, (_, key, dim) in enumerate(dims)]
+    # Rows that count nothing, so that an empty dimension of an empty fact is reported too.
+    nothing = fact.sparkSession.range(len(dims)).select(
+        F.col("id").cast("int").alias("place"), F.lit(None).cast("long").alias("k"), *[F.lit(0).cast("long").alias(n) for n in ("fn", "dn")]
+    )
+    rows = reduce(DataFrame.unionByName, [fact_keys, *dim_keys, nothing])
+    keys = rows.groupBy("place", "k").agg(F.sum("fn").alias("fn"), F.sum("dn").alias("dn"))
+    known = F.col("k").isNotNull()
+    found = keys.groupBy("place").agg(
+        F.sum("dn").alias("dim_rows"),
+        F.count_if(F.col("dn") > 1).alias("duplicate_keys"),
+        (F.sum("dn") - F.count_if(F.col("dn") > 0)).alias("extra_rows"),
+        F.sum(F.when(known & (F.col("dn") == 0), F.col("fn")).otherwise(0)).alias("orphan_facts"),
+        F.sum(F.when(~known, F.col("fn")).otherwise(0)).alias("null_key_facts"),
+    )
+    names, key_columns = (F.array(*[F.lit(dim[i]) for dim in dims]) for i in (0, 1))
+    return found.select(
+        names[F.col("place")].alias("dimension"), key_columns[F.col("place")].alias("key_column"), *found.columns[1:]
+    )
 
 
 def reconcile_layer(raw: DataFrame, rule: SilverRule) -> DataFrame:
