@@ -8,7 +8,7 @@ from collections import defaultdict
 import numpy as np
 from pyspark.sql import functions as F
 
-from vitalake.llm.class_ngrams import exchange_clusters, score_corpus
+from vitalake.llm.class_ngrams import classify_words, encode_blocks, exchange_clusters, score_corpus
 from vitalake.llm.main_text import extract_main_text, main_text
 from vitalake.llm.nearest_vectors import nearest_vectors
 from vitalake.llm.source_mix import mix_sources, take_mix
@@ -103,6 +103,23 @@ def test_class_model_beats_single_words_on_held_out_texts(spark):
     assert score_corpus(docs.limit(0), held_out).count() == 0
 
 
+def test_rare_words_get_the_class_of_their_neighbours(spark):
+    rng = random.Random(8)
+    # 1,600 frequent words fill the keys of their own; the rare ones all end alike.
+    frequent = [[f"{kind}{i}" for i in range(800)] for kind in ("noun", "verb")]
+    rare = [[f"{kind}{i}xyz" for i in range(100)] for kind in ("thing", "doing")]
+    texts = [" ".join(rng.choice(frequent[k % 2]) for k in range(400)) for _ in range(200)]
+    texts += [" ".join([rng.choice(frequent[1 - kind]), word, rng.choice(frequent[1 - kind])]) for kind in (0, 1) for word in rare[kind] for _ in range(8)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    blocks = encode_blocks(docs, F.lit(False)).cache()
+    words = blocks.select(F.inline(F.arrays_zip("words", "counts"))).groupBy(F.col("words").alias("word")).agg(F.sum("counts").alias("n"))
+    own = {r.word: i for i, r in enumerate(words.orderBy(F.col("word") != "", F.desc("n"), "word").limit(1536).collect())}
+    classes = {r.word: r["class"] for r in classify_words(blocks, words, own).collect()}
+    assert len(classes) == 1801 and not own.keys() & {*rare[0], *rare[1]}
+    things, doings = ({classes[word] for word in words} for words in rare)
+    assert not things & doings
+
+
 def test_exchange_parts_keys_by_their_neighbours():
     pairs = np.zeros((8, 8))
     pairs[:4, 4:], pairs[4:, :4] = np.random.default_rng(1).integers(5, 15, (2, 4, 4))
