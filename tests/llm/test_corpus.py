@@ -29,6 +29,14 @@ def test_main_text_leaves_out_what_surrounds_the_article(spark):
     assert sorted(r[0] for r in pages.select(main_text("html")).collect()) == ["", "", "", text, text]
 
 
+def test_an_article_stays_whole_around_what_it_skips():
+    boxes = "<aside>Advert</aside><div class='share'>Share</div><form>Newsletter</form>"
+    for name in ("article", "main"):
+        assert extract_main_text(f"<{name}><p>First part{boxes}<p>Second{boxes}<p>Third</{name}><p>Other") == "First part\n\nSecond\n\nThird"
+    quoting = f"<main><p>Top<article><p>Before<article>Quoted</article>{boxes}<p>After</article><article>Next</article></main>"
+    assert extract_main_text(quoting) == "Before\n\nQuoted\n\nAfter"
+
+
 def test_rules_then_models_judge_urls(spark):
     rng = random.Random(1)
     good, bad = ["garden", "forest", "meadow"], ["casino", "jackpot", "poker"]

@@ -1,7 +1,8 @@
 """The main text of web pages, by the distribution of text over lines.
 
 Markup is stripped to lines, one per block element. Elements that never hold
-an article (menus, forms, adverts, ...) become empty lines. The text lengths of
+an article (menus, forms, adverts, ...) become empty lines, but leave no gap
+within an article, which stays whole. The text lengths of
 a few consecutive lines are added up in a sliding window: where the sum rises
 from nothing a stretch of text begins, where it falls back to nothing it ends.
 The longest stretch is the main text.
@@ -58,7 +59,7 @@ def extract_main_text(html: str) -> str:
 
 
 def page_lines(html: str) -> list[str]:
-    """The page's text, one line per block; a skipped element is an empty line, an article's edge several."""
+    """The page's text, one line per block; outside articles a skipped element is an empty line, an article's edge several."""
     lines: list[str] = []
     parts: list[str] = []
 
@@ -69,7 +70,7 @@ def page_lines(html: str) -> list[str]:
             if text := " ".join((unescape(text) if "&" in text else text).split()):
                 lines.append(text)
 
-    at, skipping, depth, in_main = 0, "", 0, 0
+    at, skipping, depth, in_main, in_article = 0, "", 0, 0, 0
     while match := _TOKEN.search(html, at):
         if not skipping and match.start() > at:
             parts.append(html[at : match.start()])
@@ -96,11 +97,16 @@ def page_lines(html: str) -> list[str]:
             end_line()
         if not closing and name not in _VOID and not match[3].endswith("/") and _never_main(name, match[3], in_main):
             end_line()
-            lines.append("")
+            if not in_main:
+                lines.append("")
             skipping, depth = name, 1
         elif name in _MAIN:
             in_main += -1 if closing and in_main else not closing
-            lines += [""] * WINDOW
+            outer = in_article
+            if name == "article":
+                in_article += -1 if closing and in_article else not closing
+            if not (outer and in_article):  # what an article holds belongs to it, other articles too
+                lines += [""] * WINDOW
     if not skipping:
         parts.append(html[at:])
     end_line()
