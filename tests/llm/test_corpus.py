@@ -37,6 +37,12 @@ def test_an_article_stays_whole_around_what_it_skips():
     assert extract_main_text(quoting) == "Before\n\nQuoted\n\nAfter"
 
 
+def test_names_around_an_article_do_not_hide_it():
+    for opening in ('<div class="layout with-sidebar"><article>', '<article class="post comments-open">', "<article class=related>", '<section id="header"><div><article>'):
+        assert extract_main_text(f"<p>Site</p>{opening}<p>The article<div class='x comments'>Great!</div></article>") == "The article"
+    assert extract_main_text("<div class='page with-sidebar'><p>No article element</p></div>") == "No article element"
+
+
 def test_rules_then_models_judge_urls(spark):
     rng = random.Random(1)
     good, bad = ["garden", "forest", "meadow"], ["casino", "jackpot", "poker"]

@@ -29,10 +29,12 @@ _MAIN = {"article", "main"}
 #: Containers that may be skipped for what their class, id or role says.
 _CONTAINERS = {"div", "section", "ul", "ol", "table", "p", "article", "span"}
 _INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
-_NAMES = re.compile(r"""(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.IGNORECASE)
-_SKIPPED_NAMES = re.compile(
-    r"(?<![a-z])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|consent|disqus|footer|header|login|masthead|menu|modal|nav|navbar|navigation"
-    r"|newsletter|notice|popup|promo\w*|related|repl(?:y|ies)|search|share|sharing|sidebar|signup|social|sponsor\w*|subscribe|toolbar|widget)(?![a-z])"
+_NAMES = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.IGNORECASE)
+#: Whole names only: "with-sidebar" or "comments-open" say something about what is around or below a text.
+_SKIPPED_NAME = re.compile(
+    r"(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|consent|disqus|footer|header|login|masthead|menu|modal|nav|navbar|navigation"
+    r"|newsletter|notice|popup|promo\w*|related|repl(?:y|ies)|search|share|sharing|sidebar|signup|social|sponsor\w*|subscribe|toolbar|widget)"
+    r"(?:[-_]+(?:area|banner|bar|box|buttons?|form|links?|list|notice|posts))?"
 )
 _HIDDEN = re.compile(r"""\shidden(?:[\s=/]|\Z)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.IGNORECASE)
 
@@ -87,7 +89,7 @@ def page_lines(html: str) -> list[str]:
             # The skipped element ends with its own end tag, or where an article begins.
             if name == skipping:
                 depth += -1 if closing else 1
-            if depth == 0 or (name in _MAIN and not closing and not in_main and skipping not in _MAIN and skipping in _NEVER_MAIN):
+            if depth == 0 or (name in _MAIN and not closing and not in_main and skipping not in _MAIN):
                 skipping = ""
             if skipping or closing:
                 continue
@@ -120,8 +122,9 @@ def _never_main(name: str, attributes: str, in_main: int) -> bool:
         return False
     if _HIDDEN.search(attributes):
         return True
-    named = " ".join(_NAMES.findall(attributes)).lower()
-    return bool(named) and bool(_SKIPPED_NAMES.search(named))
+    if name in _MAIN and not in_main:
+        return False
+    return any(_SKIPPED_NAME.fullmatch(word) for names in _NAMES.findall(attributes) for word in names.strip("\"'").lower().split())
 
 
 def longest_stretch(lengths: list[int]) -> tuple[int, int]:
