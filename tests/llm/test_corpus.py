@@ -43,6 +43,10 @@ def test_names_around_an_article_do_not_hide_it():
     assert extract_main_text("<div class='page with-sidebar'><p>No article element</p></div>") == "No article element"
 
 
+def test_a_self_closing_svg_hides_nothing():
+    assert extract_main_text('<svg class="icon"/><article><p>Before <svg/>and after<svg><text>No</text></svg></article>') == "Before and after"
+
+
 def test_rules_then_models_judge_urls(spark):
     rng = random.Random(1)
     good, bad = ["garden", "forest", "meadow"], ["casino", "jackpot", "poker"]

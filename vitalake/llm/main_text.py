@@ -81,6 +81,8 @@ def page_lines(html: str) -> list[str]:
         if not name:
             continue
         closing = match[1] == "/"
+        if name == "svg" and match[3].endswith("/"):
+            continue
         if name in _RAW and not closing:
             end = re.compile(rf"</{name}\s*>", re.IGNORECASE).search(html, at)
             at = end.end() if end else len(html)
