@@ -88,6 +88,19 @@ def test_vector_search_finds_what_brute_force_finds(spark):
     assert nearest_vectors(table.filter("vec_id >= 5000"), F.lit(True)).count() == 0
 
 
+def test_one_long_vector_does_not_hide_the_others(spark):
+    vectors = np.random.default_rng(9).normal(size=(1200, 100))
+    vectors[7] *= 100
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = defaultdict(set)
+    for r in nearest_vectors(table, F.col("vec_id") % 20 == 0, k=10).collect():
+        found[r.query_id].add(r.vec_id)
+    assert len(found) == 60 and all(len(near) == 10 for near in found.values())
+    scores = vectors @ vectors.T
+    np.fill_diagonal(scores, -np.inf)
+    assert sum(len(near & set(np.argsort(-scores[query])[:10])) for query, near in found.items()) >= 0.9 * 600
+
+
 def test_sources_meet_their_targets(spark):
     rng = random.Random(6)
     rows = [(i, "w " * rng.randint(1, 60), rng.choice(["a", "a", "a", "b", "c", None]), "clash") for i in range(4000)]

@@ -1,11 +1,11 @@
 """Approximate search for the largest inner products by cross-polytope hashing.
 
-A vector is scaled by the largest norm of the table and given one more
-component that makes its length 1; the largest inner product is then the
-smallest angle. Fast pseudo-rotations (sign changes and Hadamard transforms)
-turn it, and the axis it points along most, with its sign, is its bucket. A
+Fast pseudo-rotations (sign changes and Hadamard transforms) turn a vector, and
+the axis it points along most, with its sign, is its bucket. Lengths play no
+part in this, so a few long vectors do not crowd the others into one bucket. A
 query looks into the buckets of the axes nearest to it in each table and the
-candidates found are ranked by their exact inner products.
+candidates found are ranked by their exact inner products. Queries that find
+too few candidates are compared with all vectors.
 """
 
 from __future__ import annotations
@@ -59,8 +59,8 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20, tables: i
     the smaller ``vec_id``, a query never finds itself. Null, zero and
     non-finite vectors take no part; a shorter vector counts as padded with
     zeros. Equal vectors are searched once, as a class with its smallest ids,
-    so a very common vector costs as much as a rare one. With at most ``k``
-    candidates in the table all are returned, whatever their buckets.
+    so a very common vector costs as much as a rare one. A query gets fewer than
+    ``k`` rows only if the table has no more.
     """
     clean = vectors.filter(usable("embedding")).select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("embedding"), is_query.alias("asks"))
     same = Window.partitionBy("embedding").orderBy("vec_id")
@@ -68,40 +68,32 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20, tables: i
     classes = first_ids.groupBy("embedding").agg(F.sort_array(F.collect_list("vec_id")).alias("ids"))
     asked = clean.filter("asks").select("embedding").distinct().withColumn("asked", F.lit(True))
     classes = stage(classes.join(asked, "embedding", "left"), "vectors")
-    norm = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda total, x: total + x * x))
-    n_classes, largest, size = classes.agg(F.count("*"), F.max(norm), F.max(F.size("embedding"))).first()
+    n_classes, size = classes.agg(F.count("*"), F.max(F.size("embedding"))).first()
     if not n_classes:
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     every = 2 << int(np.ceil(np.log2(size + 1)))
     probes = every if n_classes <= 50 * k else min(probes, every)
 
-    def buckets(count: int, queries: bool) -> Column:
+    def buckets(count: int) -> Column:
         @F.pandas_udf(T.ArrayType(T.ArrayType(T.IntegerType())))
         def find(embeddings: pd.Series) -> pd.Series:
             rows = _matrix(embeddings, size)
-            lengths = np.linalg.norm(rows, axis=1, keepdims=True)
-            if queries:
-                units = np.hstack([rows / lengths, np.zeros((len(rows), 1))])
-            else:
-                units = np.hstack([rows / largest, np.sqrt(np.maximum(0, 1 - (lengths / largest) ** 2))])
+            units = np.hstack([rows / np.linalg.norm(rows, axis=1, keepdims=True), np.zeros((len(rows), 1))])
             found = np.stack([nearest_axes(units, table, count) for table in range(tables)], axis=1)
             return pd.Series(found.astype(np.int32).tolist())
 
         return find("embedding")
 
-    def placed(rows: DataFrame, count: int, queries: bool) -> DataFrame:
-        tabled = rows.withColumn("found", buckets(count, queries)).select("*", F.posexplode("found").alias("table", "axes")).drop("found")
+    def placed(rows: DataFrame, count: int) -> DataFrame:
+        tabled = rows.withColumn("found", buckets(count)).select("*", F.posexplode("found").alias("table", "axes")).drop("found")
         return tabled.withColumn("bucket", F.explode("axes")).drop("axes")
 
-    points = placed(classes.select("ids", "embedding"), 1, False)
+    points = placed(classes.select("ids", "embedding"), 1)
     # At most one row for each table and signed axis, so its size does not grow with the data.
-    parts = points.groupBy("table", "bucket").agg(F.ceil(F.count("*") / bucket_part).cast("int").alias("parts"))
-    parts = F.broadcast(parts)
+    parts = F.broadcast(points.groupBy("table", "bucket").agg(F.ceil(F.count("*") / bucket_part).cast("int").alias("parts")))
     points = points.join(parts, ["table", "bucket"]).withColumn("part", F.pmod(F.xxhash64("ids"), "parts").cast("int")).drop("parts")
-    queries = placed(classes.filter("asked").select(F.col("ids")[0].alias("class_id"), "embedding"), probes, True)
-    queries = queries.join(parts, ["table", "bucket"]).withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    # New column identities, as both sides come from one table.
-    queries = queries.select(*[F.col(name).alias(f"q_{name}") for name in ("table", "bucket", "part", "class_id", "embedding")])
+    asking = classes.filter("asked").select(F.col("ids")[0].alias("class_id"), "embedding")
+    queries = placed(asking, probes).join(parts, ["table", "bucket"]).withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
 
     def rank(found: pd.DataFrame, asking: pd.DataFrame) -> pd.DataFrame:
         if not len(found) or not len(asking):
@@ -119,16 +111,31 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20, tables: i
                 near.append([{"score": float(row[i]), "ids": found["ids"].iat[i]} for i in best])
         return pd.DataFrame({"class_id": asking["q_class_id"], "near": near})
 
-    keys = ["table", "bucket", "part"]
-    near_type = "array<struct<score: double, ids: array<long>>>"
-    near = points.groupBy(*keys).cogroup(queries.groupBy(*[f"q_{name}" for name in keys])).applyInPandas(rank, f"class_id long, near {near_type}")
-    # A query has at most tables * probes lists of k + 1 classes here.
-    best = near.groupBy("class_id").agg(F.flatten(F.collect_list("near")).alias("near"))
-    pairs = F.flatten(F.transform("near", lambda c: F.transform(c["ids"], lambda i: F.struct((-c["score"]).alias("order"), i.alias("vec_id")))))
-    # Several tables find the same vector; once sorted, its copies stand next to each other.
-    best = best.select("class_id", F.sort_array(pairs).alias("near"))
-    new = F.filter("near", lambda found, i: (i == 0) | (found != F.get("near", i - 1)))
-    best = best.select("class_id", F.slice(new, 1, k + 1).alias("near"))
+    def search(points: DataFrame, queries: DataFrame, keys: list[str]) -> DataFrame:
+        """(class_id, near): the k + 1 nearest ids among the points that share a query's keys."""
+        # New column identities, as both sides come from one table.
+        queries = queries.select(*[F.col(name).alias(f"q_{name}") for name in (*keys, "class_id", "embedding")])
+        near_type = "array<struct<score: double, ids: array<long>>>"
+        near = points.groupBy(*keys).cogroup(queries.groupBy(*[f"q_{name}" for name in keys])).applyInPandas(rank, f"class_id long, near {near_type}")
+        # A query has one list of at most k + 1 classes for each group that it looks into.
+        best = near.groupBy("class_id").agg(F.flatten(F.collect_list("near")).alias("near"))
+        pairs = F.flatten(F.transform("near", lambda c: F.transform(c["ids"], lambda i: F.struct((-c["score"]).alias("order"), i.alias("vec_id")))))
+        # Several tables find the same vector; once sorted, its copies stand next to each other.
+        best = best.select("class_id", F.sort_array(pairs).alias("near"))
+        new = F.filter("near", lambda found, i: (i == 0) | (found != F.get("near", i - 1)))
+        return best.select("class_id", F.slice(new, 1, k + 1).alias("near"))
+
+    best = stage(search(points, queries, ["table", "bucket", "part"]), "found")
+    enough = best.filter(F.size("near") > k)
+    short = stage(asking.join(enough.select("class_id"), "class_id", "left_anti"), "short")
+    if n_short := short.count():
+        # Every block of vectors meets every block of these queries.
+        blocks, query_blocks = (-(-n // bucket_part) for n in (n_classes, n_short))
+        points = classes.select("ids", "embedding", F.pmod(F.xxhash64("ids"), F.lit(blocks)).cast("int").alias("part"))
+        points = points.withColumn("query_part", F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1))))
+        queries = short.withColumn("query_part", F.pmod(F.xxhash64("class_id"), F.lit(query_blocks)).cast("int"))
+        queries = queries.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+        best = enough.unionByName(search(points, queries, ["part", "query_part"]))
     named = classes.filter("asked").select(F.col("embedding"), F.col("ids")[0].alias("class_id")).join(best, "class_id")
     answers = clean.filter("asks").select(F.col("vec_id").alias("query_id"), "embedding").join(named, "embedding")
     others = F.slice(F.filter("near", lambda n: n["vec_id"] != F.col("query_id")), 1, k)
