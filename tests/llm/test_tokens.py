@@ -83,6 +83,12 @@ def test_local_search_empties_a_bin_that_best_fit_leaves():
     assert fills.max() <= 1024 and (fills > 0).sum() <= 1.01 * sum(many) / 1024 + 1
 
 
+def test_local_search_reaches_past_many_equal_bins():
+    lengths = [400] * 33_333 + [300] * 66_667
+    fills = np.bincount(pack_lengths(lengths, 1024), weights=lengths)
+    assert fills.max() <= 1024 and (fills > 0).sum() <= 33_340
+
+
 def test_many_half_empty_bins_that_nothing_fits_end_soon():
     began = time.monotonic()
     bins = pack_lengths([600] * 100_000, 1024)

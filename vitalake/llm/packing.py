@@ -3,13 +3,15 @@
 Pieces are placed best fit, longest first. A local search then exchanges
 pieces between sequences that are not full (one for one, two for one) or moves
 one, each time raising the sum of squared fills, until sequences run empty.
+Sequences with the same lengths in them are handled as one.
 """
 
 from __future__ import annotations
 
 import zlib
+from collections import Counter
 from collections.abc import Iterator
-from itertools import combinations, islice
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -22,10 +24,6 @@ from vitalake.llm.staging import stage
 
 #: Pieces packed together in one task; more waste less room, fewer spread the work wider.
 GROUP_PIECES = 100_000
-#: Other sequences that the local search tries for each one that it empties.
-NEIGHBOURS = 40
-#: Times that the local search goes through all sequences with room, at most.
-PASSES = 3
 _PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
@@ -97,59 +95,104 @@ def pack_lengths(lengths: list[int], capacity: int) -> np.ndarray:
         if room > length:
             by_room[room - length].append(target)
             open_rooms |= 1 << (room - length)
-    improve_bins(contents, lengths, capacity)
-    bins = np.empty(len(lengths), np.int64)
-    for number, items in enumerate(contents):
-        bins[items] = number
+    kinds = Counter(tuple([lengths[i] for i in items]) for items in contents)
+    improved = improve_bins(kinds, capacity)
+    # Items of one length stand together, as the lengths are sorted.
+    following = {length: item for item, length in reversed(list(enumerate(lengths)))}
+    bins, number = np.empty(len(lengths), np.int64), 0
+    for kind, count in improved.items():
+        for number in range(number, number + count):
+            for length in kind:
+                bins[following[length]] = number
+                following[length] += 1
+        number += 1
     return bins
 
 
-def improve_bins(contents: list[list[int]], lengths: list[int], capacity: int) -> None:
-    """Empty the least filled bins into others, in place, while the sum of squared fills rises.
+def improve_bins(kinds: Counter, capacity: int) -> Counter:
+    """Empty the least filled bins into others while the sum of squared fills rises.
 
-    Ends when a pass changes nothing or no packing could use fewer bins.
+    ``kinds`` counts the bins by the lengths in them, longest first. Ends when
+    no exchange is left or no packing could use fewer bins.
     """
-    fill = [sum(lengths[i] for i in items) for items in contents]
-    used, fewest = len(contents), -(-sum(fill) // capacity)
-    for _ in range(PASSES):
-        order = sorted((b for b, total in enumerate(fill) if 0 < total < capacity), key=fill.__getitem__)
-        changed = False
-        for place, source in enumerate(order):
-            improved = True
-            while contents[source] and improved:
-                if used <= fewest:
-                    return
-                improved = False
-                hopeless = set()  # lengths of sequences that take nothing from this one
-                fuller = (order[i] for i in range(place + 1, len(order)) if fill[source] <= fill[order[i]] < capacity)
-                for target in islice(fuller, NEIGHBOURS):
-                    held = tuple([lengths[i] for i in contents[target]])
-                    if held in hopeless:
-                        continue
-                    best = _best_exchange(contents[source], contents[target], lengths, capacity - fill[target])
-                    if best is None:
-                        hopeless.add(held)
-                        continue
-                    hopeless.clear()
-                    gain, give, take = best
-                    contents[source] = [i for i in contents[source] if i not in give] + list(take)
-                    contents[target] = [i for i in contents[target] if i not in take] + list(give)
-                    fill[source] -= gain
-                    fill[target] += gain
-                    improved = changed = True
-                    if not contents[source]:
-                        used -= 1
-                        break
-        if not changed:
+    kinds = Counter(kinds)
+    used, fewest = kinds.total(), fewest_bins(kinds, capacity)
+    places: dict[tuple, slice] = {}  # per kind with room, its lines in the table of what bins can give back
+    table, end = np.zeros((4, 1024), np.int64), 0  # length given back (0: none), room, fill, number of the kind
+    numbered: list[tuple] = []
+
+    def put(kind: tuple, change: int) -> None:
+        nonlocal table, end
+        kinds[kind] += change
+        fill = sum(kind)
+        if fill == capacity:
             return
-
-
-def _best_exchange(source: list[int], target: list[int], lengths: list[int], room: int):
-    """The move or exchange that fills ``target`` most: (ids gained, items given, items taken back)."""
-    best = None
-    gives = [(lengths[i], (i,)) for i in source] + [(lengths[i] + lengths[j], (i, j)) for i, j in combinations(source, 2)]
-    for size, give in gives:
-        for back, take in [(0, ())] * (len(give) == 1) + [(lengths[i], (i,)) for i in target]:
-            if 0 < size - back <= room and (best is None or size - back > best[0]):
-                best = (size - back, give, take)
+        if kind not in places:
+            takes = [0, *sorted(set(kind))]
+            while end + len(takes) > table.shape[1]:
+                table = np.concatenate([table, np.zeros_like(table)], axis=1)
+            places[kind] = slice(end, end + len(takes))
+            table[0, places[kind]], table[2, places[kind]], table[3, places[kind]] = takes, fill, len(numbered)
+            numbered.append(kind)
+            end += len(takes)
+        table[1, places[kind]] = capacity - fill if kinds[kind] else 0
+
+    for kind in list(kinds):
+        put(kind, 0)
+    changed = True
+    while changed:
+        changed = False
+        for source in sorted((kind for kind in places if kinds[kind]), key=sum):
+            while kinds[source] and used > fewest:
+                put(source, -1)  # a bin exchanges nothing with itself
+                found = _best_exchange(source, table[:, :end])
+                put(source, 1)
+                if found is None:
+                    break
+                give, take, number = found
+                target, changed = numbered[number], True
+                times = kinds[source] // 2 if target == source else min(kinds[source], kinds[target])
+                left, filled = _exchanged(source, give, take), _exchanged(target, take, give)
+                for kind, change in ((source, -times), (target, -times), (filled, times), (left, times)):
+                    if kind:
+                        put(kind, change)
+                if not left:
+                    used -= times
+    return +kinds
+
+
+def fewest_bins(kinds: Counter, capacity: int) -> int:
+    """A number of bins that no packing can go below, by volume and by how many long pieces fit together."""
+    pieces = Counter()
+    for kind, count in kinds.items():
+        for length in kind:
+            pieces[length] += count
+    fewest, longer = -(-sum(length * n for length, n in pieces.items()) // capacity), 0
+    for length in sorted(pieces, reverse=True):
+        longer += pieces[length]
+        if length:
+            fewest = max(fewest, -(-longer // (capacity // length)))
+    return fewest
+
+
+def _exchanged(kind: tuple, out: tuple, into: tuple) -> tuple:
+    lengths = list(kind)
+    for length in out:
+        lengths.remove(length)
+    return tuple(sorted([*lengths, *into], reverse=True))
+
+
+def _best_exchange(source: tuple, table: np.ndarray):
+    """The move or exchange that raises the sum of squared fills most: (lengths given, lengths taken back, kind of the other bin)."""
+    takes, rooms, fills, numbers = table
+    fill, best, most = sum(source), None, 0
+    for give in {(length,) for length in source} | set(combinations(source, 2)):
+        gains = sum(give) - takes
+        fits = (gains > 0) & (gains <= rooms) & (fills >= fill)
+        if len(give) == 2:
+            fits &= takes > 0  # two single moves do the same
+        rises = np.where(fits, gains * (fills - fill + gains), 0)
+        at = int(rises.argmax())
+        if rises[at] > most or (rises[at] == most > 0 and give > best[0]):
+            most, best = rises[at], (give, (int(takes[at]),) if takes[at] else (), int(numbers[at]))
     return best
