@@ -117,6 +117,8 @@ def test_sources_meet_their_targets(spark):
     taken = take_mix(docs)
     assert taken.columns == docs.columns and taken.count() == sum(r.copies for r in mixed)
     assert mix_sources(docs.limit(0)).count() == 0
+    unnamed = spark.createDataFrame([(None, "one two", "a"), (None, "", "a"), (None, "three", "a"), (1, "four", "a")], "doc_id long, text string, source string")
+    assert sorted(r.text for r in take_mix(unnamed, total_share=2).collect()) == ["four", "four", "one two", "one two", "three", "three"]
 
 
 def test_class_model_beats_single_words_on_held_out_texts(spark):

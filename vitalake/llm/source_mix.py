@@ -42,16 +42,17 @@ def source_targets(sizes: DataFrame, weights: Column, total_share: float) -> Dat
     return offered.select("source", "source_size", target.alias("target"))
 
 
-def mix_sources(docs: DataFrame, targets_of=None, total_share: float = 1.5) -> DataFrame:
+def mix_sources(docs: DataFrame, targets_of=None, total_share: float = 1.5, carried: tuple[str, ...] = ()) -> DataFrame:
     """(doc_id, source, size, source_size, target, copies) for every row of ``docs``.
 
     ``targets_of`` turns (source, source_size) rows into ``source_targets``;
     by default sources in order of their names, null last, weigh 5, 2, 1 in
     turn. Null and empty texts have size 0 and no copies. Reruns agree: chance
     comes from a hash of ``doc_id``. Repeated rows are drawn alike, and one cut
-    may fall between them. An empty table gives an empty result.
+    may fall between them. Columns named in ``carried`` come along unchanged. An
+    empty table gives an empty result.
     """
-    sized = stage(docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("source").cast("string").alias("source"), word_count("text").alias("size")), "sizes")
+    sized = stage(docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("source").cast("string").alias("source"), word_count("text").alias("size"), *carried), "sizes")
     by_source = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     targets = (targets_of or five_two_one)(by_source, total_share)
     expected = _copies_by_length(sized, targets)
@@ -77,7 +78,7 @@ def mix_sources(docs: DataFrame, targets_of=None, total_share: float = 1.5) -> D
     at_cut = at_cut.withColumn("extra", (used - F.col("size") / 2 <= F.col("cut_room")).cast("long"))
     others = drawn.filter("NOT (step <=> cut_step) OR step IS NULL").withColumn("extra", F.coalesce(F.col("step") < F.col("cut_step"), F.lit(False)).cast("long"))
     copies = F.when(F.col("size") > 0, F.col("whole") + F.col("extra")).otherwise(0).cast("long")
-    return others.unionByName(at_cut).select("doc_id", "source", "size", "source_size", "target", copies.alias("copies"))
+    return others.unionByName(at_cut).select("doc_id", "source", "size", "source_size", "target", copies.alias("copies"), *carried)
 
 
 def five_two_one(sizes: DataFrame, total_share: float) -> DataFrame:
@@ -89,9 +90,11 @@ def five_two_one(sizes: DataFrame, total_share: float) -> DataFrame:
 
 def take_mix(docs: DataFrame, total_share: float = 1.5) -> DataFrame:
     """The mixed documents themselves: each row as often as the mix takes it, columns unchanged."""
-    copies = mix_sources(docs, total_share=total_share).filter("copies > 0").groupBy(F.col("doc_id").alias("mixed_id")).agg(F.max("copies").alias("mix_copies"))
-    taken = docs.join(copies, F.col("doc_id") == F.col("mixed_id"))
-    return taken.withColumn("mix_copy", F.explode(F.sequence(F.lit(1), F.col("mix_copies").cast("int")))).select(*[docs[c] for c in docs.columns])
+    # Rows are told apart by a number of their own, as ids may be null or repeated.
+    rows = stage(docs.withColumn("mix_row", F.monotonically_increasing_id()), "mix-rows")
+    copies = mix_sources(rows, total_share=total_share, carried=("mix_row",)).filter("copies > 0").select("mix_row", F.col("copies").alias("mix_copies"))
+    taken = rows.join(copies, "mix_row")
+    return taken.withColumn("mix_copy", F.explode(F.sequence(F.lit(1), F.col("mix_copies").cast("int")))).select(*docs.columns)
 
 
 def _length_class() -> Column:
