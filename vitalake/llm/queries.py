@@ -5,7 +5,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalake.llm import class_ngrams, factorisation, nearest_vectors, packing, quality_rules, simhash, source_mix, token_planes, url_filter
+from vitalake.llm import (
+    class_ngrams,
+    factorisation,
+    filter_audit,
+    language_profiles,
+    nearest_vectors,
+    packing,
+    quality_rules,
+    simhash,
+    source_mix,
+    target_draw,
+    token_planes,
+    url_filter,
+)
 from vitalake.llm.byte_pairs import default_tokenizer_file
 from vitalake.llm.main_text import main_text
 from vitalake.session import new_run_folder
@@ -93,3 +106,21 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     model = factorisation.fit_quality_model(docs, table(spark, folder, "labels").filter(~held_out))
     scored = docs.select("doc_id", held_out.alias("held_out"), factorisation.quality_score(model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= LEAST_QUALITY).cast("int"))
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Draw the tenth of all documents whose words resemble the benchmark's most."""
+    return target_draw.draw_like_target(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters remove per source, in every order of applying them."""
+    return filter_audit.audit_filters(table(spark, folder, "documents"), table(spark, folder, "labels"))
+
+
+def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's language; a third is held out of the profiles."""
+    docs, held_out = table(spark, folder, "documents"), id_remainder(3) == 1
+    languages, profiles = language_profiles.learn_languages(docs.filter(~held_out))
+    found = language_profiles.language_of("text", languages, profiles)
+    return docs.select("doc_id", held_out.alias("held_out"), found.alias("found")).select("doc_id", "held_out", "found.*")

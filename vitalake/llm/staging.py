@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame
 from vitalake.session import new_run_folder
 
 
-def stage(df: DataFrame, label: str) -> DataFrame:
+def stage(df: DataFrame, label: str, partition_by: str | None = None) -> DataFrame:
     """Write ``df`` as Parquet below the shared checkpoint folder and read it back.
 
     Later steps then start from files that every executor sees: work is not
-    repeated, and a lost executor costs no more than its own tasks.
+    repeated, and a lost executor costs no more than its own tasks. With
+    ``partition_by`` each value of that column gets a folder of its own.
     """
     path = new_run_folder(df.sparkSession, label)
-    df.write.parquet(path)
+    df.write.parquet(path, partitionBy=partition_by)
     return df.sparkSession.read.schema(df.schema).parquet(path)
