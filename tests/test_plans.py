@@ -61,11 +61,11 @@ def test_report_filters_reach_the_scans(ws):
 def test_fact_rows_never_pass_one_partition(ws, spark):
     df = ws.fact()
     text = plan_text(df)
-    # a single-partition exchange may only carry the small per-key count table
+    # a single-partition exchange may only carry one row per range of keys
     single = [b for b in text.split("\n\n") if "SinglePartition" in b]
-    assert single, "the per-key offsets are one running sum"
+    assert single, "the offsets of key ranges are one running sum"
     for block in single:
-        assert re.search(r"Input \[\d+\]: \[subject_id#\d+L, _nb_key_rows#\d+L\]", block), block
+        assert re.search(r"Input \[\d+\]: \[_nb_range#\d+, _nb_count#\d+L\]", block), block
 
 
 def test_scans_read_only_needed_columns(ws):
@@ -133,6 +133,19 @@ def test_numbering_shuffles_the_rows_once_without_broadcasts(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
 
 
+def test_triplets_shuffle_the_readings_twice_without_broadcasts(spark, scratch_dir):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        columns = "subject_id long, stay_id long, itemid long, timekey long, value_of_measurements double, unit_of_measurements string"
+        spark.createDataFrame([(1, 1, 220050, 201511130905 * 100_000, 1.0, "mmHg")], columns).write.parquet(f"{scratch_dir}/fact")
+        aligned = reports.align_pressure_triplets(spark.read.parquet(f"{scratch_dir}/fact"))
+        blocks = [b for b in plan_text(aligned).split("\n\n") if ") Exchange" in b]
+        assert sum("value_of_measurements#" in b for b in blocks) == 2
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_star_integrity_reads_the_fact_once(spark, scratch_dir):
     from vitalake.operators.quality import star_integrity
 

@@ -7,7 +7,8 @@ operators here split the work into (key, bucket) windows and compute where
 each bucket starts from a small table of bucket counts:
 
 1. count rows per (key, bucket) - a partial hash aggregate, small output;
-2. running sums over those counts give each bucket's offset;
+2. running sums over those counts give each bucket's offset; where all keys
+   follow one another, first within ranges of keys, then over one row per range;
 3. join the offsets back (AQE broadcasts them when they are small) and add a
    ``row_number()`` within each (key, bucket) window.
 
@@ -19,14 +20,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_BUCKET = "_nb_bucket"
+from vitalake.session import new_run_folder
+
 _GROUP = "_nb_group"
 _HASH = "_nb_hash"
 _COUNT = "_nb_count"
-_KEY_OFFSET = "_nb_key_offset"
-_BUCKET_OFFSET = "_nb_bucket_offset"
-_KEY_ROWS = "_nb_key_rows"
-_FIRST_BUCKET = "_nb_first_bucket"
+_OFFSET = "_nb_offset"
+_RANGE = "_nb_range"
+_RANGE_OFFSET = "_nb_range_offset"
 
 
 def _preceding_sum(count: str, order: list[str], partition: list[str] | None = None) -> Column:
@@ -44,42 +45,34 @@ def dense_ids_by_key(df: DataFrame, key: str, id_col: str = "ID", salts: int = 6
     key is split into at most ``salts`` buckets by that row hash, so a key
     holding a third of the table is numbered by up to ``salts`` tasks.
 
-    The key offsets come from a running sum over one row per distinct key -
-    the only single-task step, and its input is the number of distinct keys,
-    not the number of rows. A null key sorts first.
+    The counts per key and bucket are written once, in ranges of keys, so that a
+    range's number stays the same however often it is read. The only single-task
+    step is a running sum over one row per range. A null key sorts first.
     """
     columns = df.columns
-    hashed = df.withColumn(_HASH, F.xxhash64(*columns))
-    salted = hashed.withColumn(_BUCKET, F.pmod(F.col(_HASH), F.lit(salts)))
-    counts = salted.groupBy(key, _BUCKET).agg(F.count(F.lit(1)).alias(_COUNT))
-    in_key = Window.partitionBy(key)
-    per_bucket = counts.select(
-        key,
-        _BUCKET,
-        _preceding_sum(_COUNT, [_BUCKET], [key]).alias(_BUCKET_OFFSET),
-        F.sum(_COUNT).over(in_key).alias(_KEY_ROWS),
-        F.min(_BUCKET).over(in_key).alias(_FIRST_BUCKET),
-    )
-    per_key = per_bucket.where(F.col(_BUCKET) == F.col(_FIRST_BUCKET)).select(
-        key, _preceding_sum(_KEY_ROWS, [key]).alias(_KEY_OFFSET)
-    )
-    offsets = per_bucket.alias("b").join(
-        per_key.alias("k"), F.col(f"b.{key}").eqNullSafe(F.col(f"k.{key}"))
-    ).select(F.struct(F.col(f"b.{key}").alias("key")).alias(_GROUP), F.col(_BUCKET), (F.col(_KEY_OFFSET) + F.col(_BUCKET_OFFSET)).alias(_KEY_OFFSET))
-
-    # Structs holding null are equal, so the join and the window after it group rows alike and share one shuffle.
-    numbered = salted.withColumn(_GROUP, F.struct(F.col(key).alias("key"))).alias("r").join(
-        offsets.alias("o"),
-        (F.col(f"r.{_GROUP}") == F.col(f"o.{_GROUP}")) & (F.col(f"r.{_BUCKET}") == F.col(f"o.{_BUCKET}")),
-    )
+    salted = df.withColumn(_HASH, F.xxhash64(*columns)).withColumn(_GROUP, F.struct(F.col(key).alias("key"), F.pmod(_HASH, F.lit(salts)).alias("bucket")))
+    counts = salted.groupBy(_GROUP).agg(F.count(F.lit(1)).alias(_COUNT)).repartitionByRange(f"{_GROUP}.key")
+    path = new_run_folder(df.sparkSession, "key-counts")
+    counts.withColumn(_RANGE, F.spark_partition_id()).write.parquet(path)
+    ranged = df.sparkSession.read.parquet(path)
+    ranges = ranged.groupBy(_RANGE).agg(F.sum(_COUNT).alias(_COUNT)).select(_RANGE, _preceding_sum(_COUNT, [_RANGE]).alias(_RANGE_OFFSET))
+    within_range = ranged.select(_RANGE, _GROUP, _preceding_sum(_COUNT, [_GROUP], [_RANGE]).alias(_OFFSET))
+    offsets = within_range.join(ranges, _RANGE).select(_GROUP, (F.col(_OFFSET) + F.col(_RANGE_OFFSET)).alias(_OFFSET))
+
     # the row hash orders almost every pair by itself; the columns only break hash ties
-    within = Window.partitionBy(F.col(f"r.{_GROUP}"), F.col(f"r.{_BUCKET}")).orderBy(
-        F.col(f"r.{_HASH}"), *[F.col(f"r.{c}").asc_nulls_last() for c in columns]
-    )
-    return numbered.select(
-        (F.col(f"o.{_KEY_OFFSET}") + F.row_number().over(within)).cast("long").alias(id_col),
-        *[F.col(f"r.{c}") for c in columns],
-    )
+    order = [F.col(_HASH), *[F.col(f"`{c}`").asc_nulls_last() for c in columns]]
+    return _numbered(salted, offsets, order, id_col).select(id_col, *columns)
+
+
+def _numbered(rows: DataFrame, offsets: DataFrame, order: list[Column], number: str) -> DataFrame:
+    """Number the rows of each group from its offset on.
+
+    Groups are structs: those that hold null are equal too, so the join and the
+    window group rows alike and share one shuffle.
+    """
+    r, o = rows.alias("r"), offsets.alias("o")
+    joined = r.join(o, F.col(f"r.{_GROUP}") == F.col(f"o.{_GROUP}")).select("r.*", f"o.{_OFFSET}")
+    return joined.withColumn(number, (F.col(_OFFSET) + F.row_number().over(Window.partitionBy(_GROUP).orderBy(*order))).cast("long"))
 
 
 def rank_within_groups(
@@ -98,15 +91,8 @@ def rank_within_groups(
     group value forms a group of its own, and a null bucket sorts first.
     """
     columns = df.columns
-    with_bucket = df.withColumn(_BUCKET, bucket)
-    counts = with_bucket.groupBy(*groups, _BUCKET).agg(F.count(F.lit(1)).alias(_COUNT))
-    offsets = counts.select(*groups, _BUCKET, _preceding_sum(_COUNT, [_BUCKET], groups).alias(_BUCKET_OFFSET))
-    r, o = with_bucket.alias("r"), offsets.alias("o")
-    same = F.lit(True)
-    for name in [*groups, _BUCKET]:
-        same = same & F.col(f"r.{name}").eqNullSafe(F.col(f"o.{name}"))
-    joined = r.join(o, same).select(*[F.col(f"r.{c}") for c in [*columns, _BUCKET]], F.col(f"o.{_BUCKET_OFFSET}"))
-    within = Window.partitionBy(*groups, _BUCKET).orderBy(*order)
-    return joined.select(
-        *columns, (F.col(_BUCKET_OFFSET) + F.row_number().over(within)).cast("long").alias(rank_col)
-    )
+    with_group = df.withColumn(_GROUP, F.struct(*[F.col(name).alias(f"g{i}") for i, name in enumerate(groups)], bucket.alias("bucket")))
+    counts = with_group.groupBy(_GROUP).agg(F.count(F.lit(1)).alias(_COUNT))
+    same_group = [f"{_GROUP}.g{i}" for i in range(len(groups))]
+    offsets = counts.select(_GROUP, _preceding_sum(_COUNT, [f"{_GROUP}.bucket"], same_group).alias(_OFFSET))
+    return _numbered(with_group, offsets, order, rank_col).select(*columns, rank_col)

@@ -1,11 +1,16 @@
 """The layered lake: bronze, silver and gold tables as Parquet folders.
 
-A :class:`Lake` is rooted in one folder; the versions of a table lie below
-``<root>/<layer>/<name>``. A write replaces a table in full (a rerun never adds
-rows): it makes a new version, which readers see only once it is complete, so a
-failed write leaves the earlier rows as they were. Earlier versions are kept;
-removing them is left to whoever looks after the storage. Tables can also be registered in the session catalog under a name so
-that SQL and reports read them by name without copying data.
+A :class:`Lake` is rooted in one folder; a table's rows lie in *pieces*, folders
+below ``<root>/<layer>/<name>``. Each write makes new pieces and then a new
+version, a one-row marker that names the pieces readers see. So a failed write
+leaves the earlier rows as they were, and a write that adds or replaces a few
+pieces (:mod:`vitalake.sources.increments`) leaves the others untouched.
+
+Replaced pieces stay for readers that still use them. A lake removes those that
+it wrote itself once they have been replaced for ``keep_replaced`` seconds;
+:meth:`Lake.replaced_pieces` lists all others for whoever looks after the storage.
+Tables can also be registered in the session catalog under a name so that SQL
+and reports read them by name without copying data.
 """
 
 from __future__ import annotations
@@ -14,16 +19,18 @@ import json
 import logging
 import time
 import uuid
+from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 log = logging.getLogger(__name__)
 
 LAYERS = ("bronze", "silver", "gold")
-_VERSION = "written_ns long, path string, schema string"
+_VERSION = "written_ns long, schema string, mark string, pieces array<struct<path: string, part: int, sources: array<string>>>"
 # Standard CSV quoting; text may hold line breaks. The null marker cannot occur in text, so an empty field stays null and "" stays empty.
 CSV_OPTIONS = {
     "header": "true",
@@ -43,24 +50,100 @@ class WriteResult:
     seconds: float
 
 
+@dataclass(frozen=True)
+class Piece:
+    """Some rows of a table: the folder that holds them, or None if there are none.
+
+    ``part`` is the number of the hash part its keys belong to, if the table is
+    cut by key; ``sources`` are the pieces of other tables it was made from.
+    """
+
+    path: str | None
+    part: int | None = None
+    sources: tuple[str, ...] = ()
+
+
+@dataclass(frozen=True)
+class Version:
+    """What readers see of a table; ``mark`` says how far its source has been read."""
+
+    schema: T.StructType
+    pieces: tuple[Piece, ...]
+    mark: str | None = None
+
+
 class Lake:
     """Versioned Parquet tables under ``root/<layer>/<name>``."""
 
-    def __init__(self, spark: SparkSession, root: str, file_format: str = "parquet"):
+    def __init__(self, spark: SparkSession, root: str, file_format: str = "parquet", keep_replaced: float = 3600):
         self.spark = spark
         self.root = root.rstrip("/")
         self.format = file_format
+        self.keep_replaced = keep_replaced
+        self._written: set[str] = set()
+        self._committed: dict[tuple[str, str], tuple[Piece, ...]] = {}
+        self._replaced: dict[str, float] = {}
 
     def path(self, layer: str, name: str) -> str:
-        """The data folder of the table's newest complete version."""
-        return self._newest(layer, name)["path"]
+        """The data folder of a table that was written in one piece."""
+        (piece,) = self.version(layer, name).pieces
+        return piece.path
 
     def _versions(self, layer: str, name: str) -> str:
         return f"{self.root}/{layer}/{name}/versions"
 
-    def _newest(self, layer: str, name: str) -> Row:
-        versions = self.spark.read.schema(_VERSION).parquet(self._versions(layer, name))
-        return versions.orderBy(F.desc("written_ns")).first()
+    def new_folder(self, layer: str, name: str) -> str:
+        """A folder for new rows of a table; readers do not see it before :meth:`commit` names it."""
+        path = f"{self.root}/{layer}/{name}/data-{uuid.uuid4().hex}"
+        self._written.add(path)
+        return path
+
+    def newest(self, layer: str, name: str) -> Version | None:
+        """The newest complete version of a table; None if it was never written."""
+        try:
+            versions = self.spark.read.schema(_VERSION).parquet(f"{self._versions(layer, name)}/*")
+        except AnalysisException:
+            return None
+        row = versions.orderBy(F.desc("written_ns")).first()
+        if row is None:
+            return None
+        pieces = tuple(Piece(p.path, p.part, tuple(p.sources)) for p in row.pieces)
+        return Version(T.StructType.fromJson(json.loads(row.schema)), pieces, row.mark)
+
+    def version(self, layer: str, name: str) -> Version:
+        found = self.newest(layer, name)
+        if found is None:
+            raise LookupError(f"{self.root} has no table {layer}.{name}")
+        return found
+
+    def commit(self, layer: str, name: str, version: Version) -> None:
+        """Let readers see ``version`` from now on."""
+        pieces = [(p.path, p.part, list(p.sources)) for p in version.pieces]
+        now = time.time_ns()
+        marker = self.spark.createDataFrame([(now, version.schema.json(), version.mark, pieces)], _VERSION)
+        marker.coalesce(1).write.parquet(f"{self._versions(layer, name)}/{now:020d}")
+        named = {p.path for p in version.pieces}
+        for piece in self._committed.get((layer, name), ()):
+            if piece.path and piece.path not in named and piece.path.split("/part=")[0] in self._written:
+                self._replaced[piece.path] = time.monotonic()
+        self._committed[layer, name] = version.pieces
+        self.remove_replaced()
+
+    def remove_replaced(self) -> None:
+        """Remove the pieces that this lake object wrote and that were replaced long enough ago."""
+        for path, since in list(self._replaced.items()):
+            if time.monotonic() - since >= self.keep_replaced:
+                folder = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+                folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(folder, True)
+                del self._replaced[path]
+
+    def replaced_pieces(self, layer: str, name: str) -> DataFrame:
+        """(path, last_seen): pieces that earlier versions named and the newest does not, with the time of the last that did."""
+        versions = self.spark.read.schema(_VERSION).parquet(f"{self._versions(layer, name)}/*")
+        newest = versions.agg(F.max("written_ns")).first()[0]
+        named = versions.select("written_ns", F.explode("pieces.path").alias("path")).where(F.col("path").isNotNull())
+        last = named.groupBy("path").agg(F.max("written_ns").alias("last_ns")).where(F.col("last_ns") < newest)
+        return last.select("path", F.timestamp_micros((F.col("last_ns") / 1000).cast("long")).alias("last_seen"))
 
     def overwrite(
         self,
@@ -83,7 +166,7 @@ class Lake:
         * otherwise each task writes its own rows per partition value, with no
           shuffle (right for few distinct values, such as a table name).
         """
-        path = f"{self.root}/{layer}/{name}/data-{uuid.uuid4().hex}"
+        path = self.new_folder(layer, name)
         writer_df = df
         if partition_by and not clustered and sort_within:
             writer_df = df.repartitionByRange(*partition_by, *sort_within)
@@ -93,8 +176,7 @@ class Lake:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.save(path)
-        version = self.spark.createDataFrame([(time.time_ns(), path, df.schema.json())], _VERSION)
-        version.coalesce(1).write.mode("append").parquet(self._versions(layer, name))
+        self.commit(layer, name, Version(df.schema, (Piece(path),)))
         return path
 
     def overwrite_counted(self, df: DataFrame, layer: str, name: str, **layout) -> WriteResult:
@@ -112,9 +194,15 @@ class Lake:
 
     def read(self, layer: str, name: str) -> DataFrame:
         """The newest complete version, with the columns it was written with even if it has no rows."""
-        newest = self._newest(layer, name)
-        schema = T.StructType.fromJson(json.loads(newest["schema"]))
-        return self.spark.read.format(self.format).schema(schema).load(newest["path"]).select(*schema.names)
+        version = self.version(layer, name)
+        return self.read_pieces(version.schema, version.pieces)
+
+    def read_pieces(self, schema: T.StructType, pieces: Iterable[Piece]) -> DataFrame:
+        """The rows of some pieces of a table."""
+        paths = [piece.path for piece in pieces if piece.path]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.format(self.format).schema(schema).load(paths).select(*[f"`{name}`" for name in schema.names])
 
     def register(self, qualified_name: str, layer: str, table: str) -> None:
         """Serve an existing table folder under ``qualified_name``, without copying data.
