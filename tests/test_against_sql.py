@@ -23,7 +23,11 @@ JOBS = {
     "dim_patient": jobs.dim_patient_job,
     "dim_icu_stay": jobs.dim_icu_stay_job,
     "dim_event_type": jobs.dim_event_type_job,
-    "vital_sign_report": jobs.vital_sign_report_job,
+    "silver_labevents": jobs.silver_labevents_job,
+    "fact_lab_results": jobs.fact_lab_results_job,
+    "stay_timeline": jobs.stay_timeline_job,
+    "data_quality_checks": jobs.data_quality_checks_job,
+    "icu_stay_features": jobs.icu_stay_features_job,
     "abnormal_readings_per_stay": jobs.abnormal_readings_per_stay_job,
     "duplicate_minute_keys": jobs.duplicate_minute_keys_job,
     "readings_per_item": jobs.readings_per_item_job,
@@ -45,6 +49,7 @@ JOBS = {
     "cdc_state_as_of": jobs.cdc_state_as_of_job,
     "cdc_contacts_current_state": jobs.cdc_contacts_current_state_job,
     "cdc_silver_d_items": jobs.cdc_silver_d_items_job,
+    "cdc_live_replica": jobs.cdc_live_replica_job,
 }
 
 FOLDERS = ["sf0.001", "odd"]
@@ -54,7 +59,7 @@ FOLDERS = ["sf0.001", "odd"]
 @pytest.mark.parametrize("name", sorted(JOBS))
 def test_job_matches_sql(spark, name, folder):
     source = data_dir() / folder
-    json_text = name == "cdc_route_tables"
+    json_text = name in ("cdc_route_tables", "cdc_live_replica")
     got = spark_rows(JOBS[name](spark, str(source)), json_text)
     want = sql_rows(duck(source), ORACLE_SQL[name], json_text)
     assert got == want, difference(got, want)

@@ -44,3 +44,29 @@ def test_reports_hold_every_joined_reading(spark, folder):
         assert Counter(map(tuple, one)) == Counter({r: n for r, n in everything.items() if (r[subject], r[stay]) == chosen})
         places = [(r.full_datetime, list(KINDS.values()).index(r.bp_type)) for r in one]
         assert places == sorted(places)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_the_vital_sign_report_flags_every_joined_reading(spark, folder):
+    source = str(data_dir() / folder)
+    workspace = jobs.Workspace(spark, source)
+    patients, stays, items = (table.collect() for table in workspace.dims())
+    chosen = f"subject_id = {reports.REPORT_SUBJECT} AND stay_id = {reports.REPORT_STAY} AND timekey IS NOT NULL"
+    known = sum(r.subject_id == reports.REPORT_SUBJECT for r in patients) * sum(r.stay_id == reports.REPORT_STAY for r in stays)
+    expected: Counter = Counter()
+    for reading in workspace.readings().where(chosen).collect():
+        value, minute = reading.value_of_measurements, datetime.strptime(str(reading.timekey)[:12], "%Y%m%d%H%M")
+        for item in items:
+            if item.itemid == reading.itemid:
+                low, high = (None if bound == -1 else bound for bound in (item.lownormalvalue, item.highnormalvalue))
+                flag = "unknown" if value is None or low is None or high is None else "normal"
+                if value is not None and high is not None and value > high:
+                    flag = "high"
+                if value is not None and low is not None and value < low:
+                    flag = "low"
+                ids = (reading.subject_id, reading.stay_id, minute, item.itemid, item.vital_sign_type)
+                expected[(*ids, value, reading.unit_of_measurements, low, high, flag)] += known
+    assert expected
+    found = jobs.vital_sign_report_job(spark, source).collect()
+    assert Counter(map(tuple, found)) == expected
+    assert [(r.full_datetime, r.itemid) for r in found] == sorted((r.full_datetime, r.itemid) for r in found)

@@ -13,7 +13,6 @@ dimension; its dense IDs come from :func:`dense_ids_by_key`.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -131,37 +130,21 @@ def dim_time_for_fact(spark: SparkSession, fact: DataFrame) -> DataFrame:
     return dim_time(spark, first_key, last_key)
 
 
-@dataclass
-class KeyedStar:
-    """Dimensions with surrogate keys, and the fact pointing at them."""
-
-    dimensions: dict[str, DataFrame]
-    fact: DataFrame
-
-
 def surrogate_keys(dim: DataFrame, key: str, sk_col: str) -> DataFrame:
     """Distinct dimension rows numbered 1..n in ascending natural-key order."""
     keyed = dense_ids_by_key(dim.distinct(), key, sk_col)
     return keyed.select(sk_col, *dim.columns)
 
 
-def surrogate_keyed_star(fact: DataFrame, dims: list[tuple[str, str, DataFrame]]) -> KeyedStar:
-    """Give each ``(name, natural key, dimension)`` surrogate keys and re-key the fact.
+def surrogate_keyed_fact(fact: DataFrame, dims: list[tuple[str, str, DataFrame]]) -> DataFrame:
+    """The fact pointing at dimensions ``(name, natural key, dimension with surrogate keys)``.
 
     The fact gets ``<name>_sk`` per dimension: the least surrogate among the
     dimension rows with the fact's natural key, null if none. Each lookup is
     pre-aggregated to one row per natural key before the left join.
     """
-    keyed: dict[str, DataFrame] = {}
     out = fact
-    sk_columns = []
     for name, key, dim in dims:
         sk = f"{name}_sk"
-        keyed[name] = surrogate_keys(dim, key, sk)
-        lookup = keyed[name].groupBy(key).agg(F.min(sk).alias(sk))
-        out = out.join(lookup, key, "left")
-        sk_columns.append(sk)
-    return KeyedStar(
-        keyed,
-        out.select("ID", *sk_columns, "timekey", "value_of_measurements", "unit_of_measurements"),
-    )
+        out = out.join(dim.groupBy(key).agg(F.min(sk).alias(sk)), key, "left")
+    return out.select("ID", *[f"{name}_sk" for name, _, _ in dims], "timekey", "value_of_measurements", "unit_of_measurements")

@@ -9,6 +9,7 @@ DataFrame, usually read back from what it wrote.
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,12 +17,16 @@ from pyspark.sql import functions as F
 
 from vitalake.operators import cleaning, quality, star as star_ops
 from vitalake.operators.cleaning import SILVER_RULES
+from vitalake.operators.expectations import check_tables
+from vitalake.operators.labs import fact_lab_results
 from vitalake.operators.profiling import (
     distinct_subjects_per_item_approx,
     readings_per_item,
     split_column_profile,
     split_column_quantiles,
 )
+from vitalake.operators.risk_model import fit_risk_model, prediction_quality
+from vitalake.operators.stay_features import VITAL_NAMES, icu_stay_features
 from vitalake.plans import reports
 from vitalake.plans.reports import Star
 from vitalake.session import lake_root, run_started_at, use_utc
@@ -200,13 +205,74 @@ def fact_vital_signs_job(spark: SparkSession, source_folder: str) -> DataFrame:
 def surrogate_key_star_job(spark: SparkSession, source_folder: str) -> DataFrame:
     """Give three dimensions integer surrogate keys and point the fact at them."""
     ws = Workspace(spark, source_folder)
-    patients, stays, events = ws.dims()
-    keyed = star_ops.surrogate_keyed_star(
-        ws.fact(), [("patient", "subject_id", patients), ("stay", "stay_id", stays), ("event_type", "itemid", events)]
-    )
-    for name, dim in keyed.dimensions.items():
-        ws.lake.overwrite(dim, "gold", f"dim_{name}_keyed")
-    return _write_read(ws, keyed.fact, "gold", "fact_icu_vital_sign_event_keyed")
+    keyed = []
+    for (name, key), dim in zip([("patient", "subject_id"), ("stay", "stay_id"), ("event_type", "itemid")], ws.dims(), strict=True):
+        ws.lake.overwrite(star_ops.surrogate_keys(dim, key, f"{name}_sk"), "gold", f"dim_{name}_keyed")
+        keyed.append((name, key, ws.lake.read("gold", f"dim_{name}_keyed")))
+    return _write_read(ws, star_ops.surrogate_keyed_fact(ws.fact(), keyed), "gold", "fact_icu_vital_sign_event_keyed")
+
+
+def write_lab_fact(ws: Workspace) -> DataFrame:
+    """Build and replace the gold lab fact, each file sorted by subject and stay."""
+    labs = fact_lab_results(ws.silver("labevents"), ws.silver("icustays"))
+    return _write_read(ws, labs.sortWithinPartitions("subject_id", "stay_id"), "gold", "fact_lab_results")
+
+
+def fact_lab_results_job(spark: SparkSession, source_folder: str) -> DataFrame:
+    """Build and replace the gold lab fact: every lab result with its ICU stay."""
+    return write_lab_fact(Workspace(spark, source_folder))
+
+
+def write_stay_features(ws: Workspace) -> DataFrame:
+    """Build and replace the gold feature table."""
+    tables = [ws.raw.table(name) for name in ("admissions", "chartevents", "labevents")]
+    return _write_read(ws, icu_stay_features(ws.raw.table("icustays"), ws.dims()[0], *tables), "gold", "icu_stay_features")
+
+
+def icu_stay_features_job(spark: SparkSession, source_folder: str) -> DataFrame:
+    """Build and replace the features of every ICU stay: patient, first day, outcome."""
+    return write_stay_features(Workspace(spark, source_folder))
+
+
+#: What the mortality model looks at.
+RISK_FEATURES = ("age", "male", *VITAL_NAMES, "labs", "abnormal_labs")
+
+
+def icu_mortality_model_job(spark: SparkSession, source_folder: str) -> DataFrame:
+    """Fit and store a model of death in hospital, and score every stay with it.
+
+    A fifth of the patients is held out; the model's quality on their stays is
+    stored beside it.
+    """
+    ws = Workspace(spark, source_folder)
+    male = F.when(F.col("gender") == "M", 1).when(F.col("gender") == "F", 0)
+    training = F.col("died").isNotNull() & (F.pmod("subject_id", F.lit(5)) != 0)
+    stays = stored_gold(ws, "icu_stay_features").withColumns({"male": male, "in_training": training})
+    model = fit_risk_model(stays.where("in_training"), RISK_FEATURES, "died")
+    ws.lake.overwrite(model.save(spark), "gold", "icu_mortality_model")
+    scored = _write_read(ws, stays.select("stay_id", "subject_id", "in_training", "died", model.risk().alias("risk")), "gold", "icu_mortality_risk")
+    ws.lake.overwrite(prediction_quality(scored.where("NOT in_training"), "died"), "gold", "icu_mortality_quality")
+    log.info("mortality model on unseen patients: %s", ws.lake.read("gold", "icu_mortality_quality").first())
+    return scored
+
+
+#: How each gold table is made. One that needs another takes it from the lake.
+GOLD_BUILDERS: dict[str, Callable[[Workspace], DataFrame]] = {
+    "dim_patient": lambda ws: _write_read(ws, ws.dims()[0], "gold", "dim_patient"),
+    "dim_icu_stay": lambda ws: _write_read(ws, ws.dims()[1], "gold", "dim_icu_stay"),
+    "dim_event_type": lambda ws: _write_read(ws, ws.dims()[2], "gold", "dim_event_type"),
+    "fact_icu_vital_sign_event": lambda ws: write_fact(ws, ws.fact()),
+    "fact_lab_results": write_lab_fact,
+    "icu_stay_features": write_stay_features,
+    "dim_time": lambda ws: write_dim_time(ws, stored_gold(ws, "fact_icu_vital_sign_event")),
+}
+
+
+def stored_gold(ws: Workspace, name: str) -> DataFrame:
+    """A gold table as the lake holds it; it is built first only if the lake lacks it."""
+    if ws.lake.newest("gold", name) is None:
+        return GOLD_BUILDERS[name](ws)
+    return ws.lake.read("gold", name)
 
 
 def star_integrity_job(spark: SparkSession, source_folder: str) -> DataFrame:
@@ -331,7 +397,20 @@ def stay_readings_job(
 ) -> DataFrame:
     """One stay's pressure readings from the fact with each item's name."""
     ws = Workspace(spark, source_folder)
-    return reports.stay_readings(ws.fact(), ws.dims()[2], subject=subject, stay=stay)
+    fact, events = stored_gold(ws, "fact_icu_vital_sign_event"), stored_gold(ws, "dim_event_type")
+    return reports.stay_readings(fact, events, subject=subject, stay=stay)
+
+
+def stay_timeline_job(spark: SparkSession, source_folder: str, subject: int | None = None, stay: int | None = None) -> DataFrame:
+    """Vital signs and lab results of one stay on one time axis, from the stored star.
+
+    Without a stay, the one with most lab results is shown.
+    """
+    ws = Workspace(spark, source_folder)
+    vitals, labs, events = (stored_gold(ws, name) for name in ("fact_icu_vital_sign_event", "fact_lab_results", "dim_event_type"))
+    if stay is None or subject is None:
+        subject, stay = reports.stay_with_most_labs(labs)
+    return reports.stay_timeline(vitals, labs, events, subject, stay)
 
 
 def vital_sign_report_job(
@@ -396,6 +475,12 @@ def column_null_profile_job(spark: SparkSession, source_folder: str, table: str
     return quality.column_null_profile(ws.raw.table(table))
 
 
+def data_quality_checks_job(spark: SparkSession, source_folder: str) -> DataFrame:
+    """Check the raw tables before cleaning and put failing rows into quarantine; one row per check."""
+    ws = Workspace(spark, source_folder)
+    return check_tables(ws.lake, ws.raw.table)
+
+
 def layer_row_reconciliation_job(spark: SparkSession, source_folder: str) -> DataFrame:
     """Raw to silver row counts for the four cleaned tables."""
     ws = Workspace(spark, source_folder)
@@ -574,7 +659,18 @@ def cdc_current_state_stream_job(spark: SparkSession, source_folder: str) -> Dat
         spark, ws.message_stream(), state_folder, checkpoint, trigger=stream_jobs.Trigger(available_now=True)
     )
     query.awaitTermination()
-    return stream_jobs.latest_state(spark, state_folder, stream_jobs.latest_version(spark, state_folder))
+    return stream_jobs.latest_state(spark, state_folder)
+
+
+def cdc_live_replica_job(spark: SparkSession, source_folder: str) -> DataFrame:
+    """Keep copies of all captured tables from the whole change log; returns their rows.
+
+    Here the job ends once the log is consumed; with a period as its trigger it runs until stopped.
+    """
+    ws = Workspace(spark, source_folder)
+    folder, checkpoint = f"{ws.root}/replica", f"{ws.root}/checkpoints/replica"
+    stream_jobs.live_replica_stream(spark, ws.message_stream(), folder, checkpoint, trigger=stream_jobs.Trigger(available_now=True)).awaitTermination()
+    return stream_jobs.replica_rows(spark, folder)
 
 
 __all__ = [name for name in dir() if name.endswith("_job")] + ["Workspace", "lakehouse_batch_refresh", "write_gold"]

@@ -152,18 +152,87 @@ FLAG = """CASE WHEN value IS NULL THEN 'unknown'
             WHEN low_normal IS NOT NULL AND high_normal IS NOT NULL THEN 'normal'
             ELSE 'unknown' END"""
 
-VITAL_SIGN_REPORT_SQL = f"""WITH {STAR_CTES},
-rows AS (
-  SELECT f.subject_id, f.stay_id, {_minute('f.timekey')} AS full_datetime, f.itemid, de.vital_sign_type,
-         f.value_of_measurements AS value, f.unit_of_measurements AS unit,
-         nullif(de.lownormalvalue, -1.0) AS low_normal, nullif(de.highnormalvalue, -1.0) AS high_normal
-  FROM fact f
-  JOIN dim_patient dp ON f.subject_id = dp.subject_id
-  JOIN dim_icu_stay di ON f.stay_id = di.stay_id
-  JOIN dim_event_type de ON f.itemid = de.itemid
-  WHERE f.timekey IS NOT NULL AND f.subject_id = {SUBJECT} AND f.stay_id = {STAY}
+SILVER_LABEVENTS_CTE = f"""
+silver_labevents AS (
+  SELECT * REPLACE (trim(value, ' ') AS value, trim(valueuom, ' ') AS valueuom,
+                    {_rescaled_ts('charttime')} AS charttime, {_rescaled_ts('storetime')} AS storetime)
+  FROM (SELECT DISTINCT * FROM labevents) WHERE subject_id IS NOT NULL AND itemid IS NOT NULL
+)"""
+
+# A correlated look-up per result, where the job joins on days.
+LAB_FACT_CTE = f"""
+lab_fact AS (
+  SELECT labevent_id, subject_id,
+         (SELECT arg_min(s.stay_id, (-epoch_us(s.intime), s.stay_id)) FROM silver_icustays s
+          WHERE s.subject_id = l.subject_id AND l.charttime >= s.intime AND l.charttime <= s.outtime) AS stay_id,
+         itemid, {_key('charttime')} AS timekey, valuenum AS value_of_measurements, valueuom AS unit_of_measurements,
+         ref_range_lower AS lownormalvalue, ref_range_upper AS highnormalvalue
+  FROM silver_labevents l
+)"""
+
+SILVER_LABEVENTS_SQL = _with(SILVER_LABEVENTS_CTE) + "\nSELECT * FROM silver_labevents"
+FACT_LAB_RESULTS_SQL = _with(SILVER_LABEVENTS_CTE, SILVER_ICUSTAYS_CTE, LAB_FACT_CTE) + "\nSELECT * FROM lab_fact"
+
+STAY_TIMELINE_SQL = f"""WITH {STAR_CTES},{SILVER_LABEVENTS_CTE},{LAB_FACT_CTE},
+chosen AS (SELECT stay_id, min(subject_id) AS subject_id FROM lab_fact WHERE stay_id IS NOT NULL
+           GROUP BY stay_id ORDER BY count(*) DESC, stay_id LIMIT 1),
+measured AS (
+  SELECT subject_id, stay_id, timekey, 'lab' AS kind, itemid, value_of_measurements AS value, unit_of_measurements AS unit,
+         lownormalvalue AS low_normal, highnormalvalue AS high_normal
+  FROM lab_fact SEMI JOIN chosen USING (subject_id, stay_id)
+  UNION ALL
+  SELECT subject_id, stay_id, timekey, 'vital', itemid, value_of_measurements, unit_of_measurements,
+         (SELECT CASE count(DISTINCT lownormalvalue) WHEN 1 THEN nullif(max(lownormalvalue), -1) END FROM dim_event_type d WHERE d.itemid = f.itemid),
+         (SELECT CASE count(DISTINCT highnormalvalue) WHEN 1 THEN nullif(max(highnormalvalue), -1) END FROM dim_event_type d WHERE d.itemid = f.itemid)
+  FROM fact f SEMI JOIN chosen USING (subject_id, stay_id)
+)
+SELECT subject_id, stay_id, {_minute('timekey')} AS full_datetime, kind, itemid, value, unit, low_normal, high_normal, {FLAG} AS flag
+FROM measured WHERE timekey IS NOT NULL"""
+
+def _first_day(event: str) -> str:
+    return f"{event}.charttime >= s.intime AND {event}.charttime < s.intime + INTERVAL 24 HOURS"
+
+
+def _first_day_median(item: int) -> str:
+    return f"(SELECT median(valuenum) FROM (SELECT DISTINCT * FROM chartevents) c WHERE c.stay_id = s.stay_id AND itemid = {item} AND {_first_day('c')})"
+
+
+ICU_STAY_FEATURES_SQL = f"""WITH {SILVER_PATIENTS_CTE}
+SELECT stay_id, subject_id,
+       (SELECT CASE count(DISTINCT anchor_age) WHEN 1 THEN min(anchor_age) END FROM silver_patients p WHERE p.subject_id = s.subject_id) AS age,
+       (SELECT CASE count(DISTINCT gender) WHEN 1 THEN min(gender) END FROM silver_patients p WHERE p.subject_id = s.subject_id) AS gender,
+       {', '.join(_first_day_median(item) for item in (220045, 220050, 220051, 220052, 220277))},
+       (SELECT count(*) FROM labevents l WHERE l.subject_id = s.subject_id AND {_first_day('l')}) AS labs,
+       (SELECT count(*) FROM labevents l WHERE l.subject_id = s.subject_id AND l.flag = 'abnormal' AND {_first_day('l')}) AS abnormal_labs,
+       (SELECT CAST(min(hospital_expire_flag) AS INTEGER) FROM admissions a WHERE a.hadm_id = s.hadm_id) AS died
+FROM (SELECT DISTINCT * FROM icustays) s
+WHERE stay_id IS NOT NULL AND subject_id IS NOT NULL AND hadm_id IS NOT NULL"""
+
+
+def _check(table: str, check: str, column: str, failed: str) -> str:
+    checked = "count(*)" if check == "not_null" else f"count({column})"
+    return (
+        f"SELECT '{table}' AS table_name, '{check}' AS check_name, '{column}' AS column_name, {checked} AS checked_rows, "
+        f"count(*) FILTER ({failed}) AS failed_rows, failed_rows = 0 AS passed FROM {table} t"
+    )
+
+
+def _checks(table: str, not_null: str, unique: str, owners: dict[str, str], times: str) -> list[str]:
+    window = "'2100-07-25 00:00:00+00' AND TIMESTAMPTZ '2220-07-26 16:00:00+00'"
+    return [
+        *[_check(table, "not_null", c, f"{c} IS NULL") for c in not_null.split()],
+        *[_check(table, "unique", c, f"{c} IN (SELECT {c} FROM {table} GROUP BY {c} HAVING count(*) > 1)") for c in unique.split()],
+        *[_check(table, "reference", c, f"{c} IS NOT NULL AND NOT EXISTS (FROM {o} o WHERE o.{c} = t.{c})") for c, o in owners.items()],
+        *[_check(table, "in_window", c, f"CAST({c} AS TIMESTAMPTZ) NOT BETWEEN TIMESTAMPTZ {window}") for c in times.split()],
+    ]
+
+
+DATA_QUALITY_CHECKS_SQL = "\nUNION ALL\n".join(
+    _checks("patients", "subject_id gender anchor_age anchor_year", "subject_id", {}, "dod")
+    + _checks("icustays", "stay_id subject_id hadm_id", "stay_id", {"subject_id": "patients"}, "intime outtime")
+    + _checks("d_items", "itemid label linksto category", "itemid", {}, "")
+    + _checks("chartevents", "subject_id stay_id itemid", "", {"subject_id": "patients", "stay_id": "icustays", "itemid": "d_items"}, "charttime storetime")
 )
-SELECT *, {FLAG} AS flag FROM rows ORDER BY full_datetime, itemid"""
 
 ABNORMAL_READINGS_PER_STAY_SQL = f"""WITH {STAR_CTES},
 bounds AS (
@@ -420,6 +489,11 @@ CDC_CONTACTS_CURRENT_STATE_SQL = _current_state(
     "make_timestamp(TRY_CAST(json_extract_string(after, '$.created_at') AS BIGINT)) AS created_at",
 )
 
+CDC_LIVE_REPLICA_SQL = "\nUNION ALL\n".join(
+    "SELECT * FROM (" + _current_state(topic, key, f"'{name}' AS table_name, k AS row_key, CAST(after AS VARCHAR) AS after, ts_ms") + ")"
+    for name, topic, key in [("d_items", "clinicaldb.public.d_items", "itemid"), ("contacts", "clinicaldb.public.contacts", "id")]
+)
+
 CDC_SILVER_D_ITEMS_SQL = (
     "WITH current_items AS ("
     + _current_state("clinicaldb.public.d_items", "itemid", _d_items_image("after"))
@@ -443,7 +517,11 @@ ORACLE_SQL: dict[str, str] = {
     "dim_icu_stay": DIM_ICU_STAY_SQL,
     "dim_event_type": DIM_EVENT_TYPE_SQL,
     "dim_time_fact_range": DIM_TIME_FACT_RANGE_SQL,
-    "vital_sign_report": VITAL_SIGN_REPORT_SQL,
+    "silver_labevents": SILVER_LABEVENTS_SQL,
+    "fact_lab_results": FACT_LAB_RESULTS_SQL,
+    "stay_timeline": STAY_TIMELINE_SQL,
+    "data_quality_checks": DATA_QUALITY_CHECKS_SQL,
+    "icu_stay_features": ICU_STAY_FEATURES_SQL,
     "abnormal_readings_per_stay": ABNORMAL_READINGS_PER_STAY_SQL,
     "duplicate_minute_keys": DUPLICATE_MINUTE_KEYS_SQL,
     "readings_per_item": READINGS_PER_ITEM_SQL,
@@ -465,4 +543,5 @@ ORACLE_SQL: dict[str, str] = {
     "cdc_state_as_of": CDC_STATE_AS_OF_SQL,
     "cdc_contacts_current_state": CDC_CONTACTS_CURRENT_STATE_SQL,
     "cdc_silver_d_items": CDC_SILVER_D_ITEMS_SQL,
+    "cdc_live_replica": CDC_LIVE_REPLICA_SQL,
 }

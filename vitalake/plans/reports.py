@@ -204,6 +204,45 @@ def stay_readings(
     return rows.join(names, "itemid", "left").select(*fact.columns, "vital_sign_type")
 
 
+def stay_with_most_labs(lab_fact: DataFrame) -> tuple[int | None, int | None]:
+    """(subject_id, stay_id) of the stay with most lab results, the smallest id of several; nulls if no result has a stay."""
+    counts = lab_fact.where("stay_id IS NOT NULL").groupBy("stay_id").agg(F.count("*").alias("results"), F.min("subject_id").alias("subject_id"))
+    row = counts.orderBy(F.desc("results"), "stay_id").first()
+    return (row.subject_id, row.stay_id) if row else (None, None)
+
+
+def stay_timeline(vital_fact: DataFrame, lab_fact: DataFrame, dim_event_type: DataFrame, subject: int | None, stay: int | None) -> DataFrame:
+    """One stay's vital signs and lab results in order of time, each with its normal range and a flag.
+
+    A vital item's bound is unknown where the dimension has none or its rows
+    disagree on it; a lab result brings its own bounds.
+    """
+
+    def agreed(name: str) -> Column:
+        return F.when(F.min(name) == F.max(name), known_bound(F.min(name)))
+
+    bounds = dim_event_type.groupBy("itemid").agg(*[agreed(name).alias(name) for name in ("lownormalvalue", "highnormalvalue")])
+    chosen = (F.col("subject_id") == F.lit(subject)) & (F.col("stay_id") == F.lit(stay)) & F.col("timekey").isNotNull()
+    vitals = vital_fact.where(chosen).join(bounds, "itemid", "left").withColumn("kind", F.lit("vital"))
+    labs = lab_fact.where(chosen).withColumn("kind", F.lit("lab"))
+    rows = [
+        part.select(
+            "subject_id",
+            "stay_id",
+            key_to_minute_start("timekey").alias("full_datetime"),
+            "kind",
+            "itemid",
+            F.col("value_of_measurements").alias("value"),
+            F.col("unit_of_measurements").alias("unit"),
+            F.col("lownormalvalue").alias("low_normal"),
+            F.col("highnormalvalue").alias("high_normal"),
+        )
+        for part in (vitals, labs)
+    ]
+    flag = vital_flag(F.col("value"), F.col("low_normal"), F.col("high_normal"))
+    return rows[0].unionByName(rows[1]).withColumn("flag", flag).orderBy("full_datetime", "kind", "itemid")
+
+
 def align_pressure_triplets(fact: DataFrame, items: tuple[int, ...] = PRESSURE_ITEMS) -> DataFrame:
     """Give pressure readings charted together one shared minute.
 

@@ -1,11 +1,12 @@
 """Bringing tables of a lake up to date from what is new or changed in their source.
 
-There are three ways, each of which writes nothing if nothing changed:
+There are four ways, each of which writes nothing if nothing changed:
 
 * :func:`append_new_rows` for event tables, which only grow: rows stored after
   the table's mark are added as a piece of their own.
 * :func:`merge_changed_keys` for keyed tables, whose rows change: the table is cut
   into parts by key, and only parts that hold a changed key are written again.
+* :func:`merge_into_parts` for keyed tables whose changes arrive by themselves.
 * :func:`derive` for tables made from another table of the lake: only the pieces
   of that table which are new since the last time are read.
 
@@ -92,6 +93,25 @@ def merge_changed_keys(
     return touched
 
 
+def merge_into_parts(
+    lake: Lake, changes: DataFrame, layer: str, name: str, key: str, merge: Callable[[DataFrame | None, DataFrame], DataFrame], parts: int = PARTS
+) -> list[int]:
+    """Merge keyed changes into the parts of a table that hold their keys; returns these parts.
+
+    ``merge`` gets the stored rows of the parts (None before the first merge) and the changes.
+    """
+    touched = sorted(r[0] for r in changes.select(key_part(key, parts)).distinct().collect())
+    if not touched:
+        return []
+    known = lake.newest(layer, name)
+    pieces = known.pieces if known else ()
+    stored = lake.read_pieces(known.schema, [p for p in pieces if p.part in touched]) if known else None
+    rows = merge(stored, changes)
+    others = tuple(p for p in pieces if p.part not in touched)
+    lake.commit(layer, name, Version(rows.schema, others + _write_parts(lake, rows, layer, name, key, parts)))
+    return touched
+
+
 def _write_parts(lake: Lake, rows: DataFrame, layer: str, name: str, key: str, parts: int) -> tuple[Piece, ...]:
     """Write rows into one folder per part of their keys."""
     path = lake.new_folder(layer, name)

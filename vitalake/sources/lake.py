@@ -29,7 +29,6 @@ from pyspark.sql import types as T
 
 log = logging.getLogger(__name__)
 
-LAYERS = ("bronze", "silver", "gold")
 _VERSION = "written_ns long, schema string, mark string, pieces array<struct<path: string, part: int, sources: array<string>>>"
 # Standard CSV quoting; text may hold line breaks. The null marker cannot occur in text, so an empty field stays null and "" stays empty.
 CSV_OPTIONS = {

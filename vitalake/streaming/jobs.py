@@ -11,17 +11,18 @@ rows; the default triggers match the periods the jobs were designed for.
 
 from __future__ import annotations
 
-import uuid
 from dataclasses import dataclass
 from zlib import crc32
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from vitalake.sources.increments import merge_into_parts
+from vitalake.sources.lake import Lake
 from vitalake.streaming.cdc import (
+    CONTACTS_TOPIC,
     D_ITEMS_FIELDS,
     D_ITEMS_TOPIC,
     cdc_after_image,
@@ -162,46 +163,25 @@ def after_image_to_table(
 
 
 class StateStore:
-    """Versioned state of a keyed table.
-
-    Every batch is merged into the newest version and makes the next one: a new
-    data folder (unique per attempt), then a one-row marker ``commits/v<n>``
-    naming it. Merging is repeatable: the latest change of a key wins whatever
-    the order, so a retried batch, or a whole log read again under a new
-    checkpoint, ends in the same state. An attempt that died before its marker
-    leaves a folder that readers never see. Removed keys stay in the state as
-    markers, so an older change arriving later cannot revive them.
+    """Current states of keyed tables, each cut into parts by key.
+
+    A batch of changes rewrites only the parts that hold its keys. Merging is
+    repeatable: the latest change of a key wins whatever the order, so a retried
+    batch, or a whole log read again under a new checkpoint, ends in the same
+    state. Removed keys stay as markers, so an older change arriving later cannot
+    revive them. Replaced parts are removed an hour later.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self.folder = folder.rstrip("/")
-
-    def read(self, version: int) -> DataFrame | None:
-        """The state of a committed version; None if there is none."""
-        if version < 0:
-            return None
-        marker = self.spark.read.parquet(self._marker(version)).first()
-        return self.spark.read.parquet(marker["path"])
-
-    def _marker(self, version: int) -> str:
-        return f"{self.folder}/commits/v{version:012d}"
-
-    def apply(self, batch: DataFrame, key: str, fields) -> None:
-        newest = self.latest_version()
-        merged = merge_state(self.read(newest), keyed_changes(batch, key, fields))
-        data = f"{self.folder}/data/v{newest + 1:012d}-{uuid.uuid4().hex[:12]}"
-        merged.write.parquet(data)
-        marker = self.spark.createDataFrame([(data,)], "path string")
-        marker.coalesce(1).write.parquet(self._marker(newest + 1))
-
-    def latest_version(self) -> int:
-        """The newest committed version (-1 if none), from the listing of the markers; no data is read."""
-        try:
-            files = self.spark.read.parquet(f"{self.folder}/commits/v*").inputFiles()
-        except AnalysisException:
-            return -1
-        return max((int(p[1:]) for f in files for p in f.split("/") if p.startswith("v") and p[1:].isdigit()), default=-1)
+        self.lake = Lake(spark, folder)
+
+    def apply(self, changes: DataFrame, table: str) -> list[int]:
+        """Merge keyed changes (:func:`keyed_changes`) into a table's state; returns the parts written."""
+        return merge_into_parts(self.lake, changes, "state", table, "change_key", merge_state)
+
+    def read(self, table: str) -> DataFrame | None:
+        """The state of a table with its markers; None before its first change."""
+        return self.lake.read("state", table) if self.lake.newest("state", table) else None
 
 
 def current_state_stream(
@@ -218,25 +198,68 @@ def current_state_stream(
     store = StateStore(spark, state_folder)
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        store.apply(batch, key, fields)
+        store.apply(keyed_changes(batch, key, fields), topic)
 
     selected = messages.where(F.col("topic") == topic)
     writer = selected.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge_batch)
     return trigger.apply(writer).start()
 
 
-def latest_state(spark: SparkSession, state_folder: str, version: int, fields=D_ITEMS_FIELDS) -> DataFrame:
-    """The visible rows of the state in version ``version``."""
-    state = StateStore(spark, state_folder).read(version)
+def latest_state(spark: SparkSession, state_folder: str, fields=D_ITEMS_FIELDS, topic: str = D_ITEMS_TOPIC) -> DataFrame:
+    """The rows present in the state that :func:`current_state_stream` keeps."""
+    state = StateStore(spark, state_folder).read(topic)
     if state is None:
         schema = ", ".join(f"{name} {kind}" for name, kind in fields) + ", ts_ms bigint"
         return spark.createDataFrame([], schema)
     return visible_state(state, fields)
 
 
-def latest_version(spark: SparkSession, state_folder: str) -> int:
-    """The newest committed state version under ``state_folder`` (-1 if none)."""
-    return StateStore(spark, state_folder).latest_version()
+#: Captured tables: name, topic of its changes and whole-number key.
+CAPTURED_TABLES = (("d_items", D_ITEMS_TOPIC, "itemid"), ("contacts", CONTACTS_TOPIC, "id"))
+
+
+def live_replica_stream(
+    spark: SparkSession,
+    messages: DataFrame,
+    folder: str,
+    checkpoint: str,
+    tables: tuple[tuple[str, str, str], ...] = CAPTURED_TABLES,
+    trigger: Trigger = Trigger(60),
+) -> StreamingQuery:
+    """Keep copies of all captured tables from one change log, until stopped.
+
+    Each micro-batch appends its readable changes to ``<folder>/changes``, in a
+    folder of its own that a retry replaces, and merges them into the tables'
+    states. Rows stay JSON text, so tables of any shape share the job.
+    """
+    store = StateStore(spark, folder)
+    source = f"{crc32(checkpoint.encode()):08x}"
+
+    def apply_batch(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            readable = parse_envelopes(batch).where("readable")
+            readable.write.mode("overwrite").parquet(f"{folder}/changes/batch={source}-{batch_id:012d}")
+            for table, topic, key in tables:
+                store.apply(keyed_changes(batch.where(F.col("topic") == topic), key, None), table)
+        finally:
+            batch.unpersist()
+
+    selected = messages.where(F.col("topic").isin([topic for _, topic, _ in tables]))
+    writer = selected.writeStream.option("checkpointLocation", checkpoint).foreachBatch(apply_batch)
+    return trigger.apply(writer).start()
+
+
+def replica_rows(spark: SparkSession, folder: str, tables: tuple[tuple[str, str, str], ...] = CAPTURED_TABLES) -> DataFrame:
+    """(table_name, row_key, after, ts_ms): the rows present in all copies that :func:`live_replica_stream` keeps."""
+    store = StateStore(spark, folder)
+    found = spark.createDataFrame([], "table_name string, row_key bigint, after string, ts_ms bigint")
+    for table, _, _ in tables:
+        state = store.read(table)
+        if state is not None:
+            present = state.where("NOT removed")
+            found = found.unionByName(present.select(F.lit(table).alias("table_name"), F.col("change_key").alias("row_key"), F.col("image").alias("after"), "ts_ms"))
+    return found
 
 
 __all__ = [
@@ -250,8 +273,9 @@ __all__ = [
     "flatten_to_bronze",
     "is_delete",
     "kafka_stream",
-    "latest_version",
     "latest_state",
+    "live_replica_stream",
     "message_stream",
     "parse_envelopes",
+    "replica_rows",
 ]
