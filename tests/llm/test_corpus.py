@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import random
+import time
 from collections import defaultdict
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from vitalake.llm.class_ngrams import classify_words, encode_blocks, exchange_clusters, score_corpus
@@ -43,6 +45,34 @@ def test_names_around_an_article_do_not_hide_it():
     assert extract_main_text("<div class='page with-sidebar'><p>No article element</p></div>") == "No article element"
 
 
+LONG = "One paragraph of the article, with several words in it. " * 3
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<article>{}</article><section class='comments'><article class='comment'><p>{long}{long}{long}</p></article></section>",
+        "<article>{}</article><div id='comments'><article><p>{long}{long}{long}</p></article></div>",
+        "<div><a href='/'>Home</a> <a href='/a'>About us</a></div><div>{}</div><div>© 2024 Example</div>",
+        "<body><div>Home | About us</div>{}<div>© 2024 Example</div></body>",
+        "<div class=siteHeader>{long}</div><div>{}<div class='comments-section'><p>{long}</div></div><div class=user-comment>{long}</div><p class='site-footer'>{long}",
+        "<nav><ul><li><a>Home</a><li>About</ul><div>{}</div>",
+        "<article>{}<svg><path></svg></article>",
+    ],
+)
+def test_the_article_alone_and_whole(page):
+    boxes = "<div class=advert>Advert</div><div class='share-bar'>Share</div><form>Letter</form>"
+    article = f"<h1>Title</h1><p>Short.</p>{boxes}<p>{LONG}</p>{boxes}<p>{LONG}</p><p>End.</p>"
+    assert extract_main_text(page.replace("{}", article).replace("{long}", LONG)) == f"Title\n\nShort.\n\n{LONG.strip()}\n\n{LONG.strip()}\n\nEnd."
+
+
+def test_broken_pages_take_time_in_proportion():
+    started = time.monotonic()
+    for part in ("<b x ", "<div>", "<div class=ad>", "</div>", "<p>a", "<!-- ", "<a '", "<li>x", "<svg>", "<", "<nav><p>x", "<td><div>x"):
+        extract_main_text(part * 20_000)
+    assert time.monotonic() - started < 20
+
+
 def test_a_self_closing_svg_hides_nothing():
     assert extract_main_text('<svg class="icon"/><article><p>Before <svg/>and after<svg><text>No</text></svg></article>') == "Before and after"
 
