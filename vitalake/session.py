@@ -62,6 +62,12 @@ def new_run_folder(spark: SparkSession, label: str = "run") -> str:
     return f"{shared_folder(spark)}/vitalake/{label}-{stamp}-{uuid.uuid4().hex[:8]}"
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this run made, wherever Spark keeps it."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def lake_root(spark: SparkSession) -> str:
     """Where a job run keeps its lake: the ``vitalake.lake.root`` setting if the
     session has one (tables there are replaced in place by each run), else a

@@ -27,6 +27,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from vitalake.session import remove_folder
+
 log = logging.getLogger(__name__)
 
 _VERSION = "written_ns long, schema string, mark string, pieces array<struct<path: string, part: int, sources: array<string>>>"
@@ -132,8 +134,7 @@ class Lake:
         """Remove the pieces that this lake object wrote and that were replaced long enough ago."""
         for path, since in list(self._replaced.items()):
             if time.monotonic() - since >= self.keep_replaced:
-                folder = self.spark._jvm.org.apache.hadoop.fs.Path(path)
-                folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(folder, True)
+                remove_folder(self.spark, path)
                 del self._replaced[path]
 
     def replaced_pieces(self, layer: str, name: str) -> DataFrame:
