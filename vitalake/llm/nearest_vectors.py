@@ -3,9 +3,11 @@
 Fast pseudo-rotations (sign changes and Hadamard transforms) turn a vector, and
 the axis it points along most, with its sign, is its bucket. Lengths play no
 part in this, so a few long vectors do not crowd the others into one bucket. A
-query looks into the buckets of the axes nearest to it in each table and the
-candidates found are ranked by their exact inner products. Queries that find
-too few candidates are compared with all vectors.
+query looks into the buckets of the axes nearest to it in each table, at least
+until it has seen a certain number of vectors, and the candidates found are
+ranked by their exact inner products. As a large inner product may also come
+from a great length, every query meets the longest vectors too. Queries that
+find too few candidates are compared with all vectors.
 """
 
 from __future__ import annotations
@@ -19,7 +21,11 @@ from pyspark.sql import types as T
 from vitalake.llm.staging import stage
 
 TABLES = 4
-PROBES = 56
+PROBES = 24
+#: Vectors that a query sees in each table at least, however many buckets that takes.
+LEAST_SEEN = 1_000
+#: Longest vectors that every query is compared with.
+LONGEST = 1_000
 #: Vectors of one bucket that a task compares; larger buckets are dealt to several tasks.
 BUCKET_PART = 20_000
 
@@ -71,29 +77,39 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20, tables: i
     n_classes, size = classes.agg(F.count("*"), F.max(F.size("embedding"))).first()
     if not n_classes:
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    every = 2 << int(np.ceil(np.log2(size + 1)))
-    probes = every if n_classes <= 50 * k else min(probes, every)
+    n_axes = 2 << int(np.ceil(np.log2(size)))
+
+    def placed(rows: DataFrame, filled: np.ndarray | None = None) -> DataFrame:
+        """The rows in the bucket of their nearest axis; given how full the buckets are, in all those a query looks into."""
 
-    def buckets(count: int) -> Column:
         @F.pandas_udf(T.ArrayType(T.ArrayType(T.IntegerType())))
         def find(embeddings: pd.Series) -> pd.Series:
             rows = _matrix(embeddings, size)
-            units = np.hstack([rows / np.linalg.norm(rows, axis=1, keepdims=True), np.zeros((len(rows), 1))])
-            found = np.stack([nearest_axes(units, table, count) for table in range(tables)], axis=1)
-            return pd.Series(found.astype(np.int32).tolist())
-
-        return find("embedding")
-
-    def placed(rows: DataFrame, count: int) -> DataFrame:
-        tabled = rows.withColumn("found", buckets(count)).select("*", F.posexplode("found").alias("table", "axes")).drop("found")
+            units = rows / np.linalg.norm(rows, axis=1, keepdims=True)
+            axes = np.stack([nearest_axes(units, table, 1 if filled is None else n_axes) for table in range(tables)], axis=1)
+            if filled is None:
+                return pd.Series(axes.astype(np.int32).tolist())
+            seen = np.cumsum(np.take_along_axis(filled[None], axes, axis=2), axis=2)
+            counts = np.maximum((seen < LEAST_SEEN).sum(axis=2) + 1, probes)
+            return pd.Series([[near[:count].tolist() for near, count in zip(*row, strict=True)] for row in zip(axes, counts, strict=True)])
+
+        tabled = rows.withColumn("found", find("embedding")).select("*", F.posexplode("found").alias("table", "axes")).drop("found")
         return tabled.withColumn("bucket", F.explode("axes")).drop("axes")
 
-    points = placed(classes.select("ids", "embedding"), 1)
+    points = stage(placed(classes.select("ids", "embedding")), "points")
     # At most one row for each table and signed axis, so its size does not grow with the data.
-    parts = F.broadcast(points.groupBy("table", "bucket").agg(F.ceil(F.count("*") / bucket_part).cast("int").alias("parts")))
+    sizes = points.groupBy("table", "bucket").count().collect()
+    filled = np.zeros((tables, n_axes), np.int64)
+    for row in sizes:
+        filled[row["table"], row["bucket"]] = row["count"]
+    length = F.aggregate("embedding", F.lit(0.0), lambda total, x: total + x * x)
+    longest = classes.select("ids", "embedding").orderBy(length.desc(), "ids").limit(LONGEST)
+    points = points.unionByName(longest.withColumns({"table": F.lit(tables), "bucket": F.lit(0)}))
+    parts = vectors.sparkSession.createDataFrame([(r["table"], r["bucket"], -(-r["count"] // bucket_part)) for r in sizes] + [(tables, 0, 1)], "table int, bucket int, parts int")
+    parts = F.broadcast(parts)
     points = points.join(parts, ["table", "bucket"]).withColumn("part", F.pmod(F.xxhash64("ids"), "parts").cast("int")).drop("parts")
     asking = classes.filter("asked").select(F.col("ids")[0].alias("class_id"), "embedding")
-    queries = placed(asking, probes).join(parts, ["table", "bucket"]).withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    queries = placed(asking, filled).unionByName(asking.withColumns({"table": F.lit(tables), "bucket": F.lit(0)})).join(parts, ["table", "bucket"]).withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
 
     def rank(found: pd.DataFrame, asking: pd.DataFrame) -> pd.DataFrame:
         if not len(found) or not len(asking):
@@ -101,14 +117,16 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20, tables: i
         found = found.assign(first=found["ids"].str[0]).sort_values("first", ignore_index=True)
         corpus, near = _matrix(found["embedding"], size), []
         for start in range(0, len(asking), 256):
-            # einsum adds up each product alike, whatever else is in the block
-            scores = np.einsum("qd,nd->qn", _matrix(asking["q_embedding"].iloc[start : start + 256], size), corpus)
+            asked = _matrix(asking["q_embedding"].iloc[start : start + 256], size)
+            scores = asked @ corpus.T
             kept = min(k + 1, scores.shape[1])
-            bounds = np.partition(scores, -kept, axis=1)[:, -kept]
-            for row, bound in zip(scores, bounds, strict=True):
+            # The last digits of these products depend on what else is in the block: near ties are kept and added up anew.
+            bounds = np.partition(scores, -kept, axis=1)[:, -kept] - 1e-12 * np.abs(scores).max(axis=1)
+            for vector, row, bound in zip(asked, scores, bounds, strict=True):
                 best = np.flatnonzero(row >= bound)
-                best = best[np.argsort(-row[best], kind="stable")][:kept]
-                near.append([{"score": float(row[i]), "ids": found["ids"].iat[i]} for i in best])
+                exact = np.einsum("nd,d->n", corpus[best], vector)
+                order = np.argsort(-exact, kind="stable")[:kept]
+                near.append([{"score": float(exact[i]), "ids": found["ids"].iat[best[i]]} for i in order])
         return pd.DataFrame({"class_id": asking["q_class_id"], "near": near})
 
     def search(points: DataFrame, queries: DataFrame, keys: list[str]) -> DataFrame:
