@@ -10,6 +10,7 @@ import pytest
 import xxhash
 
 from vitalake.llm.simhash import _spanning, close_fingerprints, drop_near_duplicates, near_duplicates
+from vitalake.llm.source_mix import take_mix
 
 SCHEMA = "doc_id long, text string, fingerprint string, component_id string"
 
@@ -86,3 +87,12 @@ def test_spanning_links_connect_what_all_links_connect():
         few = _spanning(close)
         assert len(few) <= min(close.sum(), 480) and (density < 0.5 or len(few) < 120)
         assert classes(few) == classes(np.argwhere(close))
+
+
+def test_columns_may_have_any_name(spark):
+    columns = "doc_id long, source string, text string, repeated_id long, mix_row string, Mix_Copies int, row int, copies string, document int"
+    rows = [(i, "a", f"one two three {i // 2}", i, "mine", i, 1, "x", 2) for i in range(8)]
+    docs = spark.createDataFrame(rows, columns)
+    assert sorted(map(tuple, drop_near_duplicates(docs).collect())) == rows[::2]
+    mixed = take_mix(docs)
+    assert mixed.columns == docs.columns and set(map(tuple, mixed.collect())) <= set(rows)

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitalake.llm.components import connected_components
-from vitalake.llm.staging import stage
+from vitalake.llm.staging import held_if_small, stage
 from vitalake.llm.words import text_slices
 
 SEED = 42
@@ -86,11 +86,12 @@ def near_duplicates(
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 3) -> DataFrame:
     """Keep the document with the smallest ``doc_id`` of each component, all its columns unchanged.
 
-    Rows with a null ``doc_id`` cannot be told apart and stay.
+    Rows with a null ``doc_id`` cannot be told apart and stay. The texts stay where
+    they are unless there are very many copies.
     """
     found = near_duplicates(docs, shingle_words=shingle_words, radius=radius)
-    repeats = found.filter("doc_id <> component_id").select(F.col("doc_id").alias("repeated_id")).distinct()
-    return docs.join(repeats, F.col("doc_id") == F.col("repeated_id"), "left_anti")
+    repeats = held_if_small(found.filter("doc_id <> component_id").select("doc_id").distinct(), "repeats")
+    return docs.join(repeats, "doc_id", "left_anti").select(*docs.columns)
 
 
 def close_fingerprints(distinct: DataFrame, radius: int, group_fingerprints: int = GROUP_FINGERPRINTS) -> DataFrame:

@@ -13,10 +13,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vitalake.llm.staging import stage
+from vitalake.llm.staging import HELD_ROWS, free_name, held_if_small, stage
 from vitalake.llm.words import word_count
 
 MOST_COPIES = 2
+#: Parts that a source's rows are dealt to where the table of sources is too large for every executor.
+SALTS = 64
 #: Ranks are first counted in this many steps, so only documents at a source's cut are sorted.
 STEPS = 1 << 16
 
@@ -57,7 +59,7 @@ def mix_sources(docs: DataFrame, targets_of=None, total_share: float = 1.5, carr
     targets = (targets_of or five_two_one)(by_source, total_share)
     expected = _copies_by_length(sized, targets)
     length_class = _length_class()
-    drawn = _join_source(sized.withColumn("class", length_class), expected, ["class"])
+    drawn = _look_up(sized.withColumn("class", length_class), expected, ["class"])
     whole, rest = F.floor("expected"), F.col("expected") - F.floor("expected")
     u = (F.pmod(F.xxhash64(F.lit("mix"), "doc_id"), F.lit(1 << 52)) + 0.5) / float(1 << 52)
     odds = (u / (1 - u)) * (1 - rest) / rest
@@ -71,7 +73,7 @@ def mix_sources(docs: DataFrame, targets_of=None, total_share: float = 1.5, carr
     cut = steps.filter("before < room AND before + step_size >= room").select("source", F.col("step").alias("cut_step"), (F.col("room") - F.col("before")).alias("cut_room"))
     full = steps.groupBy("source").agg(F.max("room").alias("room"), F.sum("step_size").alias("drawable"))
     marks = _join_source(full, cut, [], "left").select("source", F.coalesce("cut_step", F.when(F.col("drawable") < F.col("room"), F.lit(STEPS + 1)).otherwise(-1)).alias("cut_step"), F.coalesce("cut_room", F.lit(0.0)).alias("cut_room"))
-    drawn = _join_source(drawn, marks, [], "left")
+    drawn = _look_up(drawn, marks, [], "left")
     at_cut = drawn.filter("step = cut_step")
     ranked = Window.partitionBy("source").orderBy("rank", "doc_id", "size")
     used = F.sum("size").over(ranked.rowsBetween(Window.unboundedPreceding, 0))
@@ -91,10 +93,12 @@ def five_two_one(sizes: DataFrame, total_share: float) -> DataFrame:
 def take_mix(docs: DataFrame, total_share: float = 1.5) -> DataFrame:
     """The mixed documents themselves: each row as often as the mix takes it, columns unchanged."""
     # Rows are told apart by a number of their own, as ids may be null or repeated.
-    rows = stage(docs.withColumn("mix_row", F.monotonically_increasing_id()), "mix-rows")
-    copies = mix_sources(rows, total_share=total_share, carried=("mix_row",)).filter("copies > 0").select("mix_row", F.col("copies").alias("mix_copies"))
-    taken = rows.join(copies, "mix_row")
-    return taken.withColumn("mix_copy", F.explode(F.sequence(F.lit(1), F.col("mix_copies").cast("int")))).select(*docs.columns)
+    row, times = free_name(docs, "mix_row"), free_name(docs, "mix_copies")
+    rows = stage(docs.withColumn(row, F.monotonically_increasing_id()), "mix-rows")
+    mixed = mix_sources(rows.select("doc_id", "source", "text", F.col(row).alias("row")), total_share=total_share, carried=("row",))
+    copies = held_if_small(mixed.filter("copies > 0").select(F.col("row").alias(row), F.col("copies").cast("int").alias(times)), "copies")
+    taken = rows.join(copies, row)
+    return taken.select(*[F.col(f"`{name}`") for name in docs.columns], F.explode(F.sequence(F.lit(1), F.col(times))).alias(row)).drop(row)
 
 
 def _length_class() -> Column:
@@ -117,6 +121,15 @@ def _copies_by_length(sized: DataFrame, targets: DataFrame) -> DataFrame:
     return tried.select("source", "class", "source_size", "target", F.greatest(F.lit(0.0), expected).alias("expected"))
 
 
+def _look_up(rows: DataFrame, found: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Join documents with a table of few rows per source, so that a source with very many documents is spread over the tasks."""
+    found = stage(found, "by-source")
+    if found.count() <= HELD_ROWS:
+        return _join_source(rows, F.broadcast(found), keys, how)
+    salted = found.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return _join_source(rows.withColumn("salt", F.pmod(F.xxhash64("doc_id", "size"), F.lit(SALTS)).cast("int")), salted, [*keys, "salt"], how).drop("salt")
+
+
 def _join_source(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
     """Join on ``source`` (null equals null) and ``keys``."""
     names = ["source", *keys]
