@@ -22,13 +22,12 @@ TEXTS = [None, "", " ", "One word.", "a  b\n c\t", "naïve 日本 👍 isn't", "
 @pytest.fixture(scope="module")
 def plain():
     tokenizer = Tokenizer.from_file(default_tokenizer_file())
-    tokenizer.encode_special_tokens = True
     return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
 def test_ids_equal_the_tokenizers_own(plain):
     rng = random.Random(1)
-    parts = ["a", "Bc", "é", "1²", "'s", "'", ".", " ", "  ", "\n", "\t", "\x85", "\xa0", "\x1c", "日", "👍", "\r\n"]
+    parts = ["a", "Bc", "é", "1²", "'s", "'", ".", " ", "  ", "\n", "\t", "\x85", "\xa0", "\x1c", "日", "👍", "\r\n", "<|endoftext|>", "<|"]
     texts = ["".join(rng.choices(parts, k=rng.randint(0, 9))) for _ in range(3000)]
     found = ByteLevelEncoder(default_tokenizer_file()).encode(pa.array(texts))
     assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == [plain(text) for text in texts]

@@ -15,7 +15,7 @@ from vitalake.llm.words import text_slices, word_codes
 #: How a byte-level vocabulary writes a space.
 _SPACE = "Ġ"
 #: Words whose ids a worker remembers; a full memory starts anew.
-_REMEMBERED = 600_000
+_REMEMBERED = 400_000
 
 
 def default_tokenizer_file() -> str:
@@ -28,8 +28,8 @@ class ByteLevelEncoder:
 
     A byte-level tokenizer always cuts before a space that stands between two
     other characters, so a word has the same ids after any space. Texts where a
-    space touches other white space are encoded whole. Special tokens written
-    out in a text are ordinary text.
+    space touches other white space, or that spell out a special token, are
+    encoded whole.
     """
 
     def __init__(self, path: str):
@@ -37,7 +37,7 @@ class ByteLevelEncoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
+        self._special = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         self._known: dict[str, bytes] = {}
         vocabulary = self._tokenizer.get_vocab()
         self._after_space = np.zeros(max(vocabulary.values()) + 1, bool)
@@ -52,6 +52,8 @@ class ByteLevelEncoder:
         codes = codes.copy()
         trimmed = pc.utf8_trim_whitespace(distinct)
         odd = pc.or_(pc.not_equal(trimmed, distinct), pc.equal(distinct, "")).to_numpy(zero_copy_only=False)
+        for token in self._special:
+            odd = odd | pc.match_substring(distinct, token).to_numpy(zero_copy_only=False)
         whole = np.logical_or.reduceat(odd[codes], starts) if len(codes) else np.zeros(0, bool)
         words = self._after_spaces(["" if skip else word for word, skip in zip(distinct.to_pylist(), odd, strict=True)])
         # A text's first word follows no space and has ids of its own.

@@ -17,13 +17,17 @@ SLICE_BYTES = 4 << 20
 
 
 def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES):
-    """(start, stop, slice) of consecutive rows holding about ``slice_bytes`` each; a longer text stands alone."""
+    """(start, stop, slice) of consecutive rows holding about ``slice_bytes`` each; a longer text stands alone.
+
+    Afterwards memory that Arrow no longer uses goes back to the machine, as idle workers live on beside busy ones.
+    """
     sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64)
     cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // slice_bytes)) + 1
     edges = [0, *cuts.tolist(), len(texts)]
     for start, stop in zip(edges, edges[1:], strict=False):
         if stop > start:
             yield start, stop, texts.slice(start, stop - start)
+    pa.default_memory_pool().release_unused()
 
 
 def split_words(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
