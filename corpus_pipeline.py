@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from vitalake.llm import factorisation, queries, quality_rules, simhash, source_mix
-from vitalake.llm.staging import stage
+from vitalake.llm.staging import removing_staged
+from vitalake.session import new_run_folder, remove_folder
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -51,8 +52,19 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """All stages over the folder's documents."""
-    docs = queries.table(spark, folder, "documents")
+    """All stages over the folder's documents.
+
+    What a stage wrote is removed once the next one has been written; only the
+    result stays. Without documents the result has no rows.
+    """
+    docs, earlier = queries.table(spark, folder, "documents"), None
     for name, apply in STAGES:
-        docs = stage(apply(spark, docs, folder), name.replace(" ", "-"))
+        written = new_run_folder(spark, name.replace(" ", "-"))
+        with removing_staged(spark):
+            kept = apply(spark, docs, folder)
+            kept.write.parquet(written)
+        docs = spark.read.schema(kept.schema).parquet(written)
+        if earlier:
+            remove_folder(spark, earlier)
+        earlier = written
     return docs
