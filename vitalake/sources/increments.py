@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 
 from vitalake.sources.lake import Lake, Piece, Version
 
-#: Parts of a keyed table. A change to one key costs one part's rows.
-PARTS = 64
+#: Parts of a keyed table. A change to one key costs one part's rows; tables of many gigabytes want more.
+PARTS = 16
 _PART = "part"
 
 
