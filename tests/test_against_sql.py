@@ -14,6 +14,10 @@ from vitalake.plans import jobs
 from vitalake.plans.oracles import ORACLE_SQL
 
 JOBS = {
+    "fact_admissions": jobs.fact_admissions_job,
+    "fact_outpatient_measurements": jobs.fact_outpatient_measurements_job,
+    "vital_alerts_stream": jobs.vital_alerts_stream_job,
+    "item_dictionary_history": jobs.item_dictionary_history_job,
     "lab_abnormal_flags": jobs.lab_abnormal_flags_job,
     "silver_patients": jobs.silver_patients_job,
     "silver_icustays": jobs.silver_icustays_job,

@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from vitalake.operators import cleaning, quality, star as star_ops
 from vitalake.operators.cleaning import SILVER_RULES
 from vitalake.operators.expectations import check_tables
+from vitalake.operators.hospital_facts import fact_admissions, fact_outpatient_measurements
+from vitalake.operators.hourly_series import stay_hours
 from vitalake.operators.labs import fact_lab_results
 from vitalake.operators.profiling import (
     distinct_subjects_per_item_approx,
@@ -25,7 +27,7 @@ from vitalake.operators.profiling import (
     split_column_profile,
     split_column_quantiles,
 )
-from vitalake.operators.risk_model import fit_risk_model, prediction_quality
+from vitalake.operators.risk_model import fit_risk_model, load_model, prediction_quality
 from vitalake.operators.stay_features import VITAL_NAMES, icu_stay_features
 from vitalake.plans import reports
 from vitalake.plans.reports import Star
@@ -40,8 +42,9 @@ from vitalake.sources.ingest import (
 )
 from vitalake.sources.lake import Lake, export_csv, read_csv_export
 from vitalake.sources.raw import RawTables
-from vitalake.streaming import cdc
+from vitalake.streaming import alerts, cdc
 from vitalake.streaming import jobs as stream_jobs
+from vitalake.streaming.history import row_versions
 
 log = logging.getLogger(__name__)
 
@@ -223,6 +226,18 @@ def fact_lab_results_job(spark: SparkSession, source_folder: str) -> DataFrame:
     return write_lab_fact(Workspace(spark, source_folder))
 
 
+def fact_admissions_job(spark: SparkSession, source_folder: str) -> DataFrame:
+    """Build and replace the gold admission fact: length, intensive care, outcome, days to the next admission."""
+    ws = Workspace(spark, source_folder)
+    return _write_read(ws, fact_admissions(ws.raw.table("admissions"), ws.silver("icustays")), "gold", "fact_admissions")
+
+
+def fact_outpatient_measurements_job(spark: SparkSession, source_folder: str) -> DataFrame:
+    """Build and replace the gold outpatient fact, with text results read as numbers."""
+    ws = Workspace(spark, source_folder)
+    return _write_read(ws, fact_outpatient_measurements(ws.raw.table("omr")), "gold", "fact_outpatient_measurements")
+
+
 def write_stay_features(ws: Workspace) -> DataFrame:
     """Build and replace the gold feature table."""
     tables = [ws.raw.table(name) for name in ("admissions", "chartevents", "labevents")]
@@ -256,6 +271,29 @@ def icu_mortality_model_job(spark: SparkSession, source_folder: str) -> DataFram
     return scored
 
 
+def low_pressure_warning_job(spark: SparkSession, source_folder: str) -> DataFrame:
+    """Fit and store a model that warns of low blood pressure an hour ahead, and score every hour of every stay.
+
+    A fifth of the patients is held out; the model's quality on their hours is stored beside it.
+    """
+    ws = Workspace(spark, source_folder)
+    series = _write_read(ws, stay_hours(ws.raw.table("icustays"), ws.raw.table("chartevents")), "gold", "stay_hours")
+    hours = series.withColumn("in_training", F.col("low_next").isNotNull() & (F.pmod("subject_id", F.lit(5)) != 0))
+    model = fit_risk_model(hours.where("in_training"), VITAL_NAMES, "low_next")
+    ws.lake.overwrite(model.save(spark), "gold", "low_pressure_model")
+    scored = _write_read(ws, hours.withColumn("risk", model.risk()), "gold", "low_pressure_warning")
+    ws.lake.overwrite(prediction_quality(scored.where("NOT in_training"), "low_next"), "gold", "low_pressure_quality")
+    log.info("low-pressure model on unseen patients: %s", ws.lake.read("gold", "low_pressure_quality").first())
+    return scored
+
+
+def stored_low_pressure_warning_job(spark: SparkSession, source_folder: str, lake_folder: str) -> DataFrame:
+    """Score the hours of further stays with the model that an earlier run left in ``lake_folder``."""
+    ws = Workspace(spark, source_folder, lake_folder)
+    model = load_model(ws.lake.read("gold", "low_pressure_model"), VITAL_NAMES)
+    return stay_hours(ws.raw.table("icustays"), ws.raw.table("chartevents")).withColumn("risk", model.risk())
+
+
 #: How each gold table is made. One that needs another takes it from the lake.
 GOLD_BUILDERS: dict[str, Callable[[Workspace], DataFrame]] = {
     "dim_patient": lambda ws: _write_read(ws, ws.dims()[0], "gold", "dim_patient"),
@@ -673,6 +711,24 @@ def cdc_live_replica_job(spark: SparkSession, source_folder: str) -> DataFrame:
     return stream_jobs.replica_rows(spark, folder)
 
 
+def item_dictionary_history_job(spark: SparkSession, source_folder: str) -> DataFrame:
+    """Every version of each dictionary item with the time it was valid."""
+    ws = Workspace(spark, source_folder)
+    return _write_read(ws, row_versions(_d_items_messages(ws)), "silver", "d_items_history")
+
+
+def vital_alerts_stream_job(spark: SparkSession, source_folder: str) -> DataFrame:
+    """Keep every spell of abnormal vital signs from the stream of chart events; returns the spells.
+
+    Here the job ends once all events are read; with a period as its trigger it runs until stopped.
+    """
+    ws = Workspace(spark, source_folder)
+    events = spark.readStream.schema(ws.raw.table("chartevents").schema).parquet(f"{ws.raw.path('chartevents')}*")
+    trigger = stream_jobs.Trigger(available_now=True)
+    alerts.vital_alerts_stream(events, ws.silver("d_items"), ws.lake, f"{ws.root}/checkpoints/vital_alerts", trigger).awaitTermination()
+    return alerts.stored_alerts(spark, ws.lake)
+
+
 __all__ = [name for name in dir() if name.endswith("_job")] + ["Workspace", "lakehouse_batch_refresh", "write_gold"]
 
 

@@ -504,9 +504,109 @@ CDC_SILVER_D_ITEMS_SQL = (
     + _silver_d_items_from("patched")
 )
 
+# -- admissions, outpatients, hourly series, alerts ----------------------------------
+
+
+def _days(start: str, end: str) -> str:
+    return f"(epoch_us({end}) - epoch_us({start})) / 86400000000.0"
+
+
+FACT_ADMISSIONS_SQL = _with(SILVER_ICUSTAYS_CTE) + f"""
+SELECT hadm_id, subject_id, trim(admission_type, ' ') AS admission_type, CAST(hospital_expire_flag AS INTEGER) AS died,
+       {_key(_rescaled_ts('admittime'))} AS admit_timekey, {_key(_rescaled_ts('dischtime'))} AS discharge_timekey,
+       {_days('admittime', 'dischtime')} AS hospital_days,
+       (SELECT count(*) FROM silver_icustays s WHERE s.hadm_id = a.hadm_id) AS icu_stays,
+       (SELECT coalesce(sum(los), 0.0) FROM silver_icustays s WHERE s.hadm_id = a.hadm_id) AS icu_days,
+       {_days('dischtime', '(lead(admittime) OVER (PARTITION BY subject_id ORDER BY admittime, hadm_id))')} AS days_to_next
+FROM admissions a"""
+
+FACT_OUTPATIENT_MEASUREMENTS_SQL = f"""WITH results AS (
+  SELECT subject_id, {_key(_rescaled_date('chartdate'))} AS timekey, seq_num, trim(result_name, ' ') AS result_name, trim(result_value, ' ') AS v
+  FROM (SELECT DISTINCT * FROM omr)
+),
+pairs AS (SELECT *, coalesce(regexp_full_match(v, '[0-9]+([.][0-9]+)?/[0-9]+([.][0-9]+)?'), false) AS paired FROM results)
+SELECT subject_id, timekey, seq_num, result_name, 'systolic' AS part, NULL AS sign, CAST(split_part(v, '/', 1) AS DOUBLE) AS value FROM pairs WHERE paired
+UNION ALL
+SELECT subject_id, timekey, seq_num, result_name, 'diastolic', NULL, CAST(split_part(v, '/', 2) AS DOUBLE) FROM pairs WHERE paired
+UNION ALL
+SELECT subject_id, timekey, seq_num, result_name, NULL,
+       CASE WHEN regexp_full_match(v, '[<>][0-9]+([.][0-9]+)?') THEN v[1] END,
+       CASE WHEN regexp_full_match(v, '[<>]?[0-9]+([.][0-9]+)?') THEN CAST(ltrim(v, '<>') AS DOUBLE) END
+FROM pairs WHERE NOT paired"""
+
+
+def _hour_median(item: int, hour: str) -> str:
+    return (
+        f"(SELECT median(valuenum) FROM readings c WHERE c.stay_id = h.stay_id AND itemid = {item} "
+        f"AND charttime >= h.intime + to_hours({hour}) AND charttime < h.intime + to_hours({hour} + 1))"
+    )
+
+
+# The hourly series without the model's risk.
+STAY_HOURS_SQL = f"""WITH readings AS (SELECT DISTINCT * FROM chartevents WHERE itemid IN {VITALS}),
+hours AS (
+  SELECT stay_id, subject_id, intime, outtime, unnest(range(0, 1 + CAST(date_diff('hour', intime, outtime) AS BIGINT))) AS hour
+  FROM (SELECT DISTINCT * FROM icustays) WHERE stay_id IS NOT NULL AND subject_id IS NOT NULL AND hadm_id IS NOT NULL
+),
+measured AS (
+  SELECT stay_id, subject_id, CAST(hour AS INTEGER) AS hour, {', '.join(f"{_hour_median(item, 'hour')} AS m{item}" for item in (220045, 220050, 220051, 220052, 220277))}
+  FROM hours h WHERE intime + to_hours(hour) < outtime
+)
+SELECT stay_id, subject_id, hour,
+       {', '.join(f"(SELECT arg_max(m{item}, hour) FROM measured e WHERE e.stay_id = m.stay_id AND e.hour <= m.hour AND m{item} IS NOT NULL)" for item in (220045, 220050, 220051, 220052, 220277))},
+       (SELECT CAST(m220052 < 70 AS INTEGER) FROM measured n WHERE n.stay_id = m.stay_id AND n.hour = m.hour + 1) AS low_next
+FROM measured m"""
+
+VITAL_ALERTS_SQL = f"""WITH {SILVER_D_ITEMS_CTE},
+bounds AS (
+  SELECT itemid, CASE count(DISTINCT lownormalvalue) WHEN 1 THEN nullif(min(lownormalvalue), -1) END AS low,
+         CASE count(DISTINCT highnormalvalue) WHEN 1 THEN nullif(min(highnormalvalue), -1) END AS high
+  FROM silver_d_items GROUP BY itemid
+),
+moments AS (
+  SELECT stay_id, itemid, charttime, min(valuenum) AS least, max(valuenum) AS greatest,
+         CASE WHEN max(valuenum) < any_value(low) THEN 'low' WHEN min(valuenum) > any_value(high) THEN 'high' ELSE '' END AS side
+  FROM chartevents LEFT JOIN bounds USING (itemid)
+  WHERE itemid IN {VITALS} AND subject_id IS NOT NULL AND stay_id IS NOT NULL AND charttime IS NOT NULL AND valuenum IS NOT NULL AND NOT isnan(valuenum)
+  GROUP BY stay_id, itemid, charttime
+),
+numbered AS (
+  SELECT *, lead(charttime) OVER o AS following, row_number() OVER o - row_number() OVER (PARTITION BY stay_id, itemid, side ORDER BY charttime) AS run
+  FROM moments WINDOW o AS (PARTITION BY stay_id, itemid ORDER BY charttime)
+)
+SELECT stay_id, itemid, side, {_utc('min(charttime)')} AS started, {_utc('max(charttime)')} AS last_outside,
+       {_utc('arg_max_null(following, charttime)')} AS ended, count(*) AS moments,
+       CASE side WHEN 'low' THEN min(least) ELSE max(greatest) END AS worst
+FROM numbered WHERE side <> '' GROUP BY stay_id, itemid, side, run"""
+
+ITEM_DICTIONARY_HISTORY_SQL = f"""WITH {MESSAGES_CTE},
+changes AS (
+  SELECT {_d_items_image('after')}, op IS NOT DISTINCT FROM 'd' OR after IS NULL AS removed, lsn, "offset",
+         coalesce(TRY_CAST(json_extract_string(after, '$.itemid') AS BIGINT), TRY_CAST(json_extract_string(before, '$.itemid') AS BIGINT)) AS k,
+         TRY_CAST(json_extract_string(value, '$.payload.source.ts_ms') AS BIGINT) AS changed_ms
+  FROM p JOIN m USING (topic, "partition", "offset")
+  WHERE topic = 'clinicaldb.public.d_items' AND p.readable AND (after IS NULL OR CAST(after AS VARCHAR) <> '{{}}')
+),
+compared AS (
+  SELECT *, CASE WHEN removed THEN 'removed' ELSE CAST((itemid, label, abbreviation, linksto, category, unitname, param_type, lownormalvalue, highnormalvalue) AS VARCHAR) END AS state,
+         lag(state) OVER (PARTITION BY k ORDER BY lsn NULLS FIRST, "offset") AS before_state
+  FROM changes WHERE k IS NOT NULL
+),
+starts AS (
+  SELECT *, lead(changed_ms) OVER o AS ended_ms, lead(k) OVER o IS NULL AS is_current
+  FROM compared WHERE state IS DISTINCT FROM before_state WINDOW o AS (PARTITION BY k ORDER BY lsn NULLS FIRST, "offset")
+)
+SELECT k AS itemid, CAST(row_number() OVER (PARTITION BY k ORDER BY lsn NULLS FIRST, "offset") AS INTEGER) AS version,
+       label, abbreviation, linksto, category, unitname, param_type, lownormalvalue, highnormalvalue,
+       make_timestamp(changed_ms * 1000) AS valid_from, make_timestamp(ended_ms * 1000) AS valid_to, is_current
+FROM starts WHERE NOT removed"""
 
 
 ORACLE_SQL: dict[str, str] = {
+    "fact_admissions": FACT_ADMISSIONS_SQL,
+    "fact_outpatient_measurements": FACT_OUTPATIENT_MEASUREMENTS_SQL,
+    "vital_alerts_stream": VITAL_ALERTS_SQL,
+    "item_dictionary_history": ITEM_DICTIONARY_HISTORY_SQL,
     "lab_abnormal_flags": LAB_ABNORMAL_FLAGS_SQL,
     "silver_patients": SILVER_PATIENTS_SQL,
     "silver_icustays": SILVER_ICUSTAYS_SQL,

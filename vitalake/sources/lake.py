@@ -84,6 +84,7 @@ class Lake:
         self._written: set[str] = set()
         self._committed: dict[tuple[str, str], tuple[Piece, ...]] = {}
         self._replaced: dict[str, float] = {}
+        self._removed: set[str] = set()
 
     def path(self, layer: str, name: str) -> str:
         """The data folder of a table that was written in one piece."""
@@ -130,13 +131,18 @@ class Lake:
         self._committed[layer, name] = version.pieces
         self.remove_replaced()
 
-    def remove_replaced(self) -> None:
-        """Remove the pieces that this lake object wrote and that were replaced long enough ago."""
+    def remove_replaced(self, after: float | None = None) -> None:
+        """Remove the pieces that this lake object wrote and that were replaced ``after`` seconds ago or earlier (else ``keep_replaced``)."""
         for path, since in list(self._replaced.items()):
-            if time.monotonic() - since >= self.keep_replaced:
+            if time.monotonic() - since >= (self.keep_replaced if after is None else after):
                 remove_folder(self.spark, path)
+                self._removed.add(path)
                 del self._replaced[path]
 
+    def copies_left(self, layer: str, name: str) -> int:
+        """How many replaced pieces of a table this lake object has not removed."""
+        return sum(row.path not in self._removed for row in self.replaced_pieces(layer, name).toLocalIterator())
+
     def replaced_pieces(self, layer: str, name: str) -> DataFrame:
         """(path, last_seen): pieces that earlier versions named and the newest does not, with the time of the last that did."""
         versions = self.spark.read.schema(_VERSION).parquet(f"{self._versions(layer, name)}/*")
