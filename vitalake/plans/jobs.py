@@ -287,8 +287,8 @@ def low_pressure_warning_job(spark: SparkSession, source_folder: str) -> DataFra
     return scored
 
 
-def stored_low_pressure_warning_job(spark: SparkSession, source_folder: str, lake_folder: str) -> DataFrame:
-    """Score the hours of further stays with the model that an earlier run left in ``lake_folder``."""
+def stored_low_pressure_warning_job(spark: SparkSession, source_folder: str, lake_folder: str | None = None) -> DataFrame:
+    """Score the hours of further stays with the model that an earlier run left in ``lake_folder`` (else the session's lake)."""
     ws = Workspace(spark, source_folder, lake_folder)
     model = load_model(ws.lake.read("gold", "low_pressure_model"), VITAL_NAMES)
     return stay_hours(ws.raw.table("icustays"), ws.raw.table("chartevents")).withColumn("risk", model.risk())
