@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import spark_rows
 from tests.conftest import data_dir
-from vitalake.plans.erasure import PATIENT_TABLES, erase_patients
+from vitalake.plans.erasure import PATIENT_TABLES, _Patients, erase_patients
 from vitalake.plans.refresh import refresh_star
 from vitalake.sources.lake import Lake
 
@@ -51,3 +51,12 @@ def test_erased_patients_are_nowhere_in_the_lake(spark, scratch_dir):
     silver = spark_rows(lake.read("silver", "chartevents"))
     refresh_star(lake, {name: rest[name] for name in ("patients", "icustays", "d_items")}, NOW)
     assert spark_rows(lake.read("silver", "chartevents")) == silver
+
+
+def test_the_rows_that_stay_come_from_one_read_of_the_table(spark, scratch_dir):
+    lake = Lake(spark, scratch_dir)
+    for name in ("admissions", "icustays", "chartevents"):
+        lake.overwrite(spark.read.parquet(f"{data_dir()}/odd/{name}.parquet"), "bronze", name)
+    rest = _Patients(lake, [1]).others(lake.read("bronze", "chartevents"))
+    plan = rest._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [") == 1 + 3  # the table; stays for their ids, and stays and admissions for admission ids

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterator
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitalake.sources.lake import Lake, Piece, Version
@@ -41,7 +42,10 @@ _PIECE = r"data-[0-9a-f]{32}(/part=\d+)?"
 
 
 class _Patients:
-    """The listed patients, with their admissions and stays as the raw layer has them."""
+    """The listed patients, with their admissions and stays as the raw layer has them.
+
+    These are few, so every task holds their ids and each table is read once, where it lies.
+    """
 
     def __init__(self, lake: Lake, subjects: list[int]):
         self.listed = F.coalesce(F.col("subject_id").isin(subjects), F.lit(False))
@@ -51,33 +55,42 @@ class _Patients:
             "hadm_id": stays.select("hadm_id").union(admissions.select("hadm_id")).distinct(),
         }
 
-    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The patients' rows (some may be repeated) and all others.
+    def _nameless(self, rows: DataFrame) -> Iterator[tuple[DataFrame, Column]]:
+        """For each key of ``rows``: the patients' ids, and when a row without a patient has one of them."""
+        for key, ids in self.keys.items():
+            if key in rows.columns:
+                # Null, which meets no id, wherever the row names its patient.
+                value = F.when(F.col("subject_id").isNull(), F.col(key)) if "subject_id" in rows.columns else F.col(key)
+                yield F.broadcast(ids.select(F.col(key).alias("erased_id"))), value == F.col("erased_id")
+
+    def theirs(self, rows: DataFrame) -> list[DataFrame]:
+        """The patients' rows, in parts that may share some.
 
-        A row without a patient is theirs if its admission or stay is. Only such rows are joined.
+        A row without a patient is theirs if its admission or stay is.
         """
-        columns = rows.columns
-        named = "subject_id" in columns
+        named = [rows.where(self.listed)] if "subject_id" in rows.columns else []
         nameless = rows.where("subject_id IS NULL") if named else rows
-        others, theirs = nameless, [rows.where(self.listed)] if named else []
-        for key, ids in self.keys.items():
-            if key in columns:
-                theirs.append(nameless.join(ids, key, "left_semi").select(*columns))
-                others = others.join(ids, key, "left_anti").select(*columns)
-        if named:
-            others = rows.where(F.col("subject_id").isNotNull() & ~self.listed).union(others)
-        return reduce(DataFrame.union, theirs), others
+        return named + [nameless.join(*ids, "left_semi") for ids in self._nameless(rows)]
+
+    def others(self, rows: DataFrame) -> DataFrame:
+        """All rows that are not the patients'."""
+        kept = rows.where(~self.listed) if "subject_id" in rows.columns else rows
+        for ids in self._nameless(rows):
+            kept = kept.join(*ids, "left_anti")
+        return kept
 
 
 def _cleaned(lake: Lake, layer: str, name: str, version: Version, patients: _Patients) -> Version:
     """The table without the patients; only pieces that hold them are written again."""
-    rows = lake.read_pieces(version.schema, version.pieces).withColumn("piece_file", F.regexp_extract(F.input_file_name(), _PIECE, 0))
-    holding = tuple(r[0] for r in patients.split(rows)[0].select("piece_file").distinct().collect())
+    # The files' names are asked for last, of the patients' rows alone.
+    parts = patients.theirs(lake.read_pieces(version.schema, version.pieces))
+    files = reduce(DataFrame.union, [part.select("_metadata.file_path").distinct() for part in parts])
+    holding = tuple(r[0] for r in files.select(F.regexp_extract("file_path", _PIECE, 0)).distinct().collect())
     pieces = []
     for piece in version.pieces:
         if piece.path and holding and piece.path.endswith(holding):
             path = lake.new_folder(layer, name)
-            patients.split(lake.read_pieces(version.schema, [piece]))[1].write.format(lake.format).save(path)
+            patients.others(lake.read_pieces(version.schema, [piece])).write.format(lake.format).save(path)
             piece = Piece(path, piece.part, piece.sources)
         pieces.append(piece)
     return Version(version.schema, tuple(pieces), version.mark)
