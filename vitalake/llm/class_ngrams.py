@@ -76,9 +76,12 @@ def _codes(data: bytes) -> np.ndarray:
     return np.frombuffer(zstandard.ZstdDecompressor().decompress(data), "<i4")
 
 
-def word_keys(words: list[str], own: dict[str, int]) -> np.ndarray:
+def word_keys(words: pa.Array, own: dict[str, int]) -> np.ndarray:
     """The clustering key of each word: its own, or that of its ending."""
-    return np.fromiter((own[w] if w in own else OWN_KEYS + crc32(w[-3:].encode()) % ENDING_KEYS for w in words), np.int64, len(words))
+    endings, distinct = word_codes(pc.utf8_slice_codeunits(words, -3))
+    keys = OWN_KEYS + np.array([crc32(ending.encode()) % ENDING_KEYS for ending in distinct.to_pylist()], np.int64)[endings]
+    found = pc.index_in(words, pa.array(list(own), words.type))
+    return np.where(found.is_valid().to_numpy(zero_copy_only=False), pc.fill_null(found, 0).to_numpy(zero_copy_only=False), keys)
 
 
 def neighbour_counts(blocks: DataFrame, own: dict[str, int]) -> np.ndarray:
@@ -88,7 +91,7 @@ def neighbour_counts(blocks: DataFrame, own: dict[str, int]) -> np.ndarray:
         total = np.zeros(KEYS * KEYS, np.int64)
         for batch in batches:
             for row in range(batch.num_rows):
-                keys = word_keys(batch.column("words")[row].as_py(), own)[_codes(batch.column("codes")[row].as_py())]
+                keys = word_keys(batch.column("words")[row].values, own)[_codes(batch.column("codes")[row].as_py())]
                 held = batch.column("held_out")[row].values.to_numpy(zero_copy_only=False).astype(bool)
                 trains = np.repeat(~held, batch.column("n_tokens")[row].values.to_numpy())
                 # Every text ends with END, so the token before a text's first word is one too.
@@ -184,7 +187,7 @@ def neighbour_classes(blocks: DataFrame, own: dict[str, int], member: np.ndarray
         for batch in batches:
             for row in range(batch.num_rows):
                 words, codes = batch.column("words")[row].values, _codes(batch.column("codes")[row].as_py())
-                keys = word_keys(words.to_pylist(), own)
+                keys = word_keys(words, own)
                 held = batch.column("held_out")[row].values.to_numpy(zero_copy_only=False).astype(bool)
                 trains = np.repeat(~held, batch.column("n_tokens")[row].values.to_numpy())
                 classes = member[keys][codes]
@@ -206,24 +209,60 @@ def neighbour_classes(blocks: DataFrame, own: dict[str, int], member: np.ndarray
 
 
 def best_classes(near: pa.Array, old: np.ndarray, table: np.ndarray) -> np.ndarray:
-    """The class of each word that raises the likelihood most, once the word has left its ``old`` one."""
+    """The class of each word that raises the likelihood most, once the word has left its ``old`` one.
+
+    The same gains as :func:`class_gains` gives, but only for the classes that
+    stand beside a word: most words have few of them.
+    """
     chosen = np.empty(len(near), np.int32)
-    for start in range(0, len(near), 256):
-        part, was = near.slice(start, 256), old[start : start + 256]
+    for start in range(0, len(near), 1024):
+        part, was = near.slice(start, 1024), old[start : start + 1024]
         each, cells = np.arange(len(part)), part.flatten()
         counts = np.zeros((len(part), CELLS))
         counts[np.repeat(each, pc.list_value_length(part).to_numpy()), cells.field("cell").to_numpy()] = cells.field("n").to_numpy()
         left, right, twice = counts[:, :CLASSES], counts[:, CLASSES:-1], counts[:, -1]
         left[each, was] -= twice
         right[each, was] -= twice
-        tables = np.repeat(table[None], len(part), axis=0)
-        tables[each, was] -= right
-        tables[each, :, was] -= left
-        tables[each, was, was] -= twice
-        chosen[start : start + 256] = class_gains(tables, right, left, twice).argmax(axis=1)
+        gain = _side_gains(right, left, twice, was, table) + _side_gains(left, right, twice, was, table.T)
+        own = np.repeat(np.diagonal(table)[None], len(part), axis=0)
+        own[each, was] -= right[each, was] + left[each, was] + twice
+        gain += _rise(own, right + left + twice[:, None])
+        chosen[start : start + 1024] = gain.argmax(axis=1)
     return chosen
 
 
+def _side_gains(beside: np.ndarray, opposite: np.ndarray, twice: np.ndarray, was: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """Per word and class, what the pairs with other classes on one side gain, less what the class total on that side does.
+
+    ``table`` has the words' own side first. A word's counts are taken out of it at the word's old class.
+    """
+    each, added = np.arange(len(was)), beside.sum(axis=1) + twice
+    # Most words are rare, so few different counts occur: their gains are worked out once and then corrected.
+    sums, same = np.unique(added, return_inverse=True)
+    totals = table.sum(axis=1)
+    gain = -_rise(totals, sums[:, None])[same]
+    word, own = np.nonzero(opposite)
+    gain[word, own] = -_rise(totals[own] - opposite[word, own], added[word])
+    gain[each, was] = -_rise(totals[was] - opposite[each, was] - added, added)
+
+    word, other = np.nonzero(beside)
+    n, home, at = beside[word, other], was[word], np.arange(len(word))
+    kinds, same = np.unique(n * CLASSES + other, return_inverse=True)
+    pairs = _rise(table.T[kinds.astype(np.int64) % CLASSES], kinds[:, None] // CLASSES)[same]
+    pairs[at, home] = _rise(table[home, other] - n, n)
+    back = np.flatnonzero(other == home)
+    pairs[back] = _rise(table.T[home[back]] - opposite[word[back]], n[back, None])
+    pairs[at, other] = 0  # a class beside itself is counted once, for both sides
+    starts = np.flatnonzero(np.diff(word, prepend=-1))
+    if len(word):
+        gain[word[starts]] += np.add.reduceat(pairs, starts)
+    return gain
+
+
+def _rise(counts: np.ndarray, added: np.ndarray) -> np.ndarray:
+    return _plogp(counts + added) - _plogp(counts)
+
+
 @dataclass(frozen=True)
 class WordModel:
     """What scoring words needs besides their own counts."""
@@ -278,11 +317,11 @@ def classify_words(blocks: DataFrame, vocabulary: DataFrame, own: dict[str, int]
 
     @F.arrow_udf("int")
     def first_class(words: pa.Array) -> pa.Array:
-        return pa.array(member[word_keys(words.to_pylist(), own)].astype(np.int32))
+        return pa.array(member[word_keys(words, own)].astype(np.int32))
 
     @F.arrow_udf("int")
     def best_class(words: pa.Array, near: pa.Array) -> pa.Array:
-        return pa.array(best_classes(near, member[word_keys(words.to_pylist(), own)], table))
+        return pa.array(best_classes(near, member[word_keys(words, own)], table))
 
     moved = neighbour_classes(blocks, own, member).select("word", best_class("word", "near").alias("best"))
     started = vocabulary.withColumn("first", first_class("word"))
