@@ -11,6 +11,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+from vitalake.llm import byte_pairs
 from vitalake.llm.byte_pairs import ByteLevelEncoder, default_tokenizer_file
 from vitalake.llm.packing import pack_lengths, pack_pieces, token_pieces
 from vitalake.llm.token_planes import pack_block, read_token_planes, unpack_block, write_token_planes
@@ -93,3 +94,14 @@ def test_many_half_empty_bins_that_nothing_fits_end_soon():
     bins = pack_lengths([600] * 100_000, 1024)
     assert len(set(bins.tolist())) == 100_000
     assert time.monotonic() - began < 60
+
+
+def test_a_full_memory_keeps_the_words_in_use(monkeypatch):
+    monkeypatch.setattr(byte_pairs, "_REMEMBERED", 40)
+    found = ByteLevelEncoder(default_tokenizer_file())
+    encoded, ids = [], found._ids
+    monkeypatch.setattr(found, "_ids", lambda texts: encoded.extend(texts) or ids(texts))
+    for i in range(20):  # made-up texts: four words are new in each
+        text = f"Start common words stay a{i} b{i} c{i} d{i}"
+        assert found.encode(pa.array([text])) == [ids([text])[0].tobytes()]
+    assert sum(text.split().count("common") for text in encoded) == 1

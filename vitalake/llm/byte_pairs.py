@@ -14,7 +14,7 @@ from vitalake.llm.words import text_slices, word_codes
 
 #: How a byte-level vocabulary writes a space.
 _SPACE = "Ġ"
-#: Words whose ids a worker remembers; a full memory starts anew.
+#: Words whose ids a worker remembers. When half of them are new, those not met since are forgotten.
 _REMEMBERED = 400_000
 
 
@@ -39,6 +39,7 @@ class ByteLevelEncoder:
         self._tokenizer = Tokenizer.from_file(path)
         self._special = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         self._known: dict[str, bytes] = {}
+        self._earlier: dict[str, bytes] = {}
         vocabulary = self._tokenizer.get_vocab()
         self._after_space = np.zeros(max(vocabulary.values()) + 1, bool)
         self._after_space[[i for token, i in vocabulary.items() if token[0] == _SPACE]] = True
@@ -55,7 +56,7 @@ class ByteLevelEncoder:
         for token in self._special:
             odd = odd | pc.match_substring(distinct, token).to_numpy(zero_copy_only=False)
         whole = np.logical_or.reduceat(odd[codes], starts) if len(codes) else np.zeros(0, bool)
-        words = self._after_spaces(["" if skip else word for word, skip in zip(distinct.to_pylist(), odd, strict=True)])
+        words = self._after_spaces(["" if skip else word for word, skip in zip(distinct.to_numpy(zero_copy_only=False).tolist(), odd.tolist(), strict=True)])
         # A text's first word follows no space and has ids of its own.
         heads, codes[starts] = np.unique(codes[starts], return_inverse=True)
         codes[starts] += len(words)
@@ -75,10 +76,12 @@ class ByteLevelEncoder:
     def _after_spaces(self, words: list[str]) -> list[bytes]:
         """Ids of words that follow a space; none for an empty word."""
         missing = [word for word in words if word not in self._known]
-        if len(self._known) + len(missing) > _REMEMBERED:
-            self._known.clear()
+        if len(self._known) + len(missing) > _REMEMBERED // 2:
+            self._earlier, self._known = self._known, {}
             missing = words
-        missing = [word for word in missing if word]
+        found = list(map(self._earlier.get, missing))
+        self._known.update((word, ids) for word, ids in zip(missing, found, strict=True) if ids is not None)
+        missing = [word for word, ids in zip(missing, found, strict=True) if ids is None and word]
         for start in range(0, len(missing), 500):
             part = missing[start : start + 500]
             (ids,) = self._ids([f" {' '.join(part)}"])
