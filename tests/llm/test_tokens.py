@@ -105,3 +105,31 @@ def test_a_full_memory_keeps_the_words_in_use(monkeypatch):
         text = f"Start common words stay a{i} b{i} c{i} d{i}"
         assert found.encode(pa.array([text])) == [ids([text])[0].tobytes()]
     assert sum(text.split().count("common") for text in encoded) == 1
+
+
+def test_a_word_is_encoded_once_whatever_mark_follows_it(monkeypatch, plain):
+    found = ByteLevelEncoder(default_tokenizer_file())
+    encoded, ids = [], found._ids
+    monkeypatch.setattr(found, "_ids", lambda texts: encoded.extend(texts) or ids(texts))
+    text = "A stone, a stone. A stone; (a stone) stone!\nThe stone:\n\nOne stone's\n\n\nend.\n\tIt isn't é,\nno?"
+    for texts in (pa.array([text]), pa.array([text, text[2:]], pa.large_string())):
+        assert [np.frombuffer(each, "<u4").tolist() for each in found.encode(texts)] == [plain(t) for t in texts.to_pylist()]
+    # Once after a space, and once at the start of a text.
+    assert sum(part.count("stone") for part in encoded) == 2
+
+
+def test_long_runs_do_not_fill_the_memory(monkeypatch, plain):
+    monkeypatch.setattr(byte_pairs, "_REMEMBERED_BYTES", 10_000)
+    found = ByteLevelEncoder(default_tokenizer_file())
+    for i in range(30):  # made-up text without spaces
+        text = f"{i}" + "日本語" * 300
+        assert np.frombuffer(found.encode(pa.array([text]))[0], "<u4").tolist() == plain(text)
+        assert found._runs.nbytes < 20_000
+
+
+def test_ids_stay_right_while_much_is_forgotten(monkeypatch, plain):
+    monkeypatch.setattr(byte_pairs, "_REMEMBERED", 6)
+    found, rng = ByteLevelEncoder(default_tokenizer_file()), random.Random(2)
+    for _ in range(300):
+        texts = [" ".join(rng.choices(["ab", "c,", "d.\nE", "f.\n\nG", "h\n\n\ni", "'s", "é.", "-", "7%"], k=rng.randint(0, 5))) for _ in range(4)]
+        assert [np.frombuffer(ids, "<u4").tolist() for ids in found.encode(pa.array(texts))] == [plain(text) for text in texts]
