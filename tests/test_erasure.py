@@ -11,7 +11,7 @@ from tests.compare import spark_rows
 from tests.conftest import data_dir
 from vitalake.plans.erasure import PATIENT_TABLES, _Patients, erase_patients
 from vitalake.plans.refresh import refresh_star
-from vitalake.sources.lake import Lake
+from vitalake.sources.lake import Lake, Version
 
 NOW = datetime(2026, 1, 1, tzinfo=timezone.utc)
 
@@ -60,3 +60,33 @@ def test_the_rows_that_stay_come_from_one_read_of_the_table(spark, scratch_dir):
     rest = _Patients(lake, [1]).others(lake.read("bronze", "chartevents"))
     plan = rest._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("Relation [") == 1 + 3  # the table; stays for their ids, and stays and admissions for admission ids
+
+
+def test_every_table_is_read_once_to_find_the_patients(spark, scratch_dir, monkeypatch):
+    lake = Lake(spark, scratch_dir)
+    ids = "subject_id long, hadm_id long, stay_id long"
+    lake.overwrite(spark.createDataFrame([(1, 10), (1, 10), (2, 20)], "subject_id long, hadm_id long"), "bronze", "admissions")
+    lake.overwrite(spark.createDataFrame([(1, None, 100), (2, 20, 200), (None, 10, None)], ids), "bronze", "icustays")
+    # repeated rows, rows known by their admission and stay at once, and rows that name another patient
+    events = [(1, 10, 100), (1, 10, 100), (None, 10, 100), (None, None, 100), (2, 10, 100), (None, None, None), (None, None, None)]
+    lake.overwrite(spark.createDataFrame(events, ids), "bronze", "chartevents")
+    lake.overwrite(spark.createDataFrame([(100,), (200,), (None,)], "stay_id long"), "gold", "dim_icu_stay")
+    lake.commit("silver", "patients", Version(spark.createDataFrame([], ids).schema, ()))
+    read = []
+    plain = Lake.read_pieces
+    monkeypatch.setattr(Lake, "read_pieces", lambda self, schema, pieces: read.extend(p.path for p in pieces) or plain(self, schema, pieces))
+
+    def erased(subject):
+        read.clear()
+        return {r.table_name: (r.rows_removed, r.rows_left) for r in erase_patients(lake, [subject]).collect()}
+
+    assert set(erased(-5).values()) == {(0, 0), (0, 3), (0, 7)}
+    assert read.count(lake.path("bronze", "chartevents")) == read.count(lake.path("gold", "dim_icu_stay")) == 1
+    assert erased(1) == {
+        "bronze.admissions": (2, 1),
+        "bronze.icustays": (2, 1),
+        "bronze.chartevents": (4, 3),
+        "gold.dim_icu_stay": (1, 2),
+        "silver.patients": (0, 0),
+    }
+    assert spark_rows(lake.read("bronze", "chartevents")) == spark_rows(spark.createDataFrame(events[4:], ids))

@@ -3,10 +3,9 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitalake.sources.lake import Lake, Piece, Version
@@ -55,37 +54,48 @@ class _Patients:
             "hadm_id": stays.select("hadm_id").union(admissions.select("hadm_id")).distinct(),
         }
 
-    def _nameless(self, rows: DataFrame) -> Iterator[tuple[DataFrame, Column]]:
-        """For each key of ``rows``: the patients' ids, and when a row without a patient has one of them."""
-        for key, ids in self.keys.items():
-            if key in rows.columns:
-                # Null, which meets no id, wherever the row names its patient.
-                value = F.when(F.col("subject_id").isNull(), F.col(key)) if "subject_id" in rows.columns else F.col(key)
-                yield F.broadcast(ids.select(F.col(key).alias("erased_id"))), value == F.col("erased_id")
-
-    def theirs(self, rows: DataFrame) -> list[DataFrame]:
-        """The patients' rows, in parts that may share some.
+    def marked(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with the column ``erased``: whether a row is the patients'.
 
         A row without a patient is theirs if its admission or stay is.
         """
-        named = [rows.where(self.listed)] if "subject_id" in rows.columns else []
-        nameless = rows.where("subject_id IS NULL") if named else rows
-        return named + [nameless.join(*ids, "left_semi") for ids in self._nameless(rows)]
+        named = "subject_id" in rows.columns
+        theirs, marked = self.listed if named else F.lit(False), rows
+        for key, ids in self.keys.items():
+            if key in rows.columns:
+                # Null, which meets no id, wherever the row names its patient.
+                value = F.when(F.col("subject_id").isNull(), F.col(key)) if named else F.col(key)
+                erased_id = f"erased_{key}"
+                marked = marked.join(F.broadcast(ids.select(F.col(key).alias(erased_id))), value == F.col(erased_id), "left")
+                theirs |= F.col(erased_id).isNotNull()
+        return marked.withColumn("erased", theirs)
 
     def others(self, rows: DataFrame) -> DataFrame:
         """All rows that are not the patients'."""
-        kept = rows.where(~self.listed) if "subject_id" in rows.columns else rows
-        for ids in self._nameless(rows):
-            kept = kept.join(*ids, "left_anti")
-        return kept
-
-
-def _cleaned(lake: Lake, layer: str, name: str, version: Version, patients: _Patients) -> Version:
-    """The table without the patients; only pieces that hold them are written again."""
-    # The files' names are asked for last, of the patients' rows alone.
-    parts = patients.theirs(lake.read_pieces(version.schema, version.pieces))
-    files = reduce(DataFrame.union, [part.select("_metadata.file_path").distinct() for part in parts])
-    holding = tuple(r[0] for r in files.select(F.regexp_extract("file_path", _PIECE, 0)).distinct().collect())
+        return self.marked(rows).where("NOT erased").select(*rows.columns)
+
+
+def _row_counts(lake: Lake, versions: dict[tuple[str, str, str], Version], patients: _Patients) -> dict[str, dict[str | None, int]]:
+    """Per table, the patients' rows in each piece that holds some, and under None all other rows.
+
+    One job reads every table once.
+    """
+    counts = []
+    for (shown, _, _), version in versions.items():
+        if any(piece.path for piece in version.pieces):
+            rows = lake.read_pieces(version.schema, version.pieces).select("*", F.col("_metadata.file_path").alias("stored_in"))
+            # Only the patients' rows are told apart by file.
+            files = patients.marked(rows).groupBy(F.when(F.col("erased"), F.col("stored_in")).alias("file")).agg(F.count("*").alias("rows"))
+            counts.append(files.select(F.lit(shown).alias("shown"), F.regexp_extract("file", _PIECE, 0).alias("piece"), "rows"))
+    found: dict[str, dict[str | None, int]] = {shown: {} for shown, _, _ in versions}
+    if counts:
+        for shown, piece, rows in reduce(DataFrame.union, counts).groupBy("shown", "piece").agg(F.sum("rows")).collect():
+            found[shown][piece] = rows
+    return found
+
+
+def _cleaned(lake: Lake, layer: str, name: str, version: Version, patients: _Patients, holding: tuple[str, ...]) -> Version:
+    """The table without the patients; only the pieces ``holding`` them are written again."""
     pieces = []
     for piece in version.pieces:
         if piece.path and holding and piece.path.endswith(holding):
@@ -96,11 +106,6 @@ def _cleaned(lake: Lake, layer: str, name: str, version: Version, patients: _Pat
     return Version(version.schema, tuple(pieces), version.mark)
 
 
-def _row_counts(lake: Lake, versions: dict[tuple[str, str, str], Version]) -> dict[str, int]:
-    counts = [lake.read_pieces(v.schema, v.pieces).agg(F.count("*").alias("n")).select(F.lit(table[0]), "n") for table, v in versions.items()]
-    return dict(reduce(DataFrame.union, counts).collect())
-
-
 def erase_patients(lake: Lake, subjects: list[int]) -> DataFrame:
     """Remove the patients from all stored tables; one row per table with the rows removed and left.
 
@@ -112,8 +117,15 @@ def erase_patients(lake: Lake, subjects: list[int]) -> DataFrame:
     found = {table: lake.newest(*table[1:]) for table in PATIENT_TABLES}
     before = {table: version for table, version in found.items() if version}
     patients = _Patients(lake, subjects)
-    after = {table: _cleaned(lake, *table[1:], version, patients) for table, version in before.items()}
-    rows_before, rows_after = _row_counts(lake, before), _row_counts(lake, after)
+    for ids in patients.keys.values():
+        ids.persist()  # few ids, which every table is compared with
+    try:
+        removed = _row_counts(lake, before, patients)
+        rows_left = {shown: rows.pop(None, 0) for shown, rows in removed.items()}
+        after = {table: _cleaned(lake, *table[1:], version, patients, tuple(removed[table[0]])) for table, version in before.items()}
+    finally:
+        for ids in patients.keys.values():
+            ids.unpersist()
     for table, version in after.items():
         if version != before[table]:
             lake.commit(*table[1:], version)
@@ -122,5 +134,5 @@ def erase_patients(lake: Lake, subjects: list[int]) -> DataFrame:
         left = lake.copies_left(layer, name)
         if left:
             log.warning("%s: %d replaced copies of other runs may still hold erased patients", shown, left)
-    report = [(shown, rows_before[shown] - rows, rows) for shown, rows in rows_after.items()]
+    report = [(shown, sum(removed[shown].values()), rows) for shown, rows in rows_left.items()]
     return lake.spark.createDataFrame(report, "table_name string, rows_removed bigint, rows_left bigint")
