@@ -85,6 +85,26 @@ def test_repeats_at_the_mark_and_undated_rows_are_added_once(spark, scratch_dir)
     assert spark_rows(lake.read("bronze", "t")) == spark_rows(spark.createDataFrame(expected, "at int, value string"))
 
 
+def test_rows_after_the_mark_are_added_without_a_comparison(spark, scratch_dir):
+    lake, plans = Lake(spark, scratch_dir), []
+
+    def load(*rows):
+        def stamp(new):
+            plans.append(new._jdf.queryExecution().optimizedPlan().toString())
+            return new
+
+        return append_new_rows(lake, spark.createDataFrame(list(rows), "at int, value string"), "bronze", "t", "at", stamp)
+
+    first = [(None, "a"), (1, None), (2, "y"), (2, "y")]
+    second = [*first, (None, "a"), (2, None), (3, "z"), (3, "z"), (4, None)]
+    assert load(*first) and load(*second)
+    assert plans[-1].startswith("Union") and plans[-1].count("replicaterows") == 1
+    assert spark_rows(lake.read("bronze", "t")) == spark_rows(spark.createDataFrame(second, "at int, value string"))
+    folders = set(Path(scratch_dir, "bronze", "t").iterdir())
+    assert not load(*second) and not load()
+    assert set(Path(scratch_dir, "bronze", "t").iterdir()) == folders
+
+
 def test_a_lake_removes_what_it_replaced_itself(spark, scratch_dir):
     kept, removed = Lake(spark, scratch_dir), Lake(spark, scratch_dir, keep_replaced=0)
     first = {kept.overwrite(spark.range(3), "gold", "t")}

Load new events without comparing all of them with the stored table

Symptom: the second load of incremental_star_refresh compared every new chart event with the stored ones in all columns, and did so twice: once to see whether there were any, once to write them. Changed stays were also worked out twice.
Evidence: over 0.07 GB (4.0 million chart events) the two comparisons each shuffled 1.2 million rows; the query shuffled 148 MB, read 31.5 million rows and took 127 CPU seconds.
Fix: only rows at the table's mark and those without a time can be stored already, so only these are compared, and later rows are written as they are. Whether there were any is counted during the write; a load without new rows removes the empty folder that it made. The changed keys of a keyed table are kept for the length of the merge.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 881 -> 750 s, shuffle 1.68 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 5.09 -> 4.37 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 268 -> 235 MB; at 6 GB of input CPU 3212 -> 2486 s, shuffle 9.98 -> 3.16 GB, spill 0.00 -> 0.00 GB, read 30.70 -> 26.22 GB, longest task 20 -> 20 s, peak JVM execution memory of a task 910 -> 910 MB; with hot keys, at 1 GB of input CPU 865 -> 776 s, shuffle 1.62 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 5.13 -> 4.40 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 268 -> 201 MB.

@@ -21,6 +21,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from vitalake.session import remove_folder
 from vitalake.sources.lake import Lake, Piece, Version
 
 #: Parts of a keyed table. A change to one key costs one part's rows; tables of many gigabytes want more.
@@ -44,18 +45,21 @@ def append_new_rows(lake: Lake, source: DataFrame, layer: str, name: str, progre
     known = lake.newest(layer, name)
     new = source
     if known is not None:
-        column = F.col(progress)
-        recent = F.lit(True)
-        if known.mark is not None:
-            recent = column.isNull() | (column >= F.lit(known.mark).cast(source.schema[progress].dataType))
-        stored = lake.read_pieces(known.schema, known.pieces).where(recent).select(*source.columns)
-        new = source.where(recent).exceptAll(stored)
-        if new.isEmpty():
-            return False
+        stored = lake.read_pieces(known.schema, known.pieces).select(*source.columns)
+        if known.mark is None:
+            new = source.exceptAll(stored)
+        else:
+            column, mark = F.col(progress), F.lit(known.mark).cast(source.schema[progress].dataType)
+            # The table has no row after its mark, so only rows at it and those without a value are compared.
+            compared = column.isNull() | (column == mark)
+            new = source.where(column > mark).union(source.where(compared).exceptAll(stored.where(compared)))
     written = Observation()
-    rows = stamp(new).observe(written, F.max(progress).cast("string").alias("mark"))
+    rows = stamp(new).observe(written, F.count("*").alias("rows"), F.max(progress).cast("string").alias("mark"))
     path = lake.new_folder(layer, name)
     rows.write.parquet(path)
+    if known is not None and not written.get["rows"]:
+        remove_folder(lake.spark, path)
+        return False
     pieces = known.pieces if known else ()
     lake.commit(layer, name, Version(rows.schema, (*pieces, Piece(path)), written.get["mark"] or (known.mark if known else None)))
     return True
@@ -81,16 +85,19 @@ def merge_changed_keys(
 
     stored = lake.read_pieces(known.schema, known.pieces)
     compared = digests(stored, "old").join(digests(source, "new"), "key", "full").where(~F.col("old").eqNullSafe(F.col("new")))
-    changed = compared.select(F.col(f"key.{key}").alias("changed_key"))
-    touched = sorted(r[0] for r in changed.select(key_part("changed_key", parts)).distinct().collect())
-    if not touched:
-        return []
-    same = F.col(key).eqNullSafe(F.col("changed_key"))
-    kept = lake.read_pieces(known.schema, [p for p in known.pieces if p.part in touched]).join(changed, same, "left_anti")
-    rows = kept.unionByName(stamp(source.where(key_part(key, parts).isin(touched)).join(changed, same, "left_semi")))
-    others = tuple(p for p in known.pieces if p.part not in touched)
-    lake.commit(layer, name, Version(known.schema, others + _write_parts(lake, rows, layer, name, key, parts)))
-    return touched
+    changed = compared.select(F.col(f"key.{key}").alias("changed_key")).persist()  # else each use compares the tables anew
+    try:
+        touched = sorted(r[0] for r in changed.select(key_part("changed_key", parts)).distinct().collect())
+        if not touched:
+            return []
+        same = F.col(key).eqNullSafe(F.col("changed_key"))
+        kept = lake.read_pieces(known.schema, [p for p in known.pieces if p.part in touched]).join(changed, same, "left_anti")
+        rows = kept.unionByName(stamp(source.where(key_part(key, parts).isin(touched)).join(changed, same, "left_semi")))
+        others = tuple(p for p in known.pieces if p.part not in touched)
+        lake.commit(layer, name, Version(known.schema, others + _write_parts(lake, rows, layer, name, key, parts)))
+        return touched
+    finally:
+        changed.unpersist()
 
 
 def merge_into_parts(
