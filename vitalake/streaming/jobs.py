Parse each change message once for the replica and its tables' states

Symptom: cdc_live_replica parsed the same messages up to three times per batch: for the stored changes, to find the parts of each table to write, and to merge them.
Evidence: over 0.008 GB of messages it took 63 CPU seconds; the two passes that found and merged the larger table's changes took 27 of them.
Fix: the parsed changes are kept for the length of the batch instead of the raw messages, and the last change of each key is worked out once, then used for its parts and its rows. States kept from a single table's stream gain from the latter too.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 452 -> 423 s, shuffle 0.06 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 3.88 -> 1.02 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 38 -> 38 MB; at 6 GB of input CPU 1476 -> 785 s, shuffle 0.38 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 23.09 -> 5.87 GB, longest task 33 -> 24 s, peak JVM execution memory of a task 151 -> 151 MB; with hot keys, at 1 GB of input CPU 421 -> 370 s, shuffle 0.06 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 3.88 -> 1.02 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 38 -> 38 MB.

@@ -29,6 +29,7 @@ from vitalake.streaming.cdc import (
     flatten_parsed,
     is_delete,
     keyed_changes,
+    last_change_per_key,
     merge_state,
     parse_envelopes,
     visible_state,
@@ -177,7 +178,11 @@ class StateStore:
 
     def apply(self, changes: DataFrame, table: str) -> list[int]:
         """Merge keyed changes (:func:`keyed_changes`) into a table's state; returns the parts written."""
-        return merge_into_parts(self.lake, changes, "state", table, "change_key", merge_state)
+        latest = last_change_per_key(changes).persist()  # used for its parts, then for its rows
+        try:
+            return merge_into_parts(self.lake, latest, "state", table, "change_key", merge_state)
+        finally:
+            latest.unpersist()
 
     def read(self, table: str) -> DataFrame | None:
         """The state of a table with its markers; None before its first change."""
@@ -236,14 +241,13 @@ def live_replica_stream(
     source = f"{crc32(checkpoint.encode()):08x}"
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        readable = parse_envelopes(batch).where("readable").persist()
         try:
-            readable = parse_envelopes(batch).where("readable")
             readable.write.mode("overwrite").parquet(f"{folder}/changes/batch={source}-{batch_id:012d}")
             for table, topic, key in tables:
-                store.apply(keyed_changes(batch.where(F.col("topic") == topic), key, None), table)
+                store.apply(keyed_changes(readable.where(F.col("topic") == topic), key, None), table)
         finally:
-            batch.unpersist()
+            readable.unpersist()
 
     selected = messages.where(F.col("topic").isin([topic for _, topic, _ in tables]))
     writer = selected.writeStream.option("checkpointLocation", checkpoint).foreachBatch(apply_batch)
