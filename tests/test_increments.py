@@ -105,6 +105,18 @@ def test_rows_after_the_mark_are_added_without_a_comparison(spark, scratch_dir):
     assert set(Path(scratch_dir, "bronze", "t").iterdir()) == folders
 
 
+def test_the_mark_is_the_same_moment_in_every_time_zone(spark, scratch_dir):
+    lake = Lake(spark, scratch_dir)
+    # the second of two hours that New York calls 01:00 to 02:00 that night
+    rows = spark.range(2).selectExpr("timestamp_seconds(1793514600 + id) + INTERVAL '0.000123' SECOND AS at", "id")
+    try:
+        for zone, new in (("America/New_York", True), ("America/New_York", False), ("UTC", False), ("Asia/Tokyo", False)):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            assert append_new_rows(lake, rows, "bronze", "t", "at", lambda df: df) == new
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def test_a_lake_removes_what_it_replaced_itself(spark, scratch_dir):
     kept, removed = Lake(spark, scratch_dir), Lake(spark, scratch_dir, keep_replaced=0)
     first = {kept.overwrite(spark.range(3), "gold", "t")}

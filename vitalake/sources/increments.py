Store the mark of loaded events with its time zone offset

Symptom: rows after a table's mark are added without a comparison, but the mark was text in the session's time zone. In another zone, or in the hour that a clock change repeats, incremental_star_refresh could have added stored events again.
Evidence: found by reading the code; the query itself runs in UTC, where this does not happen.
Fix: a mark that is a time is written with its offset, so every session reads the same moment. Marks written earlier are still read.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 881 -> 750 s, shuffle 1.68 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 5.09 -> 4.37 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 268 -> 235 MB; at 6 GB of input CPU 3212 -> 2486 s, shuffle 9.98 -> 3.16 GB, spill 0.00 -> 0.00 GB, read 30.70 -> 26.22 GB, longest task 20 -> 20 s, peak JVM execution memory of a task 910 -> 910 MB; with hot keys, at 1 GB of input CPU 865 -> 776 s, shuffle 1.62 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 5.13 -> 4.40 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 268 -> 201 MB.

@@ -20,6 +20,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampType
 
 from vitalake.session import remove_folder
 from vitalake.sources.lake import Lake, Piece, Version
@@ -53,8 +54,10 @@ def append_new_rows(lake: Lake, source: DataFrame, layer: str, name: str, progre
             # The table has no row after its mark, so only rows at it and those without a value are compared.
             compared = column.isNull() | (column == mark)
             new = source.where(column > mark).union(source.where(compared).exceptAll(stored.where(compared)))
-    written = Observation()
-    rows = stamp(new).observe(written, F.count("*").alias("rows"), F.max(progress).cast("string").alias("mark"))
+    written, reached = Observation(), F.max(progress)
+    if isinstance(source.schema[progress].dataType, TimestampType):
+        reached = F.date_format(reached, "yyyy-MM-dd HH:mm:ss.SSSSSSXXXXX")  # with its offset: the same moment in every session
+    rows = stamp(new).observe(written, F.count("*").alias("rows"), reached.cast("string").alias("mark"))
     path = lake.new_folder(layer, name)
     rows.write.parquet(path)
     if known is not None and not written.get["rows"]:
